@@ -147,3 +147,51 @@ def games_per_hour_stream(
         .start()
     )
     return spark.read.schema("window_start timestamp, games long, with_eval long").parquet(f"{base}/windows")
+
+
+_RATING_COLUMNS = ["Site", "dump_month", "White", "Black", "WhiteElo", "BlackElo", "UTCDate", "UTCTime"]
+
+
+def latest_ratings(latest_games_table: DataFrame) -> DataFrame:
+    """Per account: seats, and the rating and start of its latest rated seat.
+
+    Latest means greatest start, then greatest Site.  An aggregation (no
+    window by username), so the busiest account is combined map-side.
+    """
+    from pawnstorm.operators.seats import seats
+
+    g = latest_games_table.withColumn("start", start_time())
+    s = seats(g, keep=["Site", "start"])
+    last = F.max(F.when(F.col("elo").isNotNull(), F.struct("start", "Site", "elo")))
+    return s.groupBy("username").agg(F.count(F.lit(1)).alias("games"), last.alias("_l")).select(
+        "username", "games", F.col("_l.elo").alias("rating"), F.col("_l.start").alias("rated_at")
+    )
+
+
+def ratings_stream(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep every account's latest rating and game count current as dumps stream in.
+
+    Games are kept once per Site (latest dump) in the bucketed state table,
+    so a republished game neither doubles an account's games nor, unless it
+    is the latest, changes its rating; the ratings table is rewritten from the
+    state after each batch.
+    """
+    base = state_dir or scratch_path(spark, "ratings-stream")
+    state = f"{base}/games"
+    ratings = f"{base}/ratings"
+
+    def apply(df: DataFrame, _batch_id: int) -> None:
+        upsert_latest(df, state, _RATING_COLUMNS)
+        latest_ratings(spark.read.parquet(state)).write.mode("overwrite").parquet(ratings)
+
+    _run(
+        lambda: dump_stream(spark, landing_dir)
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{base}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    schema = "username string, games bigint, rating int, rated_at timestamp"
+    if not path_exists(spark, ratings):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(ratings)
