@@ -1,6 +1,6 @@
 """Byte-level BPE over a whole corpus, encoding each distinct word once.
 
-Texts are split into pre-tokens, here called words.  Every block of documents
+Texts are split into words, each one or several whole pre-tokens.  Every block of documents
 sends its distinct words to shards by their hash; a shard sees all blocks'
 copies of a word, encodes it once, and answers each block with the ids in the
 sequence of the words it sent.  The blocks then put the ids together by
@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 import xxhash
 import zstandard
@@ -33,7 +33,9 @@ from pyspark.sql import functions as F
 
 # Pattern by which the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 16_000_000
+# White space as the pattern sees it; Python also counts four separator controls.
+_SPACE, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+BLOCK_CHARS = 5_000_000
 RANKS = "byte_bpe_50k.tiktoken"
 
 
@@ -53,7 +55,9 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
-_split = regex.compile(SPLIT)
+# Words end where the pattern always ends a match: before white space.  Encoding
+# splits them further, so fewer and longer pieces give the same ids.
+_split = re.compile(f" ?{_INK}+|{_SPACE}+(?!{_INK})|{_SPACE}+")
 
 
 def _pack(pieces: list[bytes]) -> bytes:
