@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_WORDS = 16
-SHARD_ROWS = 20_000
+SHARD_ROWS = 5_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -143,3 +143,21 @@ def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document the standard mix of sources takes."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
     return mix_sources(documents).drop("text", "source")
+
+
+def take_words(mixed: DataFrame) -> DataFrame:
+    """Carry out a mix: one row per pass over a document, the last one cut to the words left.
+
+    Takes the result of :func:`mix_sources`; documents of which nothing is
+    taken go.  White space at the cut is dropped.
+    """
+    passes = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    left = F.col("taken") - (F.col("_pass") - 1) * F.col("size")
+    word = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
+    begun = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({word})"), F.lit(1)), F.lit(1), left.cast("int")), "")
+    return (
+        mixed.filter("taken > 0")
+        .withColumn("_pass", F.explode(F.sequence(F.lit(1), passes)))
+        .withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(begun))
+        .drop("_pass")
+    )
