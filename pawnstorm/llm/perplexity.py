@@ -201,7 +201,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     documents = documents.drop("perplexity", "deviation", "fence", "keep")
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).filter("q = 1 AND coalesce(t, 0) = 0")
     lean = documents.select("doc_id", "text", "lang")
-    tables = train(lean.filter("text != ''").join(good.select("doc_id"), "doc_id", "left_semi"))
+    # Labels grow with the corpus, so the join never counts on them to fit into a broadcast.
+    trusted = lean.filter("text != ''").hint("merge").join(good.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    tables = train(trusted)
 
     lang = F.coalesce("lang", F.lit(""))
     seen = perplexities(lean, tables).select("doc_id", lang.alias("lang"), F.length("text").alias("size"), "perplexity")
