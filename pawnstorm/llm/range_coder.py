@@ -115,7 +115,10 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[tuple[bytes, bytes]]:
 
 
 def decode_blocks(codes: list[tuple[bytes, bytes]], sizes: np.ndarray) -> list[np.ndarray]:
-    """Inverse of :func:`encode_blocks`; ``sizes`` are the numbers of ids, longest first."""
+    """Inverse of :func:`encode_blocks`; ``sizes`` are the numbers of ids, longest first.
+
+    A damaged code gives wrong ids, which their checksum shows.
+    """
     count = len(codes)
     data = np.zeros((count, max((len(c) for c, _ in codes), default=0) + 8), np.uint8)
     others = np.zeros((count, max((len(p) // 2 for _, p in codes), default=0) + 1), np.int64)
@@ -138,7 +141,7 @@ def decode_blocks(codes: list[tuple[bytes, bytes]], sizes: np.ndarray) -> list[n
             if not move.any():
                 break
             moved = move.nonzero()[0]
-            v[move] = ((v[move] << _EIGHT) & _MASK) | data[moved, used[moved]]
+            v[move] = ((v[move] << _EIGHT) & _MASK) | data[moved, np.minimum(used[moved], data.shape[1] - 1)]
             used[moved] += 1
             a = np.where(move, (a << _EIGHT) & _MASK, a)
             w = np.where(move, (w << _EIGHT) & _MASK, w)
@@ -154,7 +157,7 @@ def decode_blocks(codes: list[tuple[bytes, bytes]], sizes: np.ndarray) -> list[n
         start = cumulated[who, symbols]
         take(n, part, start, cumulated[who, symbols + 1] - start)
         plain = symbols == 3
-        now = np.where(plain, others[who, next_other[:n]], guesses[np.minimum(symbols, 2), who])
+        now = np.where(plain, others[who, np.minimum(next_other[:n], others.shape[1] - 1)], guesses[np.minimum(symbols, 2), who])
         next_other[:n] += plain
         ids[:n, step] = now
         model.learn(n, now, symbols)

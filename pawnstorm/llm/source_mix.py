@@ -36,7 +36,7 @@ def apportion(parties: DataFrame, within: list[str], weight: str, seats: str) ->
     equal quotients are served in the sequence of the column ``party``.
     """
     group = Window.partitionBy(*within)
-    share = F.col(weight) * F.col(seats) / F.sum(weight).over(group)
+    share = F.try_divide(F.col(weight) * F.col(seats), F.sum(weight).over(group))
     # Every party takes back as many seats as rounding can have given too many.
     slack = F.ceil(share * F.count("*").over(group) / F.greatest(F.col(seats), F.lit(1))) + 1
     based = parties.withColumn("_share", F.coalesce(share, F.lit(0.0))).withColumn("_slack", F.coalesce(slack, F.lit(1)))
