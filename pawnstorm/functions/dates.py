@@ -12,7 +12,14 @@ def _col(c) -> Column:
 
 def start_time(date="UTCDate", time="UTCTime") -> Column:
     """``YYYY.MM.DD`` and ``HH:MM:SS`` as a UTC timestamp; NULL if unparsable."""
-    return F.try_to_timestamp(F.concat_ws(" ", _col(date), _col(time)), F.lit("yyyy.MM.dd HH:mm:ss"))
+    written = F.concat_ws(" ", _col(date), _col(time), F.lit("+0000"))
+    return F.try_to_timestamp(written, F.lit("yyyy.MM.dd HH:mm:ss xx"))
+
+
+def in_utc(timestamp) -> Column:
+    """The timestamp's UTC wall clock, to take hours, days or years from in any session."""
+    seconds = F.unix_micros(_col(timestamp)).cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def game_month(date="UTCDate") -> Column:

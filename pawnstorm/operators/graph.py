@@ -49,8 +49,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         )
         labels = rounds.save(new)
         if labels.filter("changed").isEmpty():
-            break
-    return labels.select("vertex", F.col("label").alias("component"))
+            return labels.select("vertex", F.col("label").alias("component"))
+    raise RuntimeError(f"components have not settled after {max_rounds} rounds")
 
 
 def pagerank(
@@ -108,7 +108,7 @@ def pagerank(
             (F.col("r0") - F.lit(2.0 * alpha) * F.col("d1") + F.lit(alpha * alpha) * F.col("d2")).alias("rank"),
         )
         x0 = rounds.save(_pagerank_step(jumped, trans, damping, n))
-    return x0.select("vertex", "rank")
+    raise RuntimeError(f"ranks have not converged after {max_cycles} cycles")
 
 
 def _pagerank_step(ranks: DataFrame, trans: DataFrame, damping: float, n: int) -> DataFrame:

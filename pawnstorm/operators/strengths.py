@@ -81,7 +81,7 @@ def bradley_terry(results: DataFrame, tol: float = 1e-11, max_cycles: int = 1000
         jump = F.col("l0") - F.lit(2.0 * alpha) * F.col("r") + F.lit(alpha * alpha) * F.col("v")
         extrapolated = logs.select("player", "wins", "games", F.exp(jump).alias("p"))
         x0 = rounds.save(_mm_step(pairs, extrapolated))
-    return x0.select("player", F.col("p").alias("strength"), "games")
+    raise RuntimeError(f"strengths have not converged after {max_cycles} cycles")
 
 
 def _mm_step(pairs: DataFrame, strengths: DataFrame) -> DataFrame:

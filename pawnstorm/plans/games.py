@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawnstorm.functions import movetext as mt
-from pawnstorm.functions.dates import dump_year, game_month, game_year, start_time
+from pawnstorm.functions.dates import dump_year, game_month, game_year, in_utc, start_time
 from pawnstorm.functions.ratings import clipped_bin, game_level, rating_band
 from pawnstorm.functions.scoring import white_points
 from pawnstorm.functions.timecontrol import base_seconds, estimated_seconds, increment_seconds, speed
@@ -155,7 +155,7 @@ def game_length_distribution_frame(games: DataFrame) -> DataFrame:
 
 def hourly_activity_frame(games: DataFrame) -> DataFrame:
     g = latest_games(games, ["UTCDate", "UTCTime"]).select(
-        game_year("UTCDate").alias("year"), start_time().alias("start")
+        game_year("UTCDate").alias("year"), in_utc(start_time()).alias("start")
     )
     return g.groupBy(
         "year", (F.weekday("start") + 1).alias("weekday"), F.hour("start").alias("hour")

@@ -5,18 +5,14 @@ game's plies came from (its latest dump with evals).  Months are processed in
 order, in batches.  For each batch:
 
 1. plies of the batch's games with evals (latest copy per game within the
-   batch) are built; games already stored under a *later* month are skipped,
-   so an out-of-order backfill never replaces newer plies;
-2. earlier partitions holding any of the batch's games are found (a semi-join
-   on ``game_id``; the answer is a handful of month labels) and rewritten
-   without those games, after ``checkpoint()`` cuts their lineage from the
-   files being replaced;
-3. the batch's partitions and the rewritten ones are written with dynamic
-   partition overwrite, and the batch's months are logged.
-
-Republished games thus move to their latest month instead of being doubled,
-and a rerun skips logged months; redoing a batch whose write committed but was
-not logged gives the same table.
+   batch) are built;
+2. the months under which those games are already stored are looked up.  Each
+   game keeps the later of its two months, so neither the sequence of loads nor
+   the size of a batch matters;
+3. the batch's months, and stored months that lose a game, are written and
+   recorded in one step.
+
+A rerun skips recorded months.
 """
 
 from __future__ import annotations
@@ -30,7 +26,7 @@ from pyspark.sql import types as T
 from pawnstorm.operators.plies import PLY_METRIC_COLUMNS, latest_eval_games, ply_table
 from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import read_games, read_table
-from pawnstorm.sources.tables import finished_labels, overwrite_partitions, path_exists, record_labels
+from pawnstorm.sources.tables import LabelledTable
 
 INCREMENTAL_COLUMNS = ["game_id", "move_index", "dump_month", *PLY_METRIC_COLUMNS[2:]]
 INCREMENTAL_SCHEMA = T.StructType(
@@ -58,6 +54,13 @@ def _batch_plies(spark: SparkSession, tables_dir: str, months: list[str]) -> Dat
     return ply_table(games, "game_id", ["dump_month"]).select(*INCREMENTAL_SCHEMA.fieldNames())
 
 
+def _placed_games(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Games of ``new`` that are stored already: ``game_id``, ``held`` (stored month), ``month`` (new one)."""
+    ids = new.select("game_id", F.col("dump_month").alias("month")).distinct()
+    held = stored.select("game_id", F.col("dump_month").alias("held")).distinct()
+    return held.join(ids, "game_id")
+
+
 def update_ply_table(
     spark: SparkSession,
     tables_dir: str,
@@ -66,38 +69,29 @@ def update_ply_table(
     batch_months: int = DEFAULT_BATCH_MONTHS,
 ) -> DataFrame:
     """Bring ``table_dir`` up to date with the requested months; returns the table."""
-    table = f"{table_dir}/plies"
-    log = f"{table_dir}/_done_months"
+    table = LabelledTable(spark, f"{table_dir}/plies", INCREMENTAL_SCHEMA)
     if months:
         wanted = sorted(set(months))
     else:
         wanted = sorted(r.month for r in read_table(spark, tables_dir, "dump_months").select("month").collect())
-    done = finished_labels(spark, log)
-    todo = [m for m in wanted if m not in done]
+    finished = table.manifest()["done"]
+    todo = [m for m in wanted if m not in finished]
     for start in range(0, len(todo), batch_months):
         batch = todo[start : start + batch_months]
         new = _batch_plies(spark, tables_dir, batch)
-        if path_exists(spark, table):
-            stored = spark.read.schema(INCREMENTAL_SCHEMA).parquet(table)
-            newer = stored.filter(F.col("dump_month") > batch[-1]).select("game_id")
-            new = new.join(newer, "game_id", "left_anti")
-            ids = new.select("game_id").distinct()
-            older = stored.filter(F.col("dump_month") < batch[0])
-            affected = [
-                r.dump_month for r in older.join(ids, "game_id", "left_semi").select("dump_month").distinct().collect()
-            ]
-            if affected:
-                kept = (
-                    stored.filter(F.col("dump_month").isin(affected))
-                    .join(ids, "game_id", "left_anti")
-                    .checkpoint(eager=True)
-                )
-                new = new.unionByName(kept)
-        overwrite_partitions(new, table)
-        record_labels(spark, log, batch)
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], INCREMENTAL_SCHEMA).select(*INCREMENTAL_COLUMNS)
-    return spark.read.schema(INCREMENTAL_SCHEMA).parquet(table).select(*INCREMENTAL_COLUMNS)
+        touched: list[str] = []
+        placed = None
+        if table.manifest()["parts"]:
+            placed = _placed_games(new, table.read()).persist()
+            touched = [r.held for r in placed.filter("month > held").select("held").distinct().collect()]
+            new = new.join(placed.filter("held > month").select("game_id"), "game_id", "left_anti")
+            if touched:
+                moved = placed.filter("month > held").select("game_id")
+                new = new.unionByName(table.read(touched).join(moved, "game_id", "left_anti"))
+        table.replace(new, [*batch, *touched], dict.fromkeys(batch, "loaded"))
+        if placed is not None:
+            placed.unpersist()
+    return table.read().select(*INCREMENTAL_COLUMNS)
 
 
 def incremental_ply_table(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -41,12 +41,12 @@ def fit_logistic_slope(counts: DataFrame, start: float = 0.0, tol: float = 1e-13
             F.sum(F.col("c") * sig * (F.lit(1.0) - sig) * F.col("x") * F.col("x")),
         ).first()
         if not h:
-            break
+            return k
         step = g / h
         k += step
         if abs(step) <= tol * max(1.0, abs(k)):
-            break
-    return k
+            return k
+    raise RuntimeError(f"the slope has not converged after {max_steps} steps")
 
 
 def curve_fit(games: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pawnstorm.functions.dates import game_month, start_time
+from pawnstorm.functions.dates import game_month, in_utc, start_time
 from pawnstorm.functions.scoring import white_points
 from pawnstorm.operators.dedupe import latest_games
 from pawnstorm.operators.seats import seats
@@ -101,7 +101,7 @@ def progress(s: DataFrame, players: DataFrame, n: int = PROGRESS_GAMES) -> DataF
             F.max(F.when(F.col("_n") == n, F.col("elo"))).alias("rating_20"),
         )
     )
-    created = players.select("username", F.year("created_at").alias("created_year"))
+    created = players.select("username", F.year(in_utc("created_at")).alias("created_year"))
     return (
         firsts.join(counts, "username")
         .join(created, "username", "left")

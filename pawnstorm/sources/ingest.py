@@ -7,10 +7,9 @@ schema, labels each row with ``year`` and ``month`` (integers from
 control that is neither ``-`` nor two integers joined by ``+``) are also
 written to a quarantine table with a reason; they stay in the main table.
 
-Months already recorded in the load log are skipped, so a rerun after a stop
-loads only what is missing, and every month's rows appear exactly once: a
-month whose write committed but was not yet logged is simply rewritten, and
-dynamic partition overwrite replaces it as a whole.
+Months are loaded a few at a time and recorded together with their rows, so a
+rerun after a stop loads only what is missing and every month's rows appear
+exactly once.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pawnstorm.functions import movetext as mt
 from pawnstorm.functions.timecontrol import is_well_formed
 from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import GAME_COLUMNS, GAMES_SCHEMA, read_games, read_table
-from pawnstorm.sources.tables import finished_labels, overwrite_partitions, path_exists, record_labels
+from pawnstorm.sources.tables import LabelledTable
 
 INGESTED_COLUMNS = [*GAME_COLUMNS, "year", "month", "game_id"]
 INGESTED_SCHEMA = T.StructType(
@@ -53,34 +52,31 @@ def quarantine_reason() -> F.Column:
 
 
 def ingest_months(
-    spark: SparkSession, tables_dir: str, output_dir: str, months: Iterable[str] | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str, months: Iterable[str] | None = None, step: int = 12
 ) -> DataFrame:
-    """Load the requested months (all when none) into ``output_dir``; returns the loaded table."""
-    log = f"{output_dir}/_loaded_months"
-    table = f"{output_dir}/games"
-    quarantine = f"{output_dir}/quarantine"
+    """Load the requested months (all when none) into ``output_dir``; returns the loaded table.
+
+    ``step`` months are written by one job and recorded when it ends.
+    """
+    table = LabelledTable(spark, f"{output_dir}/games", INGESTED_SCHEMA)
+    quarantine = LabelledTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
     if months:
         wanted = sorted(set(months))
     else:
         wanted = sorted(r.month for r in read_table(spark, tables_dir, "dump_months").select("month").collect())
-    todo = [m for m in wanted if m not in finished_labels(spark, log)]
-    if todo:
-        rows = label_rows(read_games(spark, tables_dir, months=todo))
-        overwrite_partitions(rows, table)
+    loaded = table.manifest()["done"]
+    todo = [m for m in wanted if m not in loaded]
+    for start in range(0, len(todo), step):
+        batch = todo[start : start + step]
+        rows = label_rows(read_games(spark, tables_dir, months=batch))
         flagged = rows.withColumn("reason", quarantine_reason()).filter(F.col("reason") != "")
-        overwrite_partitions(flagged, quarantine)
-        record_labels(spark, log, todo)
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], INGESTED_SCHEMA)
-    loaded = spark.read.schema(INGESTED_SCHEMA).parquet(table)
-    return loaded.filter(F.col("dump_month").isin(wanted)).select(*INGESTED_COLUMNS)
+        quarantine.replace(flagged, batch)
+        table.replace(rows, batch, dict.fromkeys(batch, "loaded"))
+    return table.read(wanted).select(*INGESTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    path = f"{output_dir}/quarantine"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return LabelledTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA).read()
 
 
 def ingest_monthly_dumps(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,15 +1,14 @@
 """Incremental jobs over a stream of monthly dump files.
 
-Dumps land as Parquet files in a folder and are read as a file stream, one
-file per micro-batch by default, so dumps are processed in arrival order.
-Every job checkpoints its progress to a folder below the session's shared
-checkpoint folder (or one the caller names), so a stopped job resumes where
-it stopped without losing or double-counting rows.
-
-Keyed state (the latest copy of each game) is kept as a Parquet table
-bucketed by a hash of ``Site``.  Each micro-batch rewrites only the buckets
-its rows fall in; the merge keeps the row with the greatest ``dump_month``,
-so replaying a batch after a failure gives the same table.
+Dumps land as Parquet files in a folder and are read as a file stream in the
+sequence of their arrival.  Every job checkpoints its progress below the
+session's shared checkpoint folder (or a folder the caller names), so a stopped
+job resumes where it stopped without losing or double-counting rows.
+
+The latest copy of each game is kept in a table with one part per dump month.
+A batch writes its own months and the few earlier months that hold a game it
+publishes again; all other months stay as they are.  Reports are sums of
+partial results per month, and only changed months are computed anew.
 """
 
 from __future__ import annotations
@@ -18,180 +17,233 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from pawnstorm.functions.dates import start_time
 from pawnstorm.operators.dedupe import latest_copy
-from pawnstorm.plans.blunders import blunder_facts, blunder_report
+from pawnstorm.operators.seats import seats
+from pawnstorm.plans.blunders import REPORT_KEYS, blunder_facts
 from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import GAMES_SCHEMA
-from pawnstorm.sources.tables import overwrite_partitions, path_exists
+from pawnstorm.sources.tables import LabelledTable
 
-# Hash buckets of the keyed state tables.
-STATE_BUCKETS = 64
-DEDUPED_COLUMNS = ["Site", "dump_month", "Moves", "White", "Black", "Result"]
+# Files that one micro-batch takes; a job that has fallen behind catches up by a year at a time.
+FILES_PER_BATCH = 12
 
 
-def dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def _schema(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+_TEXT, _LONG, _INT, _FLAG, _TIME = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType(), T.TimestampType()
+
+
+def dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The landing folder's dump files as a stream, with the declared games schema."""
     return (
         spark.readStream.schema(GAMES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
 
-def _bucket(key: str = "Site") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(STATE_BUCKETS)).cast("int")
+def _consume(stream: DataFrame, base: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand all waiting dumps to ``apply``, batch by batch, and stop."""
+
+    def one(batch: DataFrame, number: int) -> None:
+        # A batch is an ordinary table; streaming sessions switch adaptive plans off.
+        conf = batch.sparkSession.conf
+        conf.set("spark.sql.adaptive.enabled", "true")
+        try:
+            apply(batch, number)
+        finally:
+            conf.set("spark.sql.adaptive.enabled", "false")
 
+    query = (
+        stream.writeStream.foreachBatch(one)
+        .option("checkpointLocation", f"{base}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
-def upsert_latest(batch: DataFrame, state_path: str, columns: list[str]) -> None:
-    """Merge a batch into the bucketed state table, keeping each Site's latest dump."""
-    spark = batch.sparkSession
-    rows = latest_copy(batch.select(*columns), "Site").withColumn("_bucket", _bucket())
-    if path_exists(spark, state_path):
-        touched = [r._bucket for r in rows.select("_bucket").distinct().collect()]
-        stored = spark.read.parquet(state_path).filter(F.col("_bucket").isin(touched))
-        rows = latest_copy(stored.select(*columns, "_bucket").unionByName(rows), "Site")
-    # Cut the lineage from the files about to be replaced before overwriting them.
-    merged = rows.checkpoint(eager=True)
-    overwrite_partitions(merged, state_path, "_bucket")
 
+def upsert_latest(batch: DataFrame, table: LabelledTable) -> None:
+    """Merge a batch into the table, keeping each Site's latest dump.
 
-def _run(query_builder: Callable[[], StreamingQuery]) -> None:
-    q = query_builder()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    Doing it again, as after a stop, changes nothing.
+    """
+    rows = batch.select(*table.schema.fieldNames())
+    months = {r.dump_month for r in rows.select("dump_month").distinct().collect()}
+    parts = set(table.manifest()["parts"])
+    holding = months & parts
+    if parts - months:
+        sites = rows.select("Site").distinct()
+        held = table.read(parts - months).select("Site", "dump_month").join(sites, "Site", "left_semi")
+        holding |= {r.dump_month for r in held.select("dump_month").distinct().collect()}
+    merged = latest_copy(table.read(holding).unionByName(rows), "Site")
+    table.replace(merged, months | holding)
+
+
+def refresh_partials(games: LabelledTable, partials: LabelledTable, compute: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring per-month partial results up to date with the months of ``games`` that changed."""
+    now, known = games.manifest()["parts"], partials.manifest()["done"]
+    changed = {m for m in {*now, *known} if now.get(m) != known.get(m)}
+    if changed:
+        partials.replace(compute(games.read(changed)), changed, {m: now.get(m) for m in changed})
 
 
 def dedupe_stream(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Maintain the deduplicated games table from the dump stream; returns the table."""
+    """Maintain the deduplicated games table, with all its columns; returns the table."""
     base = state_dir or scratch_path(spark, "dedupe-stream")
-    table = f"{base}/games"
-    stream = dump_stream(spark, landing_dir)
-    _run(
-        lambda: stream.writeStream.foreachBatch(lambda df, _id: upsert_latest(df, table, DEDUPED_COLUMNS))
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], GAMES_SCHEMA).select(*DEDUPED_COLUMNS)
-    return spark.read.parquet(table).select(*DEDUPED_COLUMNS)
+    table = LabelledTable(spark, f"{base}/games", GAMES_SCHEMA)
+    _consume(dump_stream(spark, landing_dir), base, lambda batch, _: upsert_latest(batch, table))
+    return table.read()
 
 
-_FACT_COLUMNS = ["Site", "dump_month", "has_eval", "blunders", "PlayerElo", "TimeControlLevel"]
+_FACTS = _schema(
+    Site=_TEXT, dump_month=_TEXT, has_eval=_FLAG, blunders=_INT, PlayerElo=_TEXT, TimeControlLevel=_TEXT,
+)
+_BLUNDER_PARTS = _schema(
+    dump_month=_TEXT, PlayerElo=_TEXT, TimeControlLevel=_TEXT, games=_LONG, blunders=_LONG,
+)
+_BLUNDER_REPORT = _schema(
+    batch=_TEXT, Date=_TEXT, PlayerElo=_TEXT, TimeControlLevel=_TEXT, TotalGames=_LONG, TotalBlunders=_LONG, AverageBlunders=T.DoubleType(),
+)
+
+
+def _blunder_parts(facts: DataFrame) -> DataFrame:
+    return (
+        facts.filter("has_eval")
+        .groupBy("dump_month", "PlayerElo", "TimeControlLevel")
+        .agg(F.count("*").alias("games"), F.sum("blunders").cast("long").alias("blunders"))
+    )
 
 
 def blunder_stream(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep the yearly blunder report current as dumps stream in; returns the last report.
 
-    The per-Site state holds the few facts the report needs (not movetext);
-    after each batch the report is re-aggregated from the state, so a
-    republished game moves to its latest copy's year and speed, and the full
-    updated report is written for that batch.
+    The state per game holds the few facts the report needs, not its movetext.
+    A game that is published again moves to the year and speed of its latest
+    copy.  The full report is written after every batch.
     """
     base = state_dir or scratch_path(spark, "blunder-stream")
-    state = f"{base}/state"
-    reports = f"{base}/reports"
+    facts = LabelledTable(spark, f"{base}/facts", _FACTS)
+    partials = LabelledTable(spark, f"{base}/partials", _BLUNDER_PARTS)
+    reports = LabelledTable(spark, f"{base}/reports", _BLUNDER_REPORT, "batch")
 
-    def apply(df: DataFrame, batch_id: int) -> None:
-        upsert_latest(blunder_facts(df).select(*_FACT_COLUMNS), state, _FACT_COLUMNS)
-        report = blunder_report(spark.read.parquet(state)).withColumn("batch", F.lit(batch_id))
-        overwrite_partitions(report.coalesce(1), reports, "batch")
+    def apply(batch: DataFrame, number: int) -> None:
+        upsert_latest(blunder_facts(batch), facts)
+        refresh_partials(facts, partials, _blunder_parts)
+        report = (
+            partials.read()
+            .groupBy(F.substring("dump_month", 1, 4).alias("Date"), "PlayerElo", "TimeControlLevel")
+            .agg(F.sum("games").alias("TotalGames"), F.sum("blunders").alias("TotalBlunders"))
+            .withColumn("AverageBlunders", F.col("TotalBlunders") / F.col("TotalGames"))
+        )
+        label = f"{number:06d}"
+        reports.replace(report.withColumn("batch", F.lit(label)), [label])
 
-    _run(
-        lambda: dump_stream(spark, landing_dir)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if not path_exists(spark, reports):
-        return blunder_report(spark.createDataFrame([], "has_eval boolean, dump_month string, PlayerElo string, "
-                                                        "TimeControlLevel string, blunders int"))
-    written = spark.read.parquet(reports)
-    last = written.agg(F.max("batch")).first()[0]
-    return written.filter(F.col("batch") == last).drop("batch").orderBy("Date", "PlayerElo", "TimeControlLevel")
+    _consume(dump_stream(spark, landing_dir), base, apply)
+    last = sorted(reports.manifest()["parts"])[-1:]
+    return reports.read(last).drop("batch").orderBy(*REPORT_KEYS)
+
+
+_OPEN_GAMES = _schema(hour=_TEXT, Site=_TEXT, start=_TIME, with_eval=_FLAG)
+_HOURS = _schema(batch=_TEXT, window_start=_TIME, games=_LONG, with_eval=_LONG)
 
 
 def games_per_hour_stream(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, lateness: str = "24 hours"
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, lateness_hours: int = 24
 ) -> DataFrame:
-    """Hourly game counts by start time, with an event-time watermark for late games.
-
-    Rows starting more than ``lateness`` before the latest start seen in
-    earlier batches are dropped; copies of a game count once (deduplication
-    within the watermark, keeping the first copy).  Each hour window is
-    appended once the watermark has passed its end; windows still open when
-    the input ends stay in the checkpointed state until later dumps close
-    them.
+    """Count games per hour of their start, with an allowance for late ones.
+
+    A game counts unless it starts more than ``lateness_hours`` before the
+    latest start in earlier dumps; a game in several rows counts once, by its
+    first copy that is not late.  An hour is appended to the result once no
+    later dump can add to it.  Games of hours that are still open wait in the
+    state; the returned table has their counts so far as well.
     """
     base = output_dir or scratch_path(spark, "games-per-hour")
-    counts = (
-        dump_stream(spark, landing_dir)
-        .select("Site", start_time().alias("start"), F.coalesce(F.col("Moves").contains("%eval"), F.lit(False)).alias("e"))
-        .withWatermark("start", lateness)
-        .dropDuplicatesWithinWatermark(["Site"])
-        .groupBy(F.window("start", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("games"), F.count_if("e").alias("with_eval"))
-        .select(F.col("window.start").alias("window_start"), "games", "with_eval")
-    )
-    _run(
-        lambda: counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{base}/windows")
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return spark.read.schema("window_start timestamp, games long, with_eval long").parquet(f"{base}/windows")
+    waiting = LabelledTable(spark, f"{base}/open", _OPEN_GAMES, "hour")
+    hours = LabelledTable(spark, f"{base}/hours", _HOURS, "batch")
+    allowance = lateness_hours * 3_600_000_000
+
+    def per_hour(games: DataFrame) -> DataFrame:
+        seconds = F.unix_seconds("start")
+        return games.groupBy(F.timestamp_seconds(seconds - seconds % 3600).alias("window_start")).agg(
+            F.count("*").alias("games"), F.count_if("with_eval").alias("with_eval")
+        )
+
+    def apply(batch: DataFrame, number: int) -> None:
+        label = f"{number:06d}"
+        state = waiting.manifest()["done"]
+        if state.get("batch") == label:
+            return
+        rows = batch.select(
+            "Site", "dump_month", start_time().alias("start"), F.coalesce(F.col("Moves").contains("%eval"), F.lit(False)).alias("with_eval")
+        ).filter("start IS NOT NULL")
+        latest = rows.groupBy("dump_month").agg(F.max(F.unix_micros("start")).alias("at")).orderBy("dump_month").collect()
+        reached = int(state.get("reached", -(2**62)))
+        limits = []
+        for month, at in latest:
+            limits += [F.lit(month), F.lit(reached - allowance)]
+            reached = max(reached, at)
+        on_time = rows
+        if limits:
+            on_time = rows.filter(F.unix_micros("start") >= F.try_element_at(F.create_map(*limits), F.col("dump_month")))
+        first = on_time.groupBy("Site").agg(F.min_by(F.struct("start", "with_eval"), "dump_month").alias("g"))
+        new = first.select("Site", "g.start", "g.with_eval").join(waiting.read().select("Site"), "Site", "left_anti")
+        pool = waiting.read().select("Site", "start", "with_eval").unionByName(new)
+        closed = (F.floor(F.unix_seconds("start") / 3600) + 1) * 3_600_000_000 <= reached - allowance
+        hours.replace(per_hour(pool.filter(closed)).withColumn("batch", F.lit(label)), [label])
+        waiting.replace(pool.filter(~closed).withColumn("hour", F.lit("open")), ["open"], {"batch": label, "reached": str(reached)})
+
+    _consume(dump_stream(spark, landing_dir), base, apply)
+    return hours.read().drop("batch").unionByName(per_hour(waiting.read()))
+
+
+_RATING_GAMES = T.StructType(
+    [f for f in GAMES_SCHEMA if f.name in {"Site", "dump_month", "White", "Black", "WhiteElo", "BlackElo", "UTCDate", "UTCTime"}]
+)
+_RATING_PARTS = _schema(
+    dump_month=_TEXT, username=_TEXT, games=_LONG, last=_schema(start=_TIME, Site=_TEXT, elo=_INT),
+)
+
+
+def _ratings(games: DataFrame, *by: str) -> DataFrame:
+    """Seats and latest rated seat per account: an aggregation, so the busiest account is combined early."""
+    rows = seats(games.withColumn("start", start_time()), keep=["Site", "start", *by])
+    last = F.max(F.when(F.col("elo").isNotNull(), F.struct("start", "Site", "elo")))
+    return rows.groupBy(*by, "username").agg(F.count("*").alias("games"), last.alias("last"))
 
 
-_RATING_COLUMNS = ["Site", "dump_month", "White", "Black", "WhiteElo", "BlackElo", "UTCDate", "UTCTime"]
+def _latest(parts: DataFrame) -> DataFrame:
+    return parts.select("username", "games", F.col("last.elo").alias("rating"), F.col("last.start").alias("rated_at"))
 
 
 def latest_ratings(latest_games_table: DataFrame) -> DataFrame:
     """Per account: seats, and the rating and start of its latest rated seat.
 
-    Latest means greatest start, then greatest Site.  An aggregation (no
-    window by username), so the busiest account is combined map-side.
+    Latest means greatest start, then greatest Site.
     """
-    from pawnstorm.operators.seats import seats
-
-    g = latest_games_table.withColumn("start", start_time())
-    s = seats(g, keep=["Site", "start"])
-    last = F.max(F.when(F.col("elo").isNotNull(), F.struct("start", "Site", "elo")))
-    return s.groupBy("username").agg(F.count(F.lit(1)).alias("games"), last.alias("_l")).select(
-        "username", "games", F.col("_l.elo").alias("rating"), F.col("_l.start").alias("rated_at")
-    )
+    return _latest(_ratings(latest_games_table))
 
 
 def ratings_stream(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep every account's latest rating and game count current as dumps stream in.
 
-    Games are kept once per Site (latest dump) in the bucketed state table,
-    so a republished game neither doubles an account's games nor, unless it
-    is the latest, changes its rating; the ratings table is rewritten from the
-    state after each batch.
+    Accounts have a partial result per dump month; a batch replaces those of
+    the months it changes.
     """
     base = state_dir or scratch_path(spark, "ratings-stream")
-    state = f"{base}/games"
-    ratings = f"{base}/ratings"
+    games = LabelledTable(spark, f"{base}/games", _RATING_GAMES)
+    partials = LabelledTable(spark, f"{base}/partials", _RATING_PARTS)
 
-    def apply(df: DataFrame, _batch_id: int) -> None:
-        upsert_latest(df, state, _RATING_COLUMNS)
-        latest_ratings(spark.read.parquet(state)).write.mode("overwrite").parquet(ratings)
+    def apply(batch: DataFrame, _: int) -> None:
+        upsert_latest(batch, games)
+        refresh_partials(games, partials, lambda changed: _ratings(changed, "dump_month"))
 
-    _run(
-        lambda: dump_stream(spark, landing_dir)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    schema = "username string, games bigint, rating int, rated_at timestamp"
-    if not path_exists(spark, ratings):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(ratings)
+    _consume(dump_stream(spark, landing_dir), base, apply)
+    return _latest(partials.read().groupBy("username").agg(F.sum("games").alias("games"), F.max("last").alias("last")))
