@@ -114,8 +114,12 @@ def encode_documents(documents: DataFrame, ranks: bytes, shards: int | None = No
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = _encoding(ranks)
         known: dict[bytes, bytes] = {}
+        present = None
         for batch in batches:
             for block, shard, packed in zip(batch["block"], batch["shard"], batch["words"]):
+                if shard != present:
+                    known.clear()
+                    present = shard
                 own = _unpack(packed)
                 for word in own:
                     if word not in known:
@@ -139,18 +143,21 @@ def encode_documents(documents: DataFrame, ranks: bytes, shards: int | None = No
 
         out = []
         for doc_ids, packed in zip(blocks["doc_ids"], blocks["texts"]):
-            split = [_split.findall(t.decode("utf-8", "surrogatepass")) for t in _unpack(packed)]
-            sent = _by_shard(set().union(*split), shards)
+            texts = [t.decode("utf-8", "surrogatepass") for t in _unpack(packed)]
+            words: set[str] = set()
+            for text in texts:
+                words.update(_split.findall(text))
+            sent = _by_shard(words, shards)
             ids = Ids()
             for shard, check, answer in zip(answers["shard"], answers["check"], answers["ids"]):
                 own = sent.get(shard, [])
                 if check == xxhash.xxh3_64_hexdigest(b"\0".join(own)):
                     ids.update(zip((w.decode("utf-8", "surrogatepass") for w in own), _unpack(answer)))
-            out.append(pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "ids": [b"".join(map(ids.__getitem__, s)) for s in split]}))
+            out.append(pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "ids": [b"".join(map(ids.__getitem__, _split.findall(t))) for t in texts]}))
         return pd.concat(out) if out else pd.DataFrame({"doc_id": pd.array([], "Int64"), "ids": []})
 
     sent = documents.mapInPandas(send, "block string, shard int, words binary")
-    answers = sent.repartition("shard").mapInPandas(encode, "block string, shard int, check string, ids binary")
+    answers = sent.repartition("shard").sortWithinPartitions("shard").mapInPandas(encode, "block string, shard int, check string, ids binary")
     blocks = documents.mapInPandas(pack_texts, "block string, doc_ids array<long>, texts binary")
     return (
         blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(put_together, "doc_id long, ids binary")
