@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 BLOCK_WORDS = 16
 SHARD_ROWS = 5_000
+# Shares into which each source's rows are dealt while their number of shards is looked up.
+LOOKUP_SHARES = 64
 
 
 def word_count(text: str | Column) -> Column:
@@ -104,11 +106,13 @@ def mix_sources(
     shards = (
         documents.groupBy(key.alias("_source"))
         .agg(F.ceil(F.count("*") / F.lit(shard_rows)).cast("int").alias("_shards"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SHARES - 1))))
     )
     placed = (
         documents.select(*kept, word_count("text").alias("size"), key.alias("_source"))
-        .join(shards, "_source")
         .withColumn("_place", F.xxhash64(F.lit(seed), "doc_id", "size"))
+        .withColumn("_part", F.pmod("_place", F.lit(LOOKUP_SHARES)).cast("int"))
+        .join(shards, ["_source", "_part"])
         .withColumn("_shard", F.pmod(F.xxhash64("_place"), F.col("_shards")).cast("int"))
     )
     per_shard = placed.groupBy("_source", "_shard").agg(F.sum("size").alias("shard_size"), F.first("source").alias("source"))
