@@ -3,6 +3,7 @@
 A round links every vertex's larger neighbours to its smallest one, then every
 vertex and its smaller neighbours to the smallest of those.  The number of
 rounds grows with the logarithm of a component's size, not with its diameter.
+A vertex with very many neighbours is not gathered in one task.
 Each round's edges are written to the shared checkpoint folder and read back,
 so a lost executor repeats at most one round.
 """
@@ -12,22 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawnstorm.llm.grouping import join_groups
 from pawnstorm.session import RoundTables
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _least(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("group_rows"))
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = both.groupBy("high").agg(F.min("low").alias("least"))
     return (
-        both.join(least, "high")
+        join_groups(both, _least(both), ["high"], 2 * total)
         .filter(F.col("low") > F.col("high"))
         .select(F.col("low").alias("high"), F.least("high", "least").alias("low"))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").filter(F.col("low") != F.col("least"))
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
+    least = _least(edges)
+    moved = join_groups(edges, least, ["high"], total).filter(F.col("low") != F.col("least"))
     return moved.select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(
         least.select("high", F.col("least").alias("low"))
     )
@@ -51,7 +56,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     )
     while state[0]:
-        table, after = saved(_small_star(_large_star(table)))
+        table, after = saved(_small_star(_large_star(table, state[0]), state[0]))
         if after == state:
             break
         state = after

@@ -9,6 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# A group with more than this share of all rows is joined by broadcast: there are at most 200.
+HEAVY_SHARE = 1 / 200
+LEAST_HEAVY = 1000
+
+
+def join_groups(rows: DataFrame, found: DataFrame, key: list[str], total: int) -> DataFrame:
+    """Join rows with ``found``, which has one row for each group and the group's size as ``group_rows``.
+
+    A join by key alone would bring a group of any size to one task.  Here the
+    rows of heavy groups stay where they are and get their group's row by
+    broadcast.  ``total`` is the number of ``rows``, or more.
+    """
+    is_heavy = F.col("group_rows") > F.lit(max(LEAST_HEAVY, total * HEAVY_SHARE))
+    heavy = F.broadcast(found.filter(is_heavy).drop("group_rows"))
+    light = rows.join(heavy.select(*key), key, "left_anti").join(found.filter(~is_heavy).drop("group_rows"), key)
+    return rows.join(heavy, key).unionByName(light)
+
+
 def meet(df: DataFrame, group: str, member: str, weight: Column, capacity: int) -> DataFrame:
     """Repeat rows so that any two rows of a group meet in one bounded unit of work.
 

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawnstorm.llm.components import connected_components
-from pawnstorm.llm.grouping import by_unit, groups, meet
+from pawnstorm.llm.grouping import by_unit, groups, join_groups, meet
 from pawnstorm.llm.shingles import shingle_hashes
 from pawnstorm.session import RoundTables
 
@@ -153,8 +153,10 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = 80) ->
         pinned=True,
     )
     known = sketches.filter("doc_id IS NOT NULL AND digest IS NOT NULL")
-    firsts = known.groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("first"))
-    copies = known.join(firsts, ["n_shingles", "digest"])
+    firsts = known.groupBy("n_shingles", "digest").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("group_rows")
+    )
+    copies = join_groups(known, firsts, ["n_shingles", "digest"], sketches.count())
 
     keys = copies.filter("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub != last")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pawnstorm.llm import (
     byte_bpe,
     fingerprints,
+    grouping,
     jaccard_join,
     language_id,
     perplexity,
@@ -68,6 +69,17 @@ def _empty(frame):
     return frame.filter(F.lit(False))
 
 
+def test_heavy_groups_join_like_light_ones(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "LEAST_HEAVY", 3)
+    rows = spark.createDataFrame([("a", i) for i in range(9)] + [("b", 1), ("b", 2), (None, 3)], "k string, n int")
+    found = rows.groupBy("k").agg(F.max("n").alias("top"), F.count("*").alias("group_rows"))
+    joined = grouping.join_groups(rows, found, ["k"], 12)
+    assert sorted(map(tuple, joined.collect())) == sorted([("a", i, 8) for i in range(9)] + [("b", 1, 2), ("b", 2, 2)])
+    star = spark.createDataFrame([(5, i) for i in range(6, 40)] + [(39, 2), (50, 51)], "a long, b long")
+    parts = {r.id: r.component_id for r in connected_components(spark, star).collect()}
+    assert parts == {i: 2 for i in range(5, 40)} | {51: 50}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(5, 5), (None, 3)]
     found = connected_components(spark, spark.createDataFrame(edges, "a long, b long")).collect()
