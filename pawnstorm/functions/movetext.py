@@ -16,7 +16,7 @@ PLY_SEPARATOR = r"\}\s*"
 # First engine eval in pawns; mate scores such as ``#-2`` do not match.
 EVAL_PATTERN = r"%eval\s+(-?\d+\.?\d*)"
 # First clock tag, hours, minutes and seconds; tenths are ignored.
-CLOCK_PATTERN = r"%clk\s+(\d+):(\d+):(\d+)"
+CLOCK_PATTERN = r"%clk\s+(\d+:\d+:\d+)"
 # Black's segments (``12... Nf6 {...}``) up to the next White move number.
 BLACK_SEGMENT = r"\d+\.{3}.*?(?=\d+\.\s|\Z)"
 # White's segments (``12. e4 {...}``) up to the next Black move number.
@@ -40,6 +40,11 @@ def game_id(site="Site", date="UTCDate", time="UTCTime") -> Column:
     return F.sha2(F.concat_ws(GAME_ID_SEPARATOR, _col(site), _col(date), _col(time)), 256)
 
 
+def only_with(tag: str, moves="Moves") -> Column:
+    """The movetext if it contains ``tag``, else NULL."""
+    return F.when(_col(moves).contains(tag), _col(moves))
+
+
 def blunder_count(text) -> Column:
     """Non-overlapping ``??`` marks: ``?`` and ``?!`` count 0, ``???`` 1, ``????`` 2."""
     return F.regexp_count(_col(text), F.lit(r"\?\?")).cast("int")
@@ -71,10 +76,8 @@ def centipawns(piece) -> Column:
 
 def clock_seconds(piece) -> Column:
     """Remaining clock ``3600*h + 60*m + s`` from the first clock tag, NULL if none."""
-    p = _col(piece)
-    h = F.regexp_extract(p, CLOCK_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(p, CLOCK_PATTERN, 2).try_cast("int")
-    s = F.regexp_extract(p, CLOCK_PATTERN, 3).try_cast("int")
+    clock = F.regexp_extract(_col(piece), CLOCK_PATTERN, 1)
+    h, m, s = (F.split_part(clock, F.lit(":"), F.lit(i)).try_cast("int") for i in (1, 2, 3))
     return h * 3600 + m * 60 + s
 
 

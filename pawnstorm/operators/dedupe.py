@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "_copy_rank"
@@ -29,6 +29,15 @@ def latest_copy(df: DataFrame, key: str | Sequence[str] = "Site", order: str = "
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
+def latest_facts(games: DataFrame, *facts: str | Column) -> DataFrame:
+    """Deduplicated games reduced to ``Site``, ``dump_month`` and ``facts``, each computed before the shuffle.
+
+    Reports that need only a flag or a count of the movetext state it as a
+    fact, so no movetext is shuffled.
+    """
+    return latest_copy(games.select("Site", "dump_month", *facts), "Site", "dump_month")
+
+
 def latest_games(games: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Deduplicated games by ``Site`` keeping the latest dump; optionally projected first.
 

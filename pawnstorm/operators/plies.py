@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pawnstorm.functions import movetext as mt
 from pawnstorm.functions.scoring import move_accuracy, mover_drop, win_percent
 from pawnstorm.functions.timecontrol import increment_seconds
-from pawnstorm.operators.dedupe import latest_copy
+from pawnstorm.operators.dedupe import latest_copy, latest_facts
 
 # Stage thresholds: king moves by one side that mark the end, captures that mark the middle.
 END_KING_MOVES = 2
@@ -130,9 +130,9 @@ def clock_plies(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Plies of every game with clock tags, with or without evals.
 
     Games are first reduced to their latest copy by ``Site``; the copy must
-    then carry clock tags.  Plies are keyed by ``Site``.
+    then carry clock tags.  Plies are keyed by ``Site``.  Movetext without
+    clock tags is left out of the shuffle.
     """
-    from pawnstorm.operators.dedupe import latest_games
-
-    g = latest_games(games, [*_GAME_COLUMNS, *keep]).filter(F.col("Moves").contains("%clk"))
+    others = [c for c in dict.fromkeys([*_GAME_COLUMNS, *keep]) if c not in ("Site", "dump_month", "Moves")]
+    g = latest_facts(games, *others, mt.only_with("%clk").alias("Moves")).filter("Moves IS NOT NULL")
     return ply_table(g, "Site", keep)

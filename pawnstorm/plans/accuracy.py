@@ -24,7 +24,9 @@ from pawnstorm.functions.dates import dump_quarter, dump_year
 from pawnstorm.functions.ratings import rating_band, rating_level
 from pawnstorm.operators.plies import PLY_METRIC_COLUMNS, eval_plies
 from pawnstorm.plans import sql_fragments as _sql
+from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import read_games
+from pawnstorm.sources.reports import export_plies, read_report, write_report
 
 MIN_THINK_SECONDS = 0
 MAX_THINK_SECONDS = 60
@@ -197,9 +199,17 @@ def merge_reports(reports: DataFrame, keys: Sequence[str] = ("year", "elo_band",
 # Job functions --------------------------------------------------------------
 
 
-def ply_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ply of every game with evals: mover, eval, win chance, accuracy, thinking time."""
-    return eval_plies(read_games(spark, tables_dir)).select(*PLY_METRIC_COLUMNS)
+def ply_metrics(
+    spark: SparkSession, tables_dir: str, output: str | None = None, n_files: int | None = None
+) -> DataFrame:
+    """Export one row per ply of every game with evals: mover, eval, win chance, accuracy, thinking time.
+
+    The table goes to ``output`` (a fresh folder by default) in ``n_files``
+    Parquet files, and is read back.
+    """
+    path = output or scratch_path(spark, "plies")
+    export_plies(eval_plies(read_games(spark, tables_dir)).select(*PLY_METRIC_COLUMNS), path, n_files=n_files)
+    return spark.read.parquet(path)
 
 
 def ply_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,9 +228,20 @@ def accuracy_by_think_time_quarterly(spark: SparkSession, tables_dir: str) -> Da
     return accuracy_by_time(read_games(spark, tables_dir), "quarter")
 
 
-def accuracy_by_fine_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean move accuracy by dump month, 200-point band and thinking time."""
-    return accuracy_by_fine_bands_frame(read_games(spark, tables_dir))
+def accuracy_by_fine_bands(
+    spark: SparkSession, tables_dir: str, months: Iterable[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Mean move accuracy by dump month, 200-point band and thinking time.
+
+    Written as one CSV file per month below ``output`` (a fresh folder by
+    default), sorted by band and time, and read back.
+    """
+    path = output or scratch_path(spark, "accuracy-by-bands")
+    keys = ["dump_month", "elo_band", "time_bin"]
+    report = accuracy_by_fine_bands_frame(read_games(spark, tables_dir, months=months))
+    write_report(report.repartition("dump_month").sortWithinPartitions(*keys), path, partition_by=["dump_month"])
+    written = read_report(spark, path, "dump_month string, elo_band int, time_bin bigint, avg_accuracy double, n_moves bigint")
+    return written.select(*keys, "avg_accuracy", "n_moves").orderBy(*keys)
 
 
 def accuracy_by_phase(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:

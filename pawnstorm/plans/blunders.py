@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pawnstorm.functions import movetext as mt
 from pawnstorm.functions.ratings import game_level
 from pawnstorm.functions.timecontrol import is_timed, speed
-from pawnstorm.operators.dedupe import latest_copy
+from pawnstorm.operators.dedupe import latest_copy, latest_facts
+from pawnstorm.operators.names import match_names
 from pawnstorm.plans import sql_fragments as _sql
 from pawnstorm.sources.dumps import read_games, read_table
 
@@ -51,7 +52,7 @@ def blunder_report(facts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("TotalGames"), F.sum("blunders").cast("long").alias("TotalBlunders"))
         .withColumn(
             "AverageBlunders",
-            F.when(F.col("TotalGames") > 0, F.col("TotalBlunders") / F.col("TotalGames")).otherwise(F.lit(0.0)),
+            F.col("TotalBlunders") / F.col("TotalGames"),
         )
         .orderBy(*REPORT_KEYS)
     )
@@ -69,17 +70,16 @@ def blunder_rates(games: DataFrame, timed_only: bool = False, excluded_users: Da
     if timed_only:
         facts = facts.filter(is_timed("TimeControl"))
     if excluded_users is not None:
-        names = excluded_users.select(F.col("username").alias("_name")).distinct()
-        facts = facts.join(names, facts["White"] == names["_name"], "left_anti")
-        facts = facts.join(names, facts["Black"] == names["_name"], "left_anti")
+        names = excluded_users.select("username").distinct()
+        facts = match_names(match_names(facts, "White", names, "left_anti"), "Black", names, "left_anti")
     return blunder_report(facts)
 
 
 def game_blunders(games: DataFrame) -> DataFrame:
     """Per game with ``eval`` text: each side's movetext and blunder marks, and the speed."""
-    g = latest_copy(
-        games.select("Site", "dump_month", "Moves", "TimeControl", "WhiteElo", "BlackElo"), "Site"
-    ).filter(F.col("Moves").contains("eval"))
+    g = latest_facts(games, mt.only_with("eval").alias("Moves"), "TimeControl", "WhiteElo", "BlackElo").filter(
+        "Moves IS NOT NULL"
+    )
     wm = mt.white_moves("Moves")
     bm = mt.black_moves("Moves")
     return g.select(

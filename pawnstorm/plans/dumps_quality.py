@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pawnstorm.functions import movetext as mt
 from pawnstorm.functions.dates import game_month, months_between_labels
-from pawnstorm.operators.dedupe import latest_copy
+from pawnstorm.operators.dedupe import latest_copy, latest_facts
 from pawnstorm.plans import sql_fragments as _sql
-from pawnstorm.sources.dumps import GAME_COLUMNS, read_games
+from pawnstorm.session import scratch_path
+from pawnstorm.sources.dumps import GAME_COLUMNS, GAMES_SCHEMA, read_games
+from pawnstorm.sources.tables import LabelledTable
 
 
 def dedupe_games_frame(games: DataFrame) -> DataFrame:
@@ -17,9 +19,9 @@ def dedupe_games_frame(games: DataFrame) -> DataFrame:
     return latest_copy(games, "Site", "dump_month").select(*GAME_COLUMNS)
 
 
-def write_games_table(games: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a games table partitioned by ``dump_month``."""
-    games.write.mode("overwrite").partitionBy("dump_month").parquet(path)
+def store_games(games: DataFrame, table: LabelledTable) -> None:
+    """Make the deduplicated ``games`` the whole content of ``table``."""
+    table.replace(dedupe_games_frame(games), table.manifest()["parts"])
 
 
 def late_arrivals_by_dump_frame(games: DataFrame) -> DataFrame:
@@ -56,25 +58,24 @@ def repeated_games_report_frame(games: DataFrame) -> DataFrame:
 
 
 def movetext_profile_by_month_frame(games: DataFrame) -> DataFrame:
-    g = latest_copy(games.select("Site", "dump_month", "Moves"), "Site")
     has_eval = F.coalesce(F.col("Moves").contains("%eval"), F.lit(False))
     has_clock = F.coalesce(F.col("Moves").contains("%clk"), F.lit(False))
     broken = (has_eval | has_clock) & (mt.comment_count("Moves") != mt.move_number_count("Moves"))
+    facts = {"with_eval": has_eval, "with_clock": has_clock, "null_moves": F.col("Moves").isNull(), "broken": broken}
+    g = latest_facts(games, *[fact.alias(name) for name, fact in facts.items()])
     return g.groupBy("dump_month").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.count_if(has_eval).alias("with_eval"),
-        F.count_if(has_clock).alias("with_clock"),
-        F.count_if(F.col("Moves").isNull()).alias("null_moves"),
-        F.count_if(broken).alias("broken"),
+        F.count(F.lit(1)).alias("games"), *[F.count_if(name).alias(name) for name in facts]
     )
 
 
 # Job functions --------------------------------------------------------------
 
 
-def dedupe_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per game across all dumps: the latest copy."""
-    return dedupe_games_frame(read_games(spark, tables_dir))
+def dedupe_games(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write one row per game across all dumps, the latest copy, to ``output`` and read the table back."""
+    table = LabelledTable(spark, output or scratch_path(spark, "games"), GAMES_SCHEMA)
+    store_games(read_games(spark, tables_dir), table)
+    return table.read()
 
 
 def late_arrivals_by_dump(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Game-level reports: volume, ratings, results, openings, lengths and events.
 
 All of them count each game once, from the copy in its latest dump
-(:func:`pawnstorm.operators.dedupe.latest_games`), projected to the columns
-the report needs before the deduplication shuffle.  Per-group shares are
+(:mod:`pawnstorm.operators.dedupe`), reduced to the columns, or to the facts
+about the movetext, that the report needs before the deduplication shuffle.  Per-group shares are
 windows over the already-aggregated rows, never over games.
 """
 
@@ -16,7 +16,7 @@ from pawnstorm.functions.dates import dump_year, game_month, game_year, in_utc,
 from pawnstorm.functions.ratings import clipped_bin, game_level, rating_band
 from pawnstorm.functions.scoring import white_points
 from pawnstorm.functions.timecontrol import base_seconds, estimated_seconds, increment_seconds, speed
-from pawnstorm.operators.dedupe import latest_games
+from pawnstorm.operators.dedupe import latest_facts, latest_games
 from pawnstorm.operators.seats import seats
 from pawnstorm.plans import sql_fragments as _sql
 from pawnstorm.sources.dumps import read_games
@@ -37,7 +37,8 @@ def _has(text: str) -> F.Column:
 
 
 def games_per_month_by_speed_frame(games: DataFrame) -> DataFrame:
-    g = latest_games(games, ["UTCDate", "White", "Black", "TimeControl", "Moves"]).select(
+    g = latest_facts(
+        games,
         game_month("UTCDate").alias("month"),
         speed("TimeControl").alias("speed"),
         _has("%eval").alias("with_eval"),
@@ -146,11 +147,11 @@ def opening_family_scores_frame(games: DataFrame) -> DataFrame:
 
 
 def game_length_distribution_frame(games: DataFrame) -> DataFrame:
-    g = latest_games(games, ["TimeControl", "Moves"]).filter(F.col("Moves").isNotNull())
-    plies = F.size(mt.move_tokens("Moves"))
-    return g.groupBy(
-        speed("TimeControl").alias("speed"), (F.floor(plies / 10) * 10).cast("int").alias("length_bin")
-    ).agg(F.count(F.lit(1)).alias("games"))
+    plies = F.when(F.col("Moves").isNotNull(), F.size(mt.move_tokens("Moves")))
+    g = latest_facts(games, speed("TimeControl").alias("speed"), plies.alias("plies")).filter("plies IS NOT NULL")
+    return g.groupBy("speed", (F.floor(F.col("plies") / 10) * 10).cast("int").alias("length_bin")).agg(
+        F.count(F.lit(1)).alias("games")
+    )
 
 
 def hourly_activity_frame(games: DataFrame) -> DataFrame:
@@ -232,13 +233,13 @@ def tournament_summary_frame(games: DataFrame) -> DataFrame:
 
 
 def eval_population_by_year_frame(games: DataFrame) -> DataFrame:
-    g = latest_games(games, ["Moves"])
+    g = latest_facts(games, _has("eval").alias("text"), _has("%eval").alias("tag"), _has("%clk").alias("clock"))
     return g.groupBy(dump_year("dump_month").alias("year")).agg(
         F.count(F.lit(1)).alias("games"),
-        F.count_if(_has("eval")).alias("with_eval_text"),
-        F.count_if(_has("%eval")).alias("with_eval_tag"),
-        F.count_if(_has("%clk")).alias("with_clock"),
-        F.count_if(_has("%eval") & _has("%clk")).alias("timed_eval"),
+        F.count_if("text").alias("with_eval_text"),
+        F.count_if("tag").alias("with_eval_tag"),
+        F.count_if("clock").alias("with_clock"),
+        F.count_if(F.col("tag") & F.col("clock")).alias("timed_eval"),
     )
 
 
@@ -256,26 +257,26 @@ def time_control_catalog_frame(games: DataFrame) -> DataFrame:
 
 
 def first_move_popularity_frame(games: DataFrame) -> DataFrame:
-    g = latest_games(games, ["UTCDate", "Moves"]).filter(F.col("Moves").startswith("1."))
-    counts = g.groupBy(game_year("UTCDate").alias("year"), mt.first_move("Moves").alias("first_move")).agg(
-        F.count(F.lit(1)).alias("games")
-    )
+    begun = F.col("Moves").startswith("1.")
+    facts = [game_year("UTCDate").alias("year"), begun.alias("begun"), mt.first_move("Moves").alias("first_move")]
+    counts = latest_facts(games, *facts).filter("begun").groupBy("year", "first_move").agg(F.count(F.lit(1)).alias("games"))
     return counts.withColumn("share", _share("games", ["year"]))
 
 
 def castling_rates_frame(games: DataFrame) -> DataFrame:
-    g = latest_games(games, ["TimeControl", "Moves"]).filter(F.col("Moves").isNotNull())
     toks = F.transform(mt.move_tokens("Moves"), mt.strip_suffix_marks)
     white = F.filter(toks, lambda t, i: i % 2 == 0)
     black = F.filter(toks, lambda t, i: i % 2 == 1)
-    flags = g.select(
+    flags = latest_facts(
+        games,
         speed("TimeControl").alias("speed"),
+        F.col("Moves").isNotNull().alias("played"),
         F.array_contains(white, "O-O").alias("ws"),
         F.array_contains(white, "O-O-O").alias("wl"),
         F.array_contains(black, "O-O").alias("bs"),
         F.array_contains(black, "O-O-O").alias("bl"),
     )
-    return flags.groupBy("speed").agg(
+    return flags.filter("played").groupBy("speed").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if("ws").alias("white_short"),
         F.count_if("wl").alias("white_long"),

@@ -97,15 +97,22 @@ def read_games(
 
 
 def read_monthly_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Games from monthly files named ``..._YYYY-MM.parquet``, each path once.
+    """Games from monthly files named ``..._YYYY-MM.parquet``, with their ``year`` and ``month``.
 
-    ``dump_month`` is derived from the file name of each row, so files whose
-    rows carry no period column are labelled correctly.
+    ``paths`` mixes paths and wildcards; a file that several of them match is
+    read once.  ``dump_month``, ``year`` and ``month`` come from the file's
+    name.  Raises ``FileNotFoundError`` if a path or wildcard matches nothing.
     """
-    unique = sorted(set(paths))
-    df = spark.read.schema(GAMES_SCHEMA).parquet(*unique)
+    files: set[str] = set()
+    for path in paths:
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        if not found:
+            raise FileNotFoundError(path)
+        files |= {f.getPath().toString() for f in found}
     label = F.regexp_extract(F.col("_metadata.file_path"), r"_(\d{4}-\d{2})\.parquet", 1)
-    return df.withColumn("dump_month", F.when(label != "", label).otherwise(F.col("dump_month")))
+    games = spark.read.schema(GAMES_SCHEMA).parquet(*sorted(files)).withColumn("dump_month", label)
+    return games.withColumns({"year": dump_year("dump_month"), "month": F.substring("dump_month", 6, 2).try_cast("int")})
 
 
 def with_period(games: DataFrame) -> DataFrame:

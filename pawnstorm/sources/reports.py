@@ -30,13 +30,14 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def export_plies(plies: DataFrame, path: str, fmt: str = "parquet", n_files: int = 200) -> None:
+def export_plies(plies: DataFrame, path: str, fmt: str = "parquet", n_files: int | None = None) -> None:
     """Overwrite ``path`` with the ply table in ``n_files`` parts (Parquet or CSV).
 
-    The table is hash-partitioned by ``game_id`` so each game's plies land in
-    one file, which keeps per-game reads local.
+    Each game's plies land in one file, which keeps per-game reads local.
+    Without ``n_files`` there is a file per partition of the table, which saves
+    shuffling the plies.
     """
-    out = plies.repartition(n_files, "game_id") if "game_id" in plies.columns else plies.repartition(n_files)
+    out = plies.repartition(n_files, "game_id") if n_files else plies
     writer = out.write.mode("overwrite")
     if fmt == "parquet":
         writer.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pawnstorm.plans import accuracy, blunders, games, moves, players, speed_share
+from pawnstorm.plans import accuracy, blunders, dumps_quality, games, moves, players, speed_share
 
 
 def _plan(df) -> str:
@@ -31,6 +31,20 @@ def test_blunder_report_shuffles_small_rows(spark, sf001):
     assert "Moves" not in first_exchange
 
 
+@pytest.mark.parametrize(
+    "job",
+    [games.games_per_month_by_speed, games.eval_population_by_year, games.game_length_distribution,
+     games.first_move_popularity, games.castling_rates, dumps_quality.movetext_profile_by_month],
+    ids=lambda f: f.__name__,
+)
+def test_facts_replace_movetext_before_the_shuffle(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # What the window over copies receives is the list of columns that is shuffled.
+    below = plan.split("Window [", 1)[1].split("Project [", 1)[1].split("\n")[0]
+    names = [part.split(" AS ")[-1].strip() for part in below.rsplit("]", 1)[0].split(", ")]
+    assert names and not any(n.startswith("Moves#") for n in names)
+
+
 @pytest.mark.parametrize(
     "job",
     [blunders.blunder_rates_by_year, speed_share.speed_share_by_rating, accuracy.accuracy_by_think_time,
