@@ -111,7 +111,7 @@ def mix_sources(
     placed = (
         documents.select(*kept, word_count("text").alias("size"), key.alias("_source"))
         .withColumn("_place", F.xxhash64(F.lit(seed), "doc_id", "size"))
-        .withColumn("_part", F.pmod("_place", F.lit(LOOKUP_SHARES)).cast("int"))
+        .withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(LOOKUP_SHARES)).cast("int"))
         .join(shards, ["_source", "_part"])
         .withColumn("_shard", F.pmod(F.xxhash64("_place"), F.col("_shards")).cast("int"))
     )
