@@ -14,6 +14,10 @@ from pawnstorm.llm import byte_bpe, jaccard_join, perplexity, secret_scan, sourc
 from pawnstorm.session import scratch_path
 
 
+def _recount(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a language model of trusted texts finds improbable."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
@@ -32,17 +36,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials by a mask; ``n_chars`` follows the new text."""
-    masked = secret_scan.redact(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    return _recount(secret_scan.redact(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or shorten documents so that sources have their target weights.
 
     A document taken more than once has that many rows; the last one holds the
-    words that remain to be taken, from the start of the text.
+    words that remain to be taken, from the start of the text; ``n_chars``
+    follows the new text.
     """
-    return source_mix.take_words(source_mix.mix_sources(docs)).select(*docs.columns)
+    return _recount(source_mix.take_words(source_mix.mix_sources(docs)).select(*docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

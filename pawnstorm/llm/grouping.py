@@ -27,7 +27,7 @@ def join_groups(rows: DataFrame, found: DataFrame, key: list[str], total: int) -
     return rows.join(heavy, key).unionByName(light)
 
 
-def meet(df: DataFrame, group: str, member: str, weight: Column, capacity: int) -> DataFrame:
+def meet(df: DataFrame, group: str, member: str, weight: Column, capacity: int, total: int) -> DataFrame:
     """Repeat rows so that any two rows of a group meet in one bounded unit of work.
 
     A group whose weights sum to at most ``capacity`` is one unit.  A heavier
@@ -36,11 +36,12 @@ def meet(df: DataFrame, group: str, member: str, weight: Column, capacity: int)
     ``tile`` (the row's tile) and ``cross`` (whether the unit joins two
     different tiles, in which case only pairs across them are its work).
     Groups of a single row are dropped: there is nothing to compare.
+    ``total`` is the number of rows of ``df``, or more.
     """
-    sizes = df.groupBy(group).agg(F.sum(weight).alias("_weight"), F.count("*").alias("_rows")).filter("_rows > 1")
+    sizes = df.groupBy(group).agg(F.sum(weight).alias("_weight"), F.count("*").alias("group_rows")).filter("group_rows > 1")
     tiles = F.greatest(F.lit(1), F.ceil(F.col("_weight") / F.lit(capacity))).cast("int")
     return (
-        df.join(sizes.select(group, tiles.alias("_tiles")), group)
+        join_groups(df, sizes.select(group, tiles.alias("_tiles"), "group_rows"), [group], total)
         .withColumn("tile", F.pmod(F.xxhash64(member), F.col("_tiles")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
         .withColumn("cross", F.col("tile") != F.col("_other"))

@@ -44,6 +44,8 @@ SHORT = 80
 LEAF = 32
 # Shingles that one task compares at a time.
 CELL_SHINGLES = 3_000_000
+# Group counts that the points of one tree may have together.
+POINT_COUNTS = 1 << 24
 
 _starts = np.random.default_rng(20).integers(0, 2**64, BANDS * ROWS, np.uint64)
 _band_salt = np.random.default_rng(21).integers(0, 2**64, (BANDS, ROWS), np.uint64) | np.uint64(1)
@@ -75,9 +77,10 @@ class CountTree:
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sizes = np.array([len(s) for s in sets], np.int64)
-        bits = max(6, int(self.sizes.max()).bit_length() - 2)
-        shift = np.uint64(64 - min(bits, 12))
-        width = 1 << min(bits, 12)
+        # More groups prune better; fewer serve for many sets, so that all points fit into bounded memory.
+        bits = min(12, max(6, int(self.sizes.max()).bit_length() - 2), max(1, (POINT_COUNTS // len(sets)).bit_length() - 1))
+        shift = np.uint64(64 - bits)
+        width = 1 << bits
         self.points = np.stack([np.bincount((s >> shift).astype(np.int64), minlength=width) for s in sets]).astype(np.int32)
         # A similarity of p/100 needs an overlap of p/(100+p) of both sizes together.
         self.share = percent / (100 + percent)
@@ -156,7 +159,8 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = 80) ->
     firsts = known.groupBy("n_shingles", "digest").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("group_rows")
     )
-    copies = join_groups(known, firsts, ["n_shingles", "digest"], sketches.count())
+    total = sketches.count()
+    copies = join_groups(known, firsts, ["n_shingles", "digest"], total)
 
     keys = copies.filter("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub != last")
@@ -165,8 +169,8 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = 80) ->
     cells = cells.unionByName(cells.select(F.col("component_id").alias("id"), "component_id").distinct())
 
     members = copies.filter("doc_id = first").join(cells, F.col("doc_id") == F.col("id"))
-    members = members.select("doc_id", "n_shingles", "digest", F.col("component_id").alias("cell")).distinct()
-    units = meet(members, "cell", "doc_id", F.col("n_shingles"), CELL_SHINGLES).withColumnRenamed("doc_id", "id")
+    members = saved.save(members.select("doc_id", "n_shingles", F.col("component_id").alias("cell")).distinct(), pinned=True)
+    units = meet(members, "cell", "doc_id", F.col("n_shingles"), CELL_SHINGLES, total).withColumnRenamed("doc_id", "id")
     texts = documents.select("doc_id", "text").join(units, F.col("doc_id") == F.col("id"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -132,7 +132,7 @@ def viterbi(scores: np.ndarray, text: np.ndarray, penalty: float = SWITCH) -> np
     order = np.argsort(-sizes, kind="stable")
     begins, sizes = begins[order], sizes[order]
     active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
-    best = np.zeros(len(scores), np.int8)
+    best = np.zeros(len(scores), np.int16)
     jump = np.zeros(scores.shape, bool)
     value = scores[begins].copy()
     for step in range(1, sizes[0]):
@@ -143,7 +143,7 @@ def viterbi(scores: np.ndarray, text: np.ndarray, penalty: float = SWITCH) -> np
         best[at] = now.argmax(axis=1)
         jump[at] = now < top
         value[:n] = np.maximum(now, top) + scores[at]
-    label = np.zeros(len(scores), np.int8)
+    label = np.zeros(len(scores), np.int16)
     state = value.argmax(axis=1)
     for step in range(sizes[0] - 1, -1, -1):
         n = active[step]
