@@ -56,7 +56,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         edges.filter("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     )
     while state[0]:
-        table, after = saved(_small_star(_large_star(table, state[0]), state[0]))
+        # Written in between, because the second half reads the first one's edges several times.
+        moved = rounds.save(_large_star(table, state[0]))
+        table, after = saved(_small_star(moved, state[0]))
         if after == state:
             break
         state = after
