@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawnstorm.functions.dates import start_time
+from pawnstorm.functions.dates import dump_year, start_time
+from pawnstorm.functions.ratings import rating_level
 from pawnstorm.operators.dedupe import latest_copy
+from pawnstorm.operators.plies import eval_plies
 from pawnstorm.operators.seats import seats
+from pawnstorm.plans.accuracy import accuracy_cells, finish, rollup
 from pawnstorm.plans.blunders import REPORT_KEYS, blunder_facts
 from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import GAMES_SCHEMA
@@ -150,6 +153,46 @@ def blunder_stream(spark: SparkSession, landing_dir: str, state_dir: str | None
     return reports.read(last).drop("batch").orderBy(*REPORT_KEYS)
 
 
+_TAGGED_COLUMNS = {"Site", "dump_month", "UTCDate", "UTCTime", "WhiteElo", "BlackElo", "TimeControl", "Moves"}
+_TAGGED_GAMES = T.StructType([f for f in GAMES_SCHEMA if f.name in _TAGGED_COLUMNS])
+_ACCURACY_PARTS = _schema(
+    dump_month=_TEXT, elo_band=_TEXT, time_bin=_LONG, acc_sum=T.DoubleType(), acc_n=_LONG, n_moves=_LONG,
+)
+_ACCURACY_REPORT = _schema(
+    batch=_TEXT, year=_INT, elo_band=_TEXT, time_bin=_LONG, avg_accuracy=T.DoubleType(), n_moves=_LONG,
+)
+
+
+def _accuracy_parts(games: DataFrame) -> DataFrame:
+    level = rating_level("player_elo", "range").alias("elo_band")
+    return accuracy_cells(eval_plies(games), ["dump_month", level, "time_bin"])
+
+
+def accuracy_stream(spark: SparkSession, landing_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the accuracy report by thinking time current as dumps stream in; returns the last report.
+
+    The state holds each game's latest copy with evals; plies are built only
+    for months that a batch changes.  The full report is written after every
+    batch.
+    """
+    base = state_dir or scratch_path(spark, "accuracy-stream")
+    games = LabelledTable(spark, f"{base}/games", _TAGGED_GAMES)
+    partials = LabelledTable(spark, f"{base}/partials", _ACCURACY_PARTS)
+    reports = LabelledTable(spark, f"{base}/reports", _ACCURACY_REPORT, "batch")
+    keys = ["year", "elo_band", "time_bin"]
+
+    def apply(batch: DataFrame, number: int) -> None:
+        upsert_latest(batch.filter(F.col("Moves").contains("%eval")), games)
+        refresh_partials(games, partials, _accuracy_parts)
+        report = finish(rollup(partials.read().withColumn("year", dump_year("dump_month")), keys), keys)
+        label = f"{number:06d}"
+        reports.replace(report.withColumn("batch", F.lit(label)), [label])
+
+    _consume(dump_stream(spark, landing_dir), base, apply)
+    last = sorted(reports.manifest()["parts"])[-1:]
+    return reports.read(last).drop("batch").orderBy(*keys)
+
+
 _OPEN_GAMES = _schema(hour=_TEXT, Site=_TEXT, start=_TIME, with_eval=_FLAG)
 _HOURS = _schema(batch=_TEXT, window_start=_TIME, games=_LONG, with_eval=_LONG)
 

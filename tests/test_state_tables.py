@@ -13,7 +13,7 @@ from pawnstorm.plans import accuracy, blunders, dumps_quality
 from pawnstorm.plans.incremental import INCREMENTAL_COLUMNS, update_ply_table
 from pawnstorm.sources.dumps import GAMES_SCHEMA, read_games
 from pawnstorm.sources.tables import LabelledTable
-from pawnstorm.streaming.dumps import blunder_stream, dedupe_stream, games_per_hour_stream
+from pawnstorm.streaming.dumps import accuracy_stream, blunder_stream, dedupe_stream, games_per_hour_stream
 from tests.conftest import assert_same
 
 # All games here are made up for the tests.
@@ -59,9 +59,11 @@ def test_streams_resume_and_match_batch_results(spark, odd, tmp_path):
         for month in part:
             _land(games, landing, month)
         report = blunder_stream(spark, landing, str(tmp_path / "blunders")).toPandas()
+        moves = accuracy_stream(spark, landing, str(tmp_path / "accuracy")).toPandas()
         table = dedupe_stream(spark, landing, str(tmp_path / "games")).toPandas()
     games.write.parquet(f"{whole}/games.parquet")
     assert report.equals(blunders.blunder_rates_by_year(spark, whole).toPandas())
+    assert_same(moves, accuracy.accuracy_by_think_time(spark, whole).toPandas(), ["year", "elo_band", "time_bin"])
     expected = dumps_quality.dedupe_games(spark, whole).select(*table.columns).toPandas()
     assert list(table.columns) == GAMES_SCHEMA.fieldNames()
     assert_same(table, expected, ["Site"])
