@@ -1,182 +1,208 @@
-"""Quality of texts by an n-gram language model of trusted ones.
-
-An interpolated, modified Kneser-Ney model of three characters in a row is
-counted over all trusted texts of a language.  Characters are reduced to about
-sixty classes: small letters stand for themselves, capitals, digits and rare
-signs are one class each, and every letter of a word that repeats the word
-before it is a class of its own.  So shouting, markup debris and endless
-repetition are all improbable, while unknown words are not.
-
-A document is rejected if its perplexity lies beyond a fence that is drawn for
-each language from quantiles of its trusted documents.
-
-The joins of counts with the counts of their contexts are sharded by context.
-The finished table has a fixed upper size, so every scoring task gets it whole
-and documents are scored where they are read.
+"""Quality of texts by a word model of trusted ones.
+
+An interpolated Kneser-Ney model of word pairs is counted over all trusted
+texts.  How likely a word is by itself follows from the number of documents it
+occurs in, and words that no trusted text has are as likely as their letters
+drawn at random.  A word that repeats the word before it counts as a word of
+its own, another one at each further repeat.  So shouting, markup debris and endless repetition are all improbable.
+
+The probability of a pair is that of its second word, times what its first word
+leaves to unseen successors, times a gain if the pair itself was seen.  The
+first two depend on one word each, so a text needs one lookup for each word and
+one for each pair.  Both are joins with tables that are spread over the
+cluster.  Texts are gathered into chunks beforehand, with one row for each
+distinct word or pair of a chunk, so a frequent one has a row per chunk and not
+one per text.
+
+A trusted text is judged without its own counts, as if it were new.  A document
+is rejected if it is less probable than a fence that is drawn for each language
+from its trusted documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CLASSES = 64
-CHUNK_CHARS = 4_000_000
-SPACE, LINE, CAPITAL, DIGIT, OTHER, REPEAT, EDGE = 0, 1, 2, 3, 4, 5, 6
-_SIGNS = ".,;:!?'\"()-"
-
-
-@lru_cache(1)
-def _classes() -> np.ndarray:
-    """Class of every code point."""
-    table = np.full(0x110000, OTHER, np.uint8)
-    for c in range(0x110000):
-        ch = chr(c)
-        if ch.isupper():
-            table[c] = CAPITAL
-        elif ch.isalpha():
-            # Small letters beyond a-z share the ten last classes.
-            table[c] = 18 + ord(ch) - 97 if "a" <= ch <= "z" else 44 + c % 20
-        elif ch.isdigit():
-            table[c] = DIGIT
-        elif ch.isspace():
-            table[c] = LINE if ch in "\r\n" else SPACE
-    for i, ch in enumerate(_SIGNS):
-        table[ord(ch)] = 7 + i
-    return table
-
-
-def read_classes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all characters of several texts, an edge before each, and where texts begin."""
-    points = np.frombuffer(("\0" + "\0".join(texts) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
-    kinds = _classes()[points]
-    begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
-    kinds[begins] = EDGE
-    kinds[-1] = EDGE
-    # Hash every word, then mark the words that equal the one before.
-    gap = (kinds == SPACE) | (kinds == LINE) | (kinds == EDGE)
-    first = np.flatnonzero(~gap[1:] & gap[:-1]) + 1
-    if len(first) > 1:
-        last = np.flatnonzero(~gap[:-1] & gap[1:]) + 1
-        place = np.arange(len(points)) - np.repeat(np.r_[0, first], np.diff(np.r_[0, first, len(points)]))
-        mixed = (points.astype(np.uint64) + np.uint64(1)) * (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))
-        sums = np.add.reduceat(np.where(gap, np.uint64(0), mixed), first)
-        again = np.r_[False, (sums[1:] == sums[:-1]) & (np.diff(np.searchsorted(begins, first, "right")) == 0)]
-        change = np.zeros(len(points) + 1, np.int8)
-        change[first[again]] += 1
-        change[last[again]] -= 1
-        kinds[np.cumsum(change[:-1]) > 0] = REPEAT
-    return kinds.astype(np.int32), begins
-
-
-def grams(kinds: np.ndarray) -> np.ndarray:
-    """Number of the trigram that ends at each character from the second on."""
-    before = np.r_[EDGE, kinds[:-2]]
-    return (before * CLASSES + kinds[:-1]) * CLASSES + kinds[1:]
-
-
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+from pawnstorm.session import scratch_path
+
+CHUNK_CHARS = 8_000_000
+FLUSH = 4_000_000
+# Texts end with an empty word; a word's repeats in a row are told apart up to this number.
+END, REPEATS = "", 32
+# A word without counts is drawn from so many characters.
+ALPHABET = 100
+OTHER, TRUSTED = 0, 1
+# What a row of the index is about.
+WORD, PAIR, TEXTS = 0, 1, 2
+_ENTRY = np.dtype([("text", "<u4"), ("n", "<u4")])
+
+
+def read_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number and word number of every word of several texts; hash and length of every distinct word."""
+    split = [[*t.split(), END] for t in texts]
+    text = np.repeat(np.arange(len(split)), [len(s) for s in split])
+    number, names = pd.factorize(np.array([END, *chain.from_iterable(split)], object))
+    number = number[1:]
+    hashes, sizes = pd.util.hash_array(names, categorize=False).view(np.int64), np.array([len(x) for x in names])
+    fresh = np.r_[True, number[1:] != number[:-1]] | (number == 0)
+    place = np.arange(len(number))
+    times = np.minimum(place - np.maximum.accumulate(np.where(fresh, place, 0)), REPEATS)
+    repeats, which = np.unique(number[~fresh] * (REPEATS + 1) + times[~fresh], return_inverse=True)
+    number[~fresh] = len(names) + which
+    word, times = repeats // (REPEATS + 1), repeats % (REPEATS + 1)
+    return text, number, np.r_[hashes, hashes[word] + times * 0x1E3779B97F4A7C15], np.r_[sizes, sizes[word] + times]
+
+
+def pairs(number: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, second word and hash of the pair that ends at each word; texts start after an end."""
+    second = hashes[number]
+    first = np.r_[hashes[0], second[:-1]]
+    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return first, second, ((mixed ^ (mixed >> np.uint64(29))) + second.view(np.uint64)).view(np.int64)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        batch = batch.assign(text=batch["text"].fillna(""))
-        numbers = (batch["text"].str.len().cumsum() // CHUNK_CHARS).to_numpy()
+        frame = batch.to_pandas()
+        numbers = (frame["text"].str.len().cumsum() // CHUNK_CHARS).to_numpy()
         for number in np.unique(numbers):
-            yield batch[numbers == number]
+            yield frame[numbers == number]
 
 
-def _discounted(counts: DataFrame, context: list[str]) -> DataFrame:
-    """Share of each count in its context after discounting, and what the context has left over.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs."""
+    for chunk in _chunks(batches):
+        text, number, hashes, _ = read_words(chunk["text"].tolist())
+        word = np.unique(number * len(chunk) + text) // len(chunk)
+        yield pa.RecordBatch.from_pydict({"gram": hashes, "texts": np.bincount(word, minlength=len(hashes))})
 
-    The three discounts, for counts of one, two and more, follow from how many
-    grams were seen one to four times.
-    """
-    seen = counts.groupBy("lang").agg(*[F.count_if(F.col("n") == i).cast("double").alias(f"n{i}") for i in (1, 2, 3, 4)])
-    y = F.col("n1") / F.greatest(F.lit(1.0), F.col("n1") + 2 * F.col("n2"))
-
-    def discount(i: int) -> Column:
-        found = i - (i + 1) * y * F.col(f"n{i + 1}") / F.greatest(F.lit(1.0), F.col(f"n{i}"))
-        return F.greatest(F.lit(0.05), F.least(F.lit(i - 0.05), found))
-
-    rates = seen.select("lang", *[discount(i).alias(f"d{i}") for i in (1, 2, 3)])
-    cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    discounted = counts.join(rates, "lang").withColumn("cut", cut)
-    totals = discounted.groupBy("lang", *context).agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-    return discounted.join(totals, ["lang", *context]).select(
-        *counts.columns, ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"), (F.col("cuts") / F.col("total")).alias("rest")
-    )
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches):
+        _, number, hashes, _ = read_words(chunk["text"].tolist())
+        first, second, gram = pairs(number, hashes)
+        _, at, n = np.unique(gram, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"gram": gram[at], "first": first[at], "second": second[at], "n": n})
 
-def train(trusted: DataFrame) -> dict[str, np.ndarray]:
-    """Log probability of every trigram by language, from all ``text`` of ``trusted``.
 
-    Interpolates trigrams with bigrams and single classes, which count in how
-    many contexts they occur rather than how often.  A null ``lang`` is a
-    language of its own, named ``''``.
-    """
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct word and pair of a chunk, with the texts that have it and how often.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in _chunks(batches):
-            for lang, own in chunk.groupby("lang"):
-                kinds, _ = read_classes(own["text"].tolist())
-                found, n = np.unique(grams(kinds), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": found, "n": n})
-
-    texts = trusted.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    size = F.lit(CLASSES)
-    threes = (
-        texts.mapInPandas(count, "lang string, gram int, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-        .select("lang", F.floor(F.col("gram") / (size * size)).alias("a"), (F.floor(F.col("gram") / size) % size).alias("b"), (F.col("gram") % size).alias("c"), "n")
-        .persist()
+    Text numbers are doubled, plus one for trusted texts.  One more row has the
+    keys of all texts.
+    """
+    part = TaskContext.get().partitionId() << 32
+    for at, chunk in enumerate(_chunks(batches)):
+        text, number, hashes, sizes = read_words(chunk["text"].tolist())
+        role = chunk["role"].to_numpy()
+        gram, names = pd.factorize(pairs(number, hashes)[2])
+        rows = [(TEXTS, np.zeros(1, np.int64), np.zeros(1, np.int64), np.array([0, 8 * len(chunk)]), chunk["key"].to_numpy().astype("<i8").tobytes())]
+        for kind, which, keys, size in ((WORD, number, hashes, sizes), (PAIR, gram, names, np.zeros(len(names), np.int64))):
+            found, n = np.unique(which * len(chunk) + text, return_counts=True)
+            which, own = found // len(chunk), found % len(chunk)
+            entries = np.empty(len(found), _ENTRY)
+            entries["text"], entries["n"] = own * 2 + role[own], n
+            begins = np.flatnonzero(np.r_[True, which[1:] != which[:-1]])
+            rows.append((kind, keys[which[begins]], size[which[begins]], 8 * np.r_[begins, len(found)], entries.tobytes()))
+        for kind, keys, size, ends, data in rows:
+            texts = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_pydict(
+                {"kind": np.full(len(keys), kind, np.int32), "gram": keys, "size": size.astype(np.int32), "chunk": np.full(len(keys), part + at), "found": texts}
+            )
+
+
+def _discount(counts: DataFrame, n: str) -> float:
+    """What to take off every count, from how many were seen once and twice."""
+    once, twice = counts.agg(F.count_if(F.col(n) == 1), F.count_if(F.col(n) == 2)).first()
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+
+
+def train(trusted: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Table of all words and pairs of ``trusted``, and the constants of the model.
+
+    Words have ``texts``, the number of texts they occur in, and ``rest``, the
+    share they leave to unseen successors.  Pairs have their count ``n`` and
+    ``base``, their share without it, in units of a count.
+    """
+    words = trusted.mapInArrow(_count_words, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).filter("texts > 0").persist()
+    seen = trusted.mapInArrow(_count_pairs, "gram long, first long, second long, n long")
+    seen = seen.groupBy("gram", "first", "second").agg(F.sum("n").alias("n")).persist()
+    total, kinds = words.agg(F.coalesce(F.sum("texts"), F.lit(0)), F.count("*")).first()
+    model = {"total": max(1, total), "kinds": max(1, kinds), "word_cut": _discount(words, "texts"), "pair_cut": _discount(seen, "n")}
+    # Frequent first words have many pairs; such joins are split where they are skewed.
+    after = seen.groupBy("first").agg((model["pair_cut"] * F.count("*")).alias("left"), F.sum("n").alias("all"))
+    alone = (F.col("texts") - model["word_cut"]) / model["total"]
+    based = seen.join(after, "first").join(words.select(F.col("gram").alias("second"), alone.alias("alone")), "second")
+    nothing = F.lit(None)
+    table = (
+        words.join(after.withColumnRenamed("first", "gram"), "gram", "left")
+        .select(F.lit(WORD).alias("kind"), "gram", "texts", (F.col("left") / F.col("all")).alias("rest"), nothing.cast("long").alias("n"), nothing.cast("double").alias("base"))
+        .unionByName(
+            based.select(F.lit(PAIR).alias("kind"), "gram", nothing.cast("long").alias("texts"), nothing.cast("double").alias("rest"), "n", (F.col("left") * F.col("alone")).alias("base"))
+        )
     )
-    twos = threes.groupBy("lang", "b", "c").agg(F.count("*").alias("n"))
-    ones = twos.groupBy("lang", "c").agg(F.count("*").alias("n"))
-    ones = ones.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
-    # At most 64 + 64^2 + 64^3 rows for each language.
-    parts = [
-        ones.select("lang", "c", "p").toPandas(),
-        _discounted(twos, ["b"]).select("lang", "b", "c", "share", "rest").toPandas(),
-        _discounted(threes, ["a", "b"]).select("lang", "a", "b", "c", "share", "rest").toPandas(),
-    ]
-    threes.unpersist()
-    tables = {}
-    for lang in parts[0]["lang"].unique():
-        one, two, three = (p[p["lang"] == lang] for p in parts)
-        p1 = np.full(CLASSES, 1e-4)
-        p1[one["c"]] += one["p"]
-        p2 = np.tile(p1 / p1.sum(), (CLASSES, 1))
-        p2[two["b"]] = p1 / p1.sum() * two["rest"].to_numpy()[:, None]
-        p2[two["b"], two["c"]] += two["share"]
-        p3 = np.tile(p2, (CLASSES, 1, 1))
-        p3[three["a"], three["b"]] = p2[three["b"]] * three["rest"].to_numpy()[:, None]
-        p3[three["a"], three["b"], three["c"]] += three["share"]
-        tables[lang] = np.log(p3).astype(np.float32).ravel()
-    return tables
-
-
-def perplexities(documents: DataFrame, tables: dict[str, np.ndarray]) -> DataFrame:
-    """Add ``perplexity`` per character; null without text or without a model of the language."""
-    columns = documents.columns
+    return table, model
+
+
+def _scores(found: DataFrame, model: dict[str, float]) -> DataFrame:
+    """Sums for every text of a chunk, from the rows of the index with their counts."""
+    unseen = np.log(model["word_cut"] * model["kinds"] / model["total"])
+    # However short, a word without counts is no likelier than one with a single count.
+    once = np.log((1 - model["word_cut"]) / model["total"])
+
+    def add(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(parts).groupby(["chunk", "text"], as_index=False).sum()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, waiting = [], 0
         for batch in batches:
-            found = pd.Series(np.nan, batch.index)
-            for chunk in _chunks([pd.DataFrame({"text": batch["text"], "lang": batch["lang"].fillna("")})]):
-                for lang, own in chunk.groupby("lang"):
-                    if lang in tables:
-                        kinds, begins = read_classes(own["text"].tolist())
-                        sizes = own["text"].str.len().to_numpy()
-                        sums = np.add.reduceat(tables[lang][grams(kinds)].astype(np.float64), begins)
-                        found[own.index] = np.where(sizes > 0, np.exp(-sums / (sizes + 1)), np.nan)
-            yield batch.assign(perplexity=found.astype(object).where(found.notna(), None))
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*columns).schema)
-    return documents.mapInPandas(run, f"{schema}, perplexity double")
+            texts = batch["kind"].to_numpy() == TEXTS
+            for chunk, keys in zip(batch["chunk"][texts], batch["found"][texts]):
+                keys = np.frombuffer(keys, "<i8")
+                yield pd.DataFrame({"chunk": chunk, "text": np.arange(len(keys)), "key": pd.array(keys, "Int64"), "log": 0.0, "words": 0})
+            batch = batch[~texts]
+            if not len(batch):
+                continue
+            entries = np.frombuffer(b"".join(batch["found"]), _ENTRY)
+            row = np.repeat(np.arange(len(batch)), batch["found"].str.len() // 8)
+            own, times = entries["text"] % 2 == TRUSTED, entries["n"].astype(np.int64)
+            value = {c: batch[c].to_numpy(np.float64)[row] for c in ("texts", "rest", "n", "base", "size")}
+            word = batch["kind"].to_numpy()[row] == WORD
+            others = np.nan_to_num(value["texts"]) - own
+            with np.errstate(all="ignore"):
+                spelled = np.minimum(once, unseen - (value["size"] + 1) * np.log(ALPHABET))
+                alone = np.where(others > 0, np.log((others - model["word_cut"]) / model["total"]), spelled)
+                rest = np.where((others > 0) & (value["rest"] > 0), np.log(value["rest"]), 0)
+                more = np.maximum(value["n"] - own * times - model["pair_cut"], 0)
+                gain = np.nan_to_num(np.log1p(more / value["base"]))
+            log = times * np.where(word, alone + rest, gain)
+            parts.append(pd.DataFrame({"chunk": batch["chunk"].to_numpy()[row], "text": entries["text"] // 2, "log": log, "words": times * word}))
+            waiting += len(row)
+            if waiting > FLUSH:
+                parts = [add(parts)]
+                waiting = 0
+                if len(parts[0]) > FLUSH // 2:
+                    yield parts.pop().assign(key=None)
+        if parts:
+            yield add(parts).assign(key=None)
+
+    sums = found.mapInPandas(run, "chunk long, text long, key long, log double, words long")
+    return sums.groupBy("chunk", "text").agg(F.max("key").alias("key"), F.sum("log").alias("log"), F.sum("words").alias("words"))
+
+
+def perplexities(texts: DataFrame, table: DataFrame, model: dict[str, float]) -> DataFrame:
+    """``key`` and ``perplexity`` per word of ``texts`` with ``key, text, role``; no text may be null."""
+    index = texts.select("key", "text", "role").mapInArrow(_index, "kind int, gram long, size int, chunk long, found binary")
+    found = index.join(table.hint("merge"), ["kind", "gram"], "left")
+    return _scores(found, model).select("key", F.exp(-F.col("log") / F.col("words")).alias("perplexity"))
 
 
 # Deviations beyond this multiple of the language's quantile are rejected.
@@ -184,8 +210,8 @@ QUANTILE, MARGIN = 0.99, 1.5
 
 
 def deviation(median: Column, size: Column) -> Column:
-    """How far a log perplexity is from the median, in units of what a text of ``size`` characters may have."""
-    return F.abs(F.log("perplexity") - F.log(median)) / (1 + 15 / F.sqrt(F.greatest(F.lit(1), size)))
+    """How far a log perplexity is above the median, in units of what a text of ``size`` characters may have."""
+    return (F.log("perplexity") - F.log(median)) / (1 + 15 / F.sqrt(F.greatest(F.lit(1), size)))
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -199,15 +225,20 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     added names are replaced.
     """
     documents = documents.drop("perplexity", "deviation", "fence", "keep")
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).filter("q = 1 AND coalesce(t, 0) = 0")
-    lean = documents.select("doc_id", "text", "lang")
-    # Labels grow with the corpus, so the join never counts on them to fit into a broadcast.
-    trusted = lean.filter("text != ''").hint("merge").join(good.select("doc_id").hint("merge"), "doc_id", "left_semi")
-    tables = train(trusted)
-
+    spark = documents.sparkSession
+    roles = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t"))
+    roles = roles.select("doc_id", F.when(F.expr("q = 1 AND coalesce(t, 0) = 0"), TRUSTED).otherwise(OTHER).alias("role"))
+    key = F.xxhash64("doc_id", "text", "lang")
     lang = F.coalesce("lang", F.lit(""))
-    seen = perplexities(lean, tables).select("doc_id", lang.alias("lang"), F.length("text").alias("size"), "perplexity")
-    seen = seen.join(good.select("doc_id"), "doc_id", "left_semi").filter("perplexity IS NOT NULL").persist()
+    # Labels grow with the corpus, so the join never counts on them to fit into a broadcast.
+    lean = documents.select("doc_id", "text", lang.alias("lang"), key.alias("key")).filter("text != ''")
+    lean = lean.hint("merge").join(roles.hint("merge"), "doc_id", "left").withColumn("role", F.coalesce("role", F.lit(OTHER)))
+    table, model = train(lean.filter(F.col("role") == TRUSTED).select("text"))
+
+    path = scratch_path(spark, "perplexity")
+    perplexities(lean, table, model).groupBy("key").agg(F.first("perplexity").alias("perplexity")).write.parquet(path)
+    scores = spark.read.parquet(path)
+    seen = lean.filter(F.col("role") == TRUSTED).select("key", "lang", F.length("text").alias("size")).join(scores, "key").persist()
     middle = {r[0]: r[1] for r in seen.groupBy("lang").agg(F.percentile_approx("perplexity", 0.5)).collect()}
 
     def by_lang(values: dict[str, float], of: Column) -> Column:
@@ -218,7 +249,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     fences = {r[0]: MARGIN * r[1] for r in spread.groupBy("lang").agg(F.percentile_approx("d", QUANTILE)).collect()}
     seen.unpersist()
     return (
-        perplexities(documents, tables)
+        documents.withColumn("_key", key)
+        .join(scores.withColumnRenamed("key", "_key"), "_key", "left")
+        .drop("_key")
         .withColumn("deviation", deviation(by_lang(middle, lang), F.length("text")))
         .withColumn("fence", by_lang(fences, lang))
         .withColumn("keep", F.coalesce(F.col("deviation") <= F.col("fence"), F.lit(True)))

@@ -234,6 +234,17 @@ def test_quality_model_rejects_junk(spark):
     assert perplexity.judge_quality(documents, _empty(labels)).filter("keep").count() == len(texts)
 
 
+def test_quality_model_knows_words_of_any_script(spark):
+    rng = random.Random(5)
+    names = ["".join(chr(0x4E00 + rng.randrange(20)) for _ in range(3)) for _ in range(60)]
+    texts = [" ".join(rng.choices(names, k=150)) for _ in range(50)]
+    # Made up for the test: the same text in other letters of the script.
+    texts.append("".join(c if c == " " else chr(ord(c) + 20) for c in texts[0]))
+    documents = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in perplexity.judge_quality(documents, labels).filter("keep").collect()} == {*range(50)}
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     rng = random.Random(4)
     sizes = [rng.randint(1, 10_000) for _ in range(30)]
