@@ -17,6 +17,10 @@ one per text.
 A trusted text is judged without its own counts, as if it were new.  A document
 is rejected if it is less probable than a fence that is drawn for each language
 from its trusted documents.
+
+Toxic texts can be fluent, so they are found by a second model, of texts
+labelled toxic.  It also counts in how many texts a word occurs, and a document
+is toxic if its words are far likelier there than in trusted texts.
 """
 
 from __future__ import annotations
@@ -39,7 +43,9 @@ FLUSH = 4_000_000
 END, REPEATS = "", 32
 # A word without counts is drawn from so many characters.
 ALPHABET = 100
-OTHER, TRUSTED = 0, 1
+OTHER, TRUSTED, TOXIC = 0, 1, 2
+# Words speak for toxicity if their log rate in toxic texts is so much higher.
+CLEAR = 1.5
 # What a row of the index is about.
 WORD, PAIR, TEXTS = 0, 1, 2
 _ENTRY = np.dtype([("text", "<u4"), ("n", "<u4")])
@@ -78,11 +84,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word occurs."""
+    """In how many trusted and toxic texts each word occurs."""
     for chunk in _chunks(batches):
         text, number, hashes, _ = read_words(chunk["text"].tolist())
-        word = np.unique(number * len(chunk) + text) // len(chunk)
-        yield pa.RecordBatch.from_pydict({"gram": hashes, "texts": np.bincount(word, minlength=len(hashes))})
+        found = np.unique(number * len(chunk) + text)
+        word, role = found // len(chunk), chunk["role"].to_numpy()[found % len(chunk)]
+        texts, toxic = (np.bincount(word[role == x], minlength=len(hashes)) for x in (TRUSTED, TOXIC))
+        yield pa.RecordBatch.from_pydict({"gram": hashes, "texts": texts, "toxic": toxic})
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +104,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each distinct word and pair of a chunk, with the texts that have it and how often.
 
-    Text numbers are doubled, plus one for trusted texts.  One more row has the
+    Text numbers are taken four times, plus the role of the text.  One more row has the
     keys of all texts.
     """
     part = TaskContext.get().partitionId() << 32
@@ -109,7 +117,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found, n = np.unique(which * len(chunk) + text, return_counts=True)
             which, own = found // len(chunk), found % len(chunk)
             entries = np.empty(len(found), _ENTRY)
-            entries["text"], entries["n"] = own * 2 + role[own], n
+            entries["text"], entries["n"] = own * 4 + role[own], n
             begins = np.flatnonzero(np.r_[True, which[1:] != which[:-1]])
             rows.append((kind, keys[which[begins]], size[which[begins]], 8 * np.r_[begins, len(found)], entries.tobytes()))
         for kind, keys, size, ends, data in rows:
@@ -125,28 +133,31 @@ def _discount(counts: DataFrame, n: str) -> float:
     return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
-def train(trusted: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Table of all words and pairs of ``trusted``, and the constants of the model.
+def train(labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Table of all words and pairs of texts with a ``role``, and the constants of the model.
 
-    Words have ``texts``, the number of texts they occur in, and ``rest``, the
-    share they leave to unseen successors.  Pairs have their count ``n`` and
+    Words have ``texts`` and ``toxic``, the number of trusted and toxic texts
+    they occur in, and ``rest``, the share they leave to unseen successors.  Pairs have their count ``n`` and
     ``base``, their share without it, in units of a count.
     """
-    words = trusted.mapInArrow(_count_words, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).filter("texts > 0").persist()
-    seen = trusted.mapInArrow(_count_pairs, "gram long, first long, second long, n long")
+    every = labelled.mapInArrow(_count_words, "gram long, texts long, toxic long")
+    every = every.groupBy("gram").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).persist()
+    words = every.filter("texts > 0")
+    seen = labelled.filter(F.col("role") == TRUSTED).mapInArrow(_count_pairs, "gram long, first long, second long, n long")
     seen = seen.groupBy("gram", "first", "second").agg(F.sum("n").alias("n")).persist()
     total, kinds = words.agg(F.coalesce(F.sum("texts"), F.lit(0)), F.count("*")).first()
     model = {"total": max(1, total), "kinds": max(1, kinds), "word_cut": _discount(words, "texts"), "pair_cut": _discount(seen, "n")}
+    model["toxic_share"] = (every.agg(F.sum("toxic")).first()[0] or 0) / model["total"]
     # Frequent first words have many pairs; such joins are split where they are skewed.
     after = seen.groupBy("first").agg((model["pair_cut"] * F.count("*")).alias("left"), F.sum("n").alias("all"))
     alone = (F.col("texts") - model["word_cut"]) / model["total"]
     based = seen.join(after, "first").join(words.select(F.col("gram").alias("second"), alone.alias("alone")), "second")
     nothing = F.lit(None)
     table = (
-        words.join(after.withColumnRenamed("first", "gram"), "gram", "left")
-        .select(F.lit(WORD).alias("kind"), "gram", "texts", (F.col("left") / F.col("all")).alias("rest"), nothing.cast("long").alias("n"), nothing.cast("double").alias("base"))
+        every.join(after.withColumnRenamed("first", "gram"), "gram", "left")
+        .select(F.lit(WORD).alias("kind"), "gram", "texts", "toxic", (F.col("left") / F.col("all")).alias("rest"), nothing.cast("long").alias("n"), nothing.cast("double").alias("base"))
         .unionByName(
-            based.select(F.lit(PAIR).alias("kind"), "gram", nothing.cast("long").alias("texts"), nothing.cast("double").alias("rest"), "n", (F.col("left") * F.col("alone")).alias("base"))
+            based.select(F.lit(PAIR).alias("kind"), "gram", nothing.cast("long").alias("texts"), nothing.cast("long").alias("toxic"), nothing.cast("double").alias("rest"), "n", (F.col("left") * F.col("alone")).alias("base"))
         )
     )
     return table, model
@@ -167,14 +178,15 @@ def _scores(found: DataFrame, model: dict[str, float]) -> DataFrame:
             texts = batch["kind"].to_numpy() == TEXTS
             for chunk, keys in zip(batch["chunk"][texts], batch["found"][texts]):
                 keys = np.frombuffer(keys, "<i8")
-                yield pd.DataFrame({"chunk": chunk, "text": np.arange(len(keys)), "key": pd.array(keys, "Int64"), "log": 0.0, "words": 0})
+                yield pd.DataFrame({"chunk": chunk, "text": np.arange(len(keys)), "key": pd.array(keys, "Int64"), "log": 0.0, "words": 0, "toxicity": 0.0})
             batch = batch[~texts]
             if not len(batch):
                 continue
             entries = np.frombuffer(b"".join(batch["found"]), _ENTRY)
             row = np.repeat(np.arange(len(batch)), batch["found"].str.len() // 8)
-            own, times = entries["text"] % 2 == TRUSTED, entries["n"].astype(np.int64)
-            value = {c: batch[c].to_numpy(np.float64)[row] for c in ("texts", "rest", "n", "base", "size")}
+            role, times = entries["text"] % 4, entries["n"].astype(np.int64)
+            own = role == TRUSTED
+            value = {c: batch[c].to_numpy(np.float64)[row] for c in ("texts", "toxic", "rest", "n", "base", "size")}
             word = batch["kind"].to_numpy()[row] == WORD
             others = np.nan_to_num(value["texts"]) - own
             with np.errstate(all="ignore"):
@@ -183,8 +195,10 @@ def _scores(found: DataFrame, model: dict[str, float]) -> DataFrame:
                 rest = np.where((others > 0) & (value["rest"] > 0), np.log(value["rest"]), 0)
                 more = np.maximum(value["n"] - own * times - model["pair_cut"], 0)
                 gain = np.nan_to_num(np.log1p(more / value["base"]))
+            toxic = np.nan_to_num(value["toxic"]) - (word & (role == TOXIC))
+            speaks = np.where(word, np.log((toxic + 1) / (np.where(word, others, 0) * model["toxic_share"] + 1)), 0)
             log = times * np.where(word, alone + rest, gain)
-            parts.append(pd.DataFrame({"chunk": batch["chunk"].to_numpy()[row], "text": entries["text"] // 2, "log": log, "words": times * word}))
+            parts.append(pd.DataFrame({"chunk": batch["chunk"].to_numpy()[row], "text": entries["text"] // 4, "log": log, "words": times * word, "toxicity": np.where(speaks > CLEAR, speaks, 0)}))
             waiting += len(row)
             if waiting > FLUSH:
                 parts = [add(parts)]
@@ -194,19 +208,21 @@ def _scores(found: DataFrame, model: dict[str, float]) -> DataFrame:
         if parts:
             yield add(parts).assign(key=None)
 
-    sums = found.mapInPandas(run, "chunk long, text long, key long, log double, words long")
-    return sums.groupBy("chunk", "text").agg(F.max("key").alias("key"), F.sum("log").alias("log"), F.sum("words").alias("words"))
+    sums = found.mapInPandas(run, "chunk long, text long, key long, log double, words long, toxicity double")
+    return sums.groupBy("chunk", "text").agg(F.max("key").alias("key"), *[F.sum(c).alias(c) for c in ("log", "words", "toxicity")])
 
 
 def perplexities(texts: DataFrame, table: DataFrame, model: dict[str, float]) -> DataFrame:
-    """``key`` and ``perplexity`` per word of ``texts`` with ``key, text, role``; no text may be null."""
+    """``key``, ``perplexity`` per word and ``toxicity`` of ``texts`` with ``key, text, role``; no text may be null."""
     index = texts.select("key", "text", "role").mapInArrow(_index, "kind int, gram long, size int, chunk long, found binary")
     found = index.join(table.hint("merge"), ["kind", "gram"], "left")
-    return _scores(found, model).select("key", F.exp(-F.col("log") / F.col("words")).alias("perplexity"))
+    return _scores(found, model).select("key", F.exp(-F.col("log") / F.col("words")).alias("perplexity"), "toxicity")
 
 
 # Deviations beyond this multiple of the language's quantile are rejected.
 QUANTILE, MARGIN = 0.99, 1.5
+# This share of trusted documents is less toxic than what is rejected.
+CLEAN = 0.995
 
 
 def deviation(median: Column, size: Column) -> Column:
@@ -215,28 +231,29 @@ def deviation(median: Column, size: Column) -> Column:
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``perplexity``, ``deviation``, ``fence`` and ``keep`` to documents.
+    """Add ``perplexity``, ``toxicity``, ``deviation``, ``fence`` and ``keep`` to documents.
 
     ``documents`` needs ``doc_id, text, lang``; ``labels`` has ``doc_id,
     quality, toxic``.  The model is counted over all documents labelled good and
     never toxic.  A document goes if its deviation exceeds the fence of its
-    language.  One without text, or in a language without trusted documents, is
-    not judged and stays.  Repeated labels must all agree.  Columns of the
+    language, or if it is more toxic than nearly all trusted ones.  One without
+    text is not judged and stays; in a language without trusted documents, only
+    toxicity counts.  Repeated labels must all agree.  Columns of the
     added names are replaced.
     """
-    documents = documents.drop("perplexity", "deviation", "fence", "keep")
+    documents = documents.drop("perplexity", "toxicity", "deviation", "fence", "keep")
     spark = documents.sparkSession
-    roles = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t"))
-    roles = roles.select("doc_id", F.when(F.expr("q = 1 AND coalesce(t, 0) = 0"), TRUSTED).otherwise(OTHER).alias("role"))
+    roles = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t"), F.min("toxic").alias("all_toxic"))
+    roles = roles.select("doc_id", F.when(F.expr("q = 1 AND coalesce(t, 0) = 0"), TRUSTED).when(F.col("all_toxic") == 1, TOXIC).otherwise(OTHER).alias("role"))
     key = F.xxhash64("doc_id", "text", "lang")
     lang = F.coalesce("lang", F.lit(""))
     # Labels grow with the corpus, so the join never counts on them to fit into a broadcast.
     lean = documents.select("doc_id", "text", lang.alias("lang"), key.alias("key")).filter("text != ''")
     lean = lean.hint("merge").join(roles.hint("merge"), "doc_id", "left").withColumn("role", F.coalesce("role", F.lit(OTHER)))
-    table, model = train(lean.filter(F.col("role") == TRUSTED).select("text"))
+    table, model = train(lean.filter(F.col("role") != OTHER).select("text", "role"))
 
     path = scratch_path(spark, "perplexity")
-    perplexities(lean, table, model).groupBy("key").agg(F.first("perplexity").alias("perplexity")).write.parquet(path)
+    perplexities(lean, table, model).groupBy("key").agg(F.first("perplexity").alias("perplexity"), F.first("toxicity").alias("toxicity")).write.parquet(path)
     scores = spark.read.parquet(path)
     seen = lean.filter(F.col("role") == TRUSTED).select("key", "lang", F.length("text").alias("size")).join(scores, "key").persist()
     middle = {r[0]: r[1] for r in seen.groupBy("lang").agg(F.percentile_approx("perplexity", 0.5)).collect()}
@@ -247,6 +264,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     spread = seen.select("lang", deviation(by_lang(middle, F.col("lang")), F.col("size")).alias("d"))
     fences = {r[0]: MARGIN * r[1] for r in spread.groupBy("lang").agg(F.percentile_approx("d", QUANTILE)).collect()}
+    limit = F.lit(seen.agg(F.percentile_approx("toxicity", CLEAN)).first()[0])
     seen.unpersist()
     return (
         documents.withColumn("_key", key)
@@ -254,7 +272,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .drop("_key")
         .withColumn("deviation", deviation(by_lang(middle, lang), F.length("text")))
         .withColumn("fence", by_lang(fences, lang))
-        .withColumn("keep", F.coalesce(F.col("deviation") <= F.col("fence"), F.lit(True)))
+        .withColumn("keep", F.coalesce((F.col("deviation") <= F.col("fence")) & (F.col("toxicity") <= limit), F.col("toxicity") <= limit, F.lit(True)))
     )
 
 
@@ -262,4 +280,4 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document and whether it is kept."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return judge_quality(documents, labels).select("doc_id", "lang", "perplexity", "deviation", "fence", "keep")
+    return judge_quality(documents, labels).select("doc_id", "lang", "perplexity", "toxicity", "deviation", "fence", "keep")

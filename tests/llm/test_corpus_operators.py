@@ -245,6 +245,18 @@ def test_quality_model_knows_words_of_any_script(spark):
     assert {r.doc_id for r in perplexity.judge_quality(documents, labels).filter("keep").collect()} == {*range(50)}
 
 
+def test_quality_model_rejects_fluent_toxic_texts(spark):
+    rng = random.Random(7)
+    names = ["".join(rng.choices(["ba", "do", "ri", "mel", "tan", "so"], k=3)) for _ in range(80)]
+    texts = [rng.choices(names, k=120) for _ in range(100)]
+    for i in range(60, 100):
+        # Made up for the test: two words stand for insults.
+        texts[i][30], texts[i][70] = "grumk", "blorf"
+    documents = spark.createDataFrame([(i, " ".join(t), "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 60)) for i in range(100) if i % 60 < 30], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in perplexity.judge_quality(documents, labels).filter("keep").collect()} == {*range(60)}
+
+
 def test_quotas_follow_the_highest_quotients(spark):
     rng = random.Random(4)
     sizes = [rng.randint(1, 10_000) for _ in range(30)]
