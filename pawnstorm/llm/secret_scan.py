@@ -25,9 +25,18 @@ ASSIGNED_LENGTH = 8
 # An access identifier has 16 characters or more, a hexadecimal secret 32.
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-# Parts of a credential that are only reported together: a mixed string of 40
-# characters, the address of a service with a key in it, an identifier.
+# Parts of a credential that are only reported beside another: a mixed string of
+# 40 characters, and the address of a service.
 SECRET_PART = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])(?=[A-Za-z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+# The same for keys of other lengths, padded or in the URL-safe alphabet (group 1).
+# Paths of addresses are full of such strings, so hosts and paths are passed over;
+# a key between :// and @ counts.
+_KEY = "A-Za-z0-9+/_-"
+_MIXED = f"(?<![{_KEY}])(?=[{_KEY}]*[0-9])(?=[{_KEY}]*[A-Z])(?=[{_KEY}]*[a-z])"
+KEY_PART = (
+    r"://(?![A-Za-z0-9._~:%+-]*@)[A-Za-z0-9._~:/@%-]+|@[A-Za-z0-9.-]+[:/][A-Za-z0-9._~:/%-]*"
+    f"|{_MIXED}[A-Za-z0-9+/]{{40}}(?![={_KEY}])|({_MIXED}[{_KEY}]{{24,}}+={{0,2}})"
+)
 ENDPOINT_PART = r"(?:https?|s3|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9._~:/@%-]+"
 SCOPE = 400
 
@@ -97,7 +106,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
             "_assign": spans("_text", ASSIGNED, 0, 2, ASSIGNED_LENGTH),
             "_access": spans("_text", ACCESS, 1),
             "_hex": spans("_text", HEX, 2),
-            "_secret": spans("_text", SECRET_PART, 3),
+            "_secret": F.concat(spans("_text", SECRET_PART, 3), spans("_text", KEY_PART, 3, 1, 1)),
             "_endpoint": F.when(F.contains("_text", F.lit("://")), spans("_text", ENDPOINT_PART, 4)).otherwise(
                 F.array().cast(_SPANS)
             ),
@@ -106,7 +115,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     linked = found.withColumns(
         {
             "_secrets": _beside("_secret", F.concat("_access", "_endpoint")),
-            "_endpoints": _beside("_endpoint", F.concat("_access", "_secret")),
+            "_endpoints": _beside("_endpoint", F.concat("_assign", "_access", "_hex", "_secret")),
         }
     )
     base = F.array_sort(F.concat("_assign", "_access", "_hex"))

@@ -218,6 +218,18 @@ def test_secrets_and_linked_parts(spark):
     assert clean[1] == "id [secret] and [secret]" and clean[2] == texts[2] and clean[5] is None
 
 
+def test_secret_parts_of_any_length_and_addresses_beside_secrets(spark):
+    # All credentials are made up for the test.
+    access, site = "AKIA" + "A1B2C3D4E5F6", "https://db.example.org/Some/Long-Path_to/Page2"
+    keys = ["aB3/" * 10 + "xYz=", "aB3+" * 21 + "xY==", "aB3-x_" * 6, "aB3x" * 6]
+    texts = [f"{access} {k} end" for k in keys] + [f"{site} {k} end" for k in keys]
+    texts += [f"{site} password=hunter2hunter2", f"{site} " + "0123456789abcdef" * 2, f"{site} alone", f"only {keys[0]}", f"https://me:{keys[2]}@db.example.org/x"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in secret_scan.redact(frame).orderBy("doc_id").collect()]
+    assert clean[:8] == ["[secret] [secret] end"] * 8
+    assert clean[8:10] == ["[secret] [secret]"] * 2 and clean[10:12] == texts[10:12] and keys[2] not in clean[12]
+
+
 def test_quality_model_rejects_junk(spark):
     rng = random.Random(2)
     parts = ["ba", "do", "ri", "mel", "tan", "so"]
