@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from pawnstorm.session import scratch_path
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Texts of a chunk have this many characters and no more documents than a bitmap's places can number.
-CHUNK_CHARS, CHUNK_DOCS = 8_000_000, 8192
+CHUNK_CHARS, CHUNK_DOCS = 4_000_000, 8192
 _BYTES = CHUNK_DOCS // 8
 # White space and a word, up to a space behind a visible character.
 _WORD = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
@@ -58,14 +59,17 @@ def byte_alphabet() -> dict[str, int]:
 class Aligner:
     """Tokens of both tokenizers for each distinct word seen by this worker."""
 
-    limit = 300_000
+    limit = 600_000
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.first = Tokenizer.from_str(byte_level)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=pieces)
         alphabet = byte_alphabet()
-        self.first_bytes = {i: bytes(map(alphabet.get, t)) for t, i in self.first.get_vocab().items() if set(t) <= alphabet.keys()}
+        self.first_bytes = [b""] * self.first.get_vocab_size()
+        for token, i in self.first.get_vocab().items():
+            if set(token) <= alphabet.keys():
+                self.first_bytes[i] = bytes(map(alphabet.get, token))
         pieces = ((i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size()))
         self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
         self.space = self.second.piece_to_id("▁")
@@ -75,42 +79,63 @@ class Aligner:
         self.known: dict[str, int] = {}
         # Token groups of each word as text, or None if its tokens do not give its bytes.
         self.groups: list[str | None] = []
-        # Numbers of tokens and groups of each word, and its linked ids.
-        self.sizes: list[tuple[int, int, int]] = []
-        self.links: list[list[int]] = []
+        # Numbers of tokens and groups of each word, and the linked ids of all words in a row.
+        self.sizes = np.empty((0, 3), np.int64)
+        self.links = np.empty(0, np.int64)
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > self.limit:
-            self.clear()
         new = [w for w in words if w not in self.known]
+        if not new:
+            return
+        if len(self.known) + len(new) > self.limit:
+            self.clear()
+            new = [*words]
         # One text at a time, as a worker has one core.
         first = [self.first.encode(w, add_special_tokens=False).ids for w in new]
         # The second tokenizer adds the leading space by itself, except to an empty text.
-        second = self.second.encode([w[1:] for w in new], num_threads=1)
-        for word, a, b in zip(new, first, second):
-            self.known[word] = len(self.groups)
-            self._align(word.encode("utf-8", "surrogatepass"), a, b or [self.space])
-
-    def _align(self, word: bytes, a: list[int], b: list[int]) -> None:
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(a_bytes) != word or b"".join(b_bytes) != word:
-            self.groups.append(None)
-            self.sizes.append((0, 0, 0))
-            self.links.append([])
-            return
-        groups, links, at, begin, other, other_begin, other_at = [], [], 0, 0, 0, 0, 0
-        for i, token in enumerate(a_bytes, 1):
-            at += len(token)
-            while other_at < at:
-                other_at += len(b_bytes[other])
-                other += 1
-            if other_at == at:
-                groups.append(f"{','.join(map(str, a[begin:i]))}|{','.join(map(str, b[other_begin:other]))}")
-                links.append(a[i - 1] << 32 | b[other - 1])
-                begin, other_begin = i, other
-        self.groups.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups)))
-        self.links.append(links)
+        second = [b or [self.space] for b in self.second.encode([w[1:] for w in new], num_threads=1)]
+        whole = []
+        for i, word in enumerate(new):
+            data = word.encode("utf-8", "surrogatepass")
+            same = all(b"".join(map(t.__getitem__, ids)) == data for t, ids in ((self.first_bytes, first[i]), (self.second_bytes, second[i])))
+            whole.append(same)
+            if not same:
+                first[i] = second[i] = []
+        self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+        texts, sizes, links = self._align(first, second)
+        self.groups += [t if w else None for t, w in zip(texts, whole)]
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.links = np.concatenate([self.links, links])
+
+    def _align(self, first: list[list[int]], second: list[list[int]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups as text, sizes and linked ids of words whose tokens have the same bytes.
+
+        All words are aligned in one go: both rows of tokens end together at the end of each word.
+        """
+        ids, counts, ends = [], [], []
+        for tokens, own in ((first, self.first_bytes), (second, self.second_bytes)):
+            counts.append(np.array([len(t) for t in tokens], np.int64))
+            ids.append(np.fromiter(chain.from_iterable(tokens), np.int64, counts[-1].sum()))
+            ends.append(np.cumsum(np.array([len(t) for t in own], np.int64)[ids[-1]]))
+        common, last, other_last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        # Tokens of a group follow each other: those of the first tokenizer, then those of the second.
+        parts = np.empty(len(ids[0]) + len(ids[1]), object)
+        for side, (own, at, marks) in enumerate(((ids[0], last, ",|"), (ids[1], other_last, ",;"))):
+            group = np.searchsorted(at, np.arange(len(own)))
+            before = np.r_[0, other_last + 1][group] if side == 0 else last[group] + 1
+            ending = np.zeros(len(own), np.int64)
+            ending[at] = 1
+            texts = np.array([f"{i}{mark}" for i in range(max(own, default=-1) + 1) for mark in marks], object)
+            parts[np.arange(len(own)) + before] = texts[2 * own + ending]
+        cuts = np.r_[0, np.cumsum(counts[0] + counts[1])].tolist()
+        parts = parts.tolist()
+        word_ends = np.r_[0, ends[0]][np.cumsum(counts[0])]
+        groups = np.diff(np.searchsorted(common, word_ends, "right"), prepend=0)
+        return (
+            ["".join(parts[a:b])[:-1] for a, b in pairwise(cuts)],
+            np.stack([*counts, groups], axis=1),
+            ids[0][last] << 32 | ids[1][other_last],
+        )
 
 
 _aligners: dict[int, Aligner] = {}
@@ -165,9 +190,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
 def _align_chunk(chunk: pd.DataFrame, aligner: Aligner, number: int) -> Iterator[dict]:
     """A row for each document, and one for each linked pair of ids."""
     words = [_WORD.findall(f" {t}") if t else [] for t in chunk["text"]]
-    distinct = set().union(*words)
-    if not distinct <= aligner.known.keys():
-        aligner.learn(distinct)
+    aligner.learn(set().union(*words))
     known, groups = aligner.known, aligner.groups
     ids = [[known[w] for w in ws] for ws in words]
     texts = []
@@ -179,11 +202,10 @@ def _align_chunk(chunk: pd.DataFrame, aligner: Aligner, number: int) -> Iterator
     counts = np.array([len(i) for i in ids])
     word = np.fromiter((w for own in ids for w in own), np.int64, counts.sum())
     document = np.repeat(np.arange(len(ids)), counts)
-    sizes = np.array(aligner.sizes, np.int64).reshape(-1, 3)
     totals = np.zeros((len(ids), 3), np.int64)
     if len(word):
         busy = counts > 0
-        totals[busy] = np.add.reduceat(sizes[word], (np.cumsum(counts) - counts)[busy])
+        totals[busy] = np.add.reduceat(aligner.sizes[word], (np.cumsum(counts) - counts)[busy])
     yield {
         "chunk": [number] * len(ids), "number": range(len(ids)), "doc_id": chunk["doc_id"].tolist(),
         "n_a": totals[:, 0], "n_b": totals[:, 1], "n_groups": totals[:, 2], "n_links": totals[:, 2], "token_groups": texts,
@@ -191,15 +213,12 @@ def _align_chunk(chunk: pd.DataFrame, aligner: Aligner, number: int) -> Iterator
     # Words repeat, so links are looked up once for each word of a document.
     own, times = np.unique(document << 32 | word, return_counts=True)
     document, word = own >> 32, own & 0xFFFFFFFF
-    used, which = np.unique(word, return_inverse=True)
-    links = [aligner.links[w] for w in used.tolist()]
-    n_links = np.array([len(x) for x in links], np.int64)
-    flat = np.fromiter((x for link in links for x in link), np.int64, n_links.sum())
-    many = n_links[which]
-    at = np.repeat((np.cumsum(n_links) - n_links)[which] - (np.cumsum(many) - many), many) + np.arange(many.sum())
-    pairs, kind = np.unique(flat, return_inverse=True)
-    cell, begins = np.unique(kind[at] * len(ids) + np.repeat(document, many), return_inverse=True)
-    times = np.bincount(begins, np.repeat(times, many), len(cell)).astype(np.int64)
+    many = aligner.sizes[word, 2]
+    begins = (np.cumsum(aligner.sizes[:, 2]) - aligner.sizes[:, 2])[word]
+    at = np.repeat(begins - (np.cumsum(many) - many), many) + np.arange(many.sum())
+    pairs, kind = np.unique(aligner.links[at], return_inverse=True)
+    cell, which = np.unique(kind * len(ids) + np.repeat(document, many), return_inverse=True)
+    times = np.bincount(which, np.repeat(times, many), len(cell)).astype(np.int64)
     pair, place, value = postings(cell // max(1, len(ids)), cell % max(1, len(ids)), times)
     starts = np.flatnonzero(np.r_[True, np.diff(pair) != 0]) if len(pair) else np.empty(0, np.int64)
     ids_of = pairs[pair[starts]]
