@@ -1,233 +1,301 @@
-"""Quality of texts by a word model of trusted ones.
-
-An interpolated Kneser-Ney model of word pairs is counted over all trusted
-texts.  How likely a word is by itself follows from the number of documents it
-occurs in, and words that no trusted text has are as likely as their letters
-drawn at random.  A word that repeats the word before it counts as a word of
-its own, another one at each further repeat.  So shouting, markup debris and endless repetition are all improbable.
-
-The probability of a pair is that of its second word, times what its first word
-leaves to unseen successors, times a gain if the pair itself was seen.  The
-first two depend on one word each, so a text needs one lookup for each word and
-one for each pair.  Both are joins with tables that are spread over the
-cluster.  Texts are gathered into chunks beforehand, with one row for each
-distinct word or pair of a chunk, so a frequent one has a row per chunk and not
-one per text.
-
-A trusted text is judged without its own counts, as if it were new.  A document
-is rejected if it is less probable than a fence that is drawn for each language
-from its trusted documents.
-
-Toxic texts can be fluent, so they are found by a second model, of texts
-labelled toxic.  It also counts in how many texts a word occurs, and a document
-is toxic if its words are far likelier there than in trusted texts.
+"""Quality of texts by a character model of trusted ones.
+
+An interpolated modified Kneser-Ney model of four characters is counted over all
+trusted texts.  A document's perplexity says how surprising its characters are,
+so shouting, markup debris and gibberish stand out.  A word that repeats the word
+before it is read as one rare sign, so endless repetition is surprising too.  A
+document is rejected if it is less probable than a fence that is drawn for each
+language from its trusted documents.  Toxic texts can be fluent: they are found by
+word stems that are far commoner in texts labelled toxic than in trusted ones.
+
+Texts are dealt into chunks once.  From each chunk the model gets counts of
+distinct sequences, never of places.  To score, a chunk asks for its distinct
+sequences and stems by range, the tables of counts answer, and the chunk sums up.  What is
+sent about a chunk hardly grows with its length, so it costs far less than the
+texts.
+
+Trusted texts would look better than others, as the model knows them.  Therefore
+each text is also scored without sequences that only one trusted text has, and
+trusted texts are judged by that score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import chain
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawnstorm.llm.packing import pack, unpack
 from pawnstorm.session import scratch_path
 
-CHUNK_CHARS = 8_000_000
-FLUSH = 4_000_000
-# Texts end with an empty word; a word's repeats in a row are told apart up to this number.
-END, REPEATS = "", 32
-# A word without counts is drawn from so many characters.
-ALPHABET = 100
-OTHER, TRUSTED, TOXIC = 0, 1, 2
-# Words speak for toxicity if their log rate in toxic texts is so much higher.
+ORDER = 4
+CHUNK_CHARS = 4_000_000
+# Characters have 12 bits.  Those from here on share the numbers that are left.
+SHARED = 2048
+ALPHABET = 4096
+REPEAT = "\x1e"
+# Each text is read as if it began after empty lines.
+BEFORE = "\n" * (ORDER - 1)
+TRUSTED, TOXIC = 1, 2
+# Words that begin alike have one stem.
+STEM = 8
+# Stems speak for toxicity if their log rate in toxic texts is so much higher.
 CLEAR = 1.5
-# What a row of the index is about.
-WORD, PAIR, TEXTS = 0, 1, 2
-_ENTRY = np.dtype([("text", "<u4"), ("n", "<u4")])
-
-
-def read_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number and word number of every word of several texts; hash and length of every distinct word."""
-    split = [[*t.split(), END] for t in texts]
-    text = np.repeat(np.arange(len(split)), [len(s) for s in split])
-    number, names = pd.factorize(np.array([END, *chain.from_iterable(split)], object))
-    number = number[1:]
-    hashes, sizes = pd.util.hash_array(names, categorize=False).view(np.int64), np.array([len(x) for x in names])
-    fresh = np.r_[True, number[1:] != number[:-1]] | (number == 0)
-    place = np.arange(len(number))
-    times = np.minimum(place - np.maximum.accumulate(np.where(fresh, place, 0)), REPEATS)
-    repeats, which = np.unique(number[~fresh] * (REPEATS + 1) + times[~fresh], return_inverse=True)
-    number[~fresh] = len(names) + which
-    word, times = repeats // (REPEATS + 1), repeats % (REPEATS + 1)
-    return text, number, np.r_[hashes, hashes[word] + times * 0x1E3779B97F4A7C15], np.r_[sizes, sizes[word] + times]
-
-
-def pairs(number: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, second word and hash of the pair that ends at each word; texts start after an end."""
-    second = hashes[number]
-    first = np.r_[hashes[0], second[:-1]]
-    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return first, second, ((mixed ^ (mixed >> np.uint64(29))) + second.view(np.uint64)).view(np.int64)
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        frame = batch.to_pandas()
-        numbers = (frame["text"].str.len().cumsum() // CHUNK_CHARS).to_numpy()
-        for number in np.unique(numbers):
-            yield frame[numbers == number]
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many trusted and toxic texts each word occurs."""
-    for chunk in _chunks(batches):
-        text, number, hashes, _ = read_words(chunk["text"].tolist())
-        found = np.unique(number * len(chunk) + text)
-        word, role = found // len(chunk), chunk["role"].to_numpy()[found % len(chunk)]
-        texts, toxic = (np.bincount(word[role == x], minlength=len(hashes)) for x in (TRUSTED, TOXIC))
-        yield pa.RecordBatch.from_pydict({"gram": hashes, "texts": texts, "toxic": toxic})
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
-        _, number, hashes, _ = read_words(chunk["text"].tolist())
-        first, second, gram = pairs(number, hashes)
-        _, at, n = np.unique(gram, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_pydict({"gram": gram[at], "first": first[at], "second": second[at], "n": n})
-
-
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each distinct word and pair of a chunk, with the texts that have it and how often.
-
-    Text numbers are taken four times, plus the role of the text.  One more row has the
-    keys of all texts.
+# Numbers of sequences up to this are looked up in a table, others are sorted.
+_TABLE = 1 << 24
+# Logarithms are sent as multiples of 1/LOG_STEPS.
+LOG_STEPS = 1500
+
+
+def read(text: str) -> str:
+    """``text`` with every word that repeats the one before it, and the space between, as a single sign."""
+    words = text.split(" ")
+    return " ".join([REPEAT if a == b and a else a for a, b in zip(words, [None, *words])]).replace(f" {REPEAT}", REPEAT)
+
+
+class Stems:
+    """Distinct word stems of some texts as numbers beyond those of sequences, and the texts that have each."""
+
+    def __init__(self, texts: list[str]):
+        stems = [[w[:STEM] for w in t.lower().split()] for t in texts]
+        place, names = pd.factorize(np.array([*chain.from_iterable(stems), ""], object))
+        hashes = pd.util.hash_array(names, categorize=False) & np.uint64((1 << 54) - 1)
+        self.codes = hashes.astype(np.int64) | 1 << 54
+        text = np.repeat(np.arange(len(texts)), [len(x) for x in stems])
+        pairs = np.unique(text * len(names) + place[:-1])
+        self.text, self.place = pairs // len(names), pairs % len(names)
+
+    def count_texts(self, texts: np.ndarray) -> np.ndarray:
+        """In how many of the chosen ``texts`` each stem occurs."""
+        return np.bincount(self.place[texts[self.text]], minlength=len(self.codes))
+
+
+class Sequences:
+    """Distinct sequences of one to four characters in some texts, and where the longest ones are.
+
+    ``codes`` has the number of each distinct sequence, by length: a one and 12
+    bits for each character.  ``history`` and ``suffix`` point to the sequence
+    without its last and its first character.
     """
-    part = TaskContext.get().partitionId() << 32
-    for at, chunk in enumerate(_chunks(batches)):
-        text, number, hashes, sizes = read_words(chunk["text"].tolist())
-        role = chunk["role"].to_numpy()
-        gram, names = pd.factorize(pairs(number, hashes)[2])
-        rows = [(TEXTS, np.zeros(1, np.int64), np.zeros(1, np.int64), np.array([0, 8 * len(chunk)]), chunk["key"].to_numpy().astype("<i8").tobytes())]
-        for kind, which, keys, size in ((WORD, number, hashes, sizes), (PAIR, gram, names, np.zeros(len(names), np.int64))):
-            found, n = np.unique(which * len(chunk) + text, return_counts=True)
-            which, own = found // len(chunk), found % len(chunk)
-            entries = np.empty(len(found), _ENTRY)
-            entries["text"], entries["n"] = own * 4 + role[own], n
-            begins = np.flatnonzero(np.r_[True, which[1:] != which[:-1]])
-            rows.append((kind, keys[which[begins]], size[which[begins]], 8 * np.r_[begins, len(found)], entries.tobytes()))
-        for kind, keys, size, ends, data in rows:
-            texts = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_pydict(
-                {"kind": np.full(len(keys), kind, np.int32), "gram": keys, "size": size.astype(np.int32), "chunk": np.full(len(keys), part + at), "found": texts}
-            )
-
-
-def _discount(counts: DataFrame, n: str) -> float:
-    """What to take off every count, from how many were seen once and twice."""
-    once, twice = counts.agg(F.count_if(F.col(n) == 1), F.count_if(F.col(n) == 2)).first()
-    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-
-
-def train(labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Table of all words and pairs of texts with a ``role``, and the constants of the model.
-
-    Words have ``texts`` and ``toxic``, the number of trusted and toxic texts
-    they occur in, and ``rest``, the share they leave to unseen successors.  Pairs have their count ``n`` and
-    ``base``, their share without it, in units of a count.
+
+    def __init__(self, texts: list[str]):
+        parts = [BEFORE + read(t) for t in texts]
+        self.sizes = np.array([len(p) - len(BEFORE) for p in parts], np.int64)
+        data = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), "<u4")
+        # In texts, a sequence never reaches back beyond the lines that were put before it.
+        self.inside = np.ones(len(data), bool)
+        begins = np.cumsum(self.sizes + len(BEFORE)) - self.sizes - len(BEFORE)
+        for i in range(len(BEFORE)):
+            self.inside[begins + i] = False
+        data = np.where(data < SHARED, data, SHARED + data % (ALPHABET - SHARED)).astype(np.int32)
+        present = np.zeros(ALPHABET, bool)
+        present[data] = True
+        letters = np.flatnonzero(present)
+        letter = (np.cumsum(present, dtype=np.int32) - 1)[data]
+        self.codes, self.history, self.suffix = [ALPHABET + letters], [None], [None]
+        place = letter
+        for _ in range(1, ORDER):
+            shorter = place
+            # A sequence is the one before its last character, and that character.
+            joined = np.r_[np.int64(0), shorter[:-1].astype(np.int64)] * len(letters) + letter
+            if len(self.codes[-1]) * len(letters) <= _TABLE:
+                present = np.zeros(len(self.codes[-1]) * len(letters), bool)
+                present[joined] = True
+                kinds, place = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[joined]
+            else:
+                kinds, place = np.unique(joined, return_inverse=True)
+            suffix = np.zeros(len(kinds), np.int64)
+            suffix[place] = shorter
+            self.history.append(kinds // len(letters))
+            self.suffix.append(suffix)
+            self.codes.append(self.codes[-1][self.history[-1]] * ALPHABET + letters[kinds % len(letters)])
+        self.place = place[self.inside]
+        self.text = np.repeat(np.arange(len(texts)), self.sizes)
+
+    def count_texts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the longest sequences occur in the chosen ``texts``, and in how many of them."""
+        chosen = texts[self.text]
+        place, kinds = self.place[chosen], len(self.codes[-1])
+        pairs = np.unique(self.text[chosen] * kinds + place)
+        return np.bincount(place, minlength=kinds), np.bincount(pairs % kinds, minlength=kinds)
+
+
+def _count(texts: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
+    """Counts of the longest sequences in a chunk's trusted texts, and of word stems in trusted and toxic ones."""
+    role = texts["doc_id"].map(dict(zip(labels["doc_id"], labels["role"])))
+    texts, role = texts["text"][role.notna()], role[role.notna()].to_numpy()
+    if texts.empty:
+        return pd.DataFrame({"gram": [], "n": [], "texts": [], "toxic": []})
+    found, stems = Sequences(texts.tolist()), Stems(texts.tolist())
+    times, trusted = found.count_texts(role == TRUSTED)
+    sequences = pd.DataFrame({"gram": found.codes[-1], "n": times, "texts": trusted, "toxic": 0})
+    trusted, toxic = (stems.count_texts(role == r) for r in (TRUSTED, TOXIC))
+    words = pd.DataFrame({"gram": stems.codes, "n": 0, "texts": trusted, "toxic": toxic})
+    return pd.concat([sequences[times > 0], words[trusted + toxic > 0]])
+
+
+def _shorten(gram: str, length: int) -> Column:
+    """Sequence of the last ``length`` characters."""
+    size = ALPHABET**length
+    return F.col(gram) % F.lit(size) + F.lit(size)
+
+
+def count_sequences(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Counts for the model: ``length, gram, n, texts, toxic``.
+
+    The longest sequences have the number of their places in trusted texts;
+    shorter ones have the number of different characters before them.  Word
+    stems have no ``n`` and the length 0.
     """
-    every = labelled.mapInArrow(_count_words, "gram long, texts long, toxic long")
-    every = every.groupBy("gram").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).persist()
-    words = every.filter("texts > 0")
-    seen = labelled.filter(F.col("role") == TRUSTED).mapInArrow(_count_pairs, "gram long, first long, second long, n long")
-    seen = seen.groupBy("gram", "first", "second").agg(F.sum("n").alias("n")).persist()
-    total, kinds = words.agg(F.coalesce(F.sum("texts"), F.lit(0)), F.count("*")).first()
-    model = {"total": max(1, total), "kinds": max(1, kinds), "word_cut": _discount(words, "texts"), "pair_cut": _discount(seen, "n")}
-    model["toxic_share"] = (every.agg(F.sum("toxic")).first()[0] or 0) / model["total"]
-    # Frequent first words have many pairs; such joins are split where they are skewed.
-    after = seen.groupBy("first").agg((model["pair_cut"] * F.count("*")).alias("left"), F.sum("n").alias("all"))
-    alone = (F.col("texts") - model["word_cut"]) / model["total"]
-    based = seen.join(after, "first").join(words.select(F.col("gram").alias("second"), alone.alias("alone")), "second")
-    nothing = F.lit(None)
-    table = (
-        every.join(after.withColumnRenamed("first", "gram"), "gram", "left")
-        .select(F.lit(WORD).alias("kind"), "gram", "texts", "toxic", (F.col("left") / F.col("all")).alias("rest"), nothing.cast("long").alias("n"), nothing.cast("double").alias("base"))
-        .unionByName(
-            based.select(F.lit(PAIR).alias("kind"), "gram", nothing.cast("long").alias("texts"), nothing.cast("long").alias("toxic"), nothing.cast("double").alias("rest"), "n", (F.col("left") * F.col("alone")).alias("base"))
+    longest = texts.groupBy("chunk").cogroup(labels.groupBy("chunk")).applyInPandas(_count, "gram long, n long, texts long, toxic long")
+    level = longest.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "toxic")])
+    path = scratch_path(texts.sparkSession, "perplexity-counts")
+    for length in range(ORDER, 0, -1):
+        level.withColumn("length", F.when(F.col("n") > 0, length).otherwise(0)).write.mode("append").parquet(path)
+        saved = texts.sparkSession.read.parquet(path).filter((F.col("length") == length) & (F.col("n") > 0))
+        level = saved.groupBy(_shorten("gram", length - 1).alias("gram")).agg(
+            F.count("*").alias("n"), F.sum("texts").alias("texts"), F.lit(0).cast("long").alias("toxic")
         )
+    return texts.sparkSession.read.parquet(path)
+
+
+def discounts(once: int, twice: int, thrice: int, four: int) -> list[float]:
+    """What to take off counts of one, two, and three or more, from how many sequences have counts of one to four."""
+    share = once / max(1, once + 2 * twice)
+    ratios = [(twice, once), (thrice, twice), (four, thrice)]
+    return [min(i - 0.05, max(0.05, i - (i + 1) * share * a / b)) if a and b else i / 2 for i, (a, b) in enumerate(ratios, 1)]
+
+
+def train(counts: DataFrame) -> tuple[DataFrame, float]:
+    """Interpolated modified Kneser-Ney probabilities of all counted sequences.
+
+    Returns ``gram, p``, ``rest`` (the share a sequence leaves to characters
+    not seen after it), ``texts`` and ``toxic``, and the probability of a
+    character that no trusted text has.
+    """
+    seen = counts.filter("n > 0")
+    some = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
+    stats = {r["length"]: r for r in seen.groupBy("length").agg(*some, F.count("*").alias("kinds"), F.sum("n").alias("all")).collect()}
+    levels, rests, unseen = [], [], 1 / ALPHABET
+    for length in range(1, ORDER + 1):
+        r = stats.get(length)
+        off = discounts(*(r[f"n{i}"] for i in (1, 2, 3, 4))) if r else [0.5] * 3
+        cut = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
+        own = seen.filter(F.col("length") == length).withColumn("cut", cut)
+        if length == 1:
+            if r:
+                unseen *= (off[0] * r["n1"] + off[1] * r["n2"] + off[2] * (r["kinds"] - r["n1"] - r["n2"])) / r["all"]
+            found = own.withColumn("p", (F.col("n") - F.col("cut")) / F.lit(r["all"] if r else 1) + F.lit(unseen))
+        else:
+            before = F.shiftright("gram", 12)
+            after = own.groupBy(before.alias("before")).agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("rest"))
+            rests.append(after.select(F.col("before").alias("gram"), "rest"))
+            shorter = levels[-1].select(F.col("gram").alias("suffix"), F.col("p").alias("shorter"))
+            found = own.withColumn("before", before).join(after, "before").withColumn("suffix", _shorten("gram", length - 1)).join(shorter, "suffix")
+            found = found.withColumn("p", (F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * F.col("shorter"))
+        levels.append(found.select("gram", "p"))
+    every, left = levels[0], rests[0]
+    for more in levels[1:]:
+        every = every.unionByName(more)
+    for more in rests[1:]:
+        left = left.unionByName(more)
+    # The beginning of a text is only ever seen as a history.
+    model = counts.select("gram", "texts", "toxic").join(every, "gram", "left").join(left, "gram", "full")
+    return model.fillna(0, ["texts", "toxic"]), unseen
+
+
+def _requests(ranges: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def run(texts: pd.DataFrame) -> pd.DataFrame:
+        read = texts["text"].tolist()
+        codes = np.sort(np.concatenate([*Sequences(read).codes, Stems(read).codes]))
+        rows = [(texts["chunk"].iat[0], i, pack(codes[codes % ranges == i], 7)) for i in range(ranges)]
+        return pd.DataFrame(rows, columns=["chunk", "range", "grams"])
+
+    return run
+
+
+def _answers(share: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Four numbers for each sequence or stem asked for: log probability, log rest, toxicity, and whether one text has it."""
+
+    def run(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        model = model.sort_values("gram")
+        grams, texts = model["gram"].to_numpy(np.int64), model["texts"].to_numpy(np.int64)
+        speaks = np.log((model["toxic"].to_numpy(np.int64) + 1) / (share * texts + 1))
+        logs = [np.log(model[c].astype(float).fillna(1).to_numpy()) * LOG_STEPS for c in ("p", "rest")]
+        # Zero stands for a sequence without a probability.
+        logs[0] = np.where(model["p"].notna(), np.minimum(np.round(logs[0]), -1), 0)
+        values = np.stack([*[np.maximum(x, -32768) for x in logs], np.where(speaks > CLEAR, speaks, 0) * 100, texts == 1]).astype("<i2")
+        values = np.c_[values, np.zeros(4, "<i2")]
+        rows = []
+        for chunk, number, wanted in zip(asked["chunk"], asked["range"], asked["grams"]):
+            wanted = unpack(wanted, 7).astype(np.int64)
+            at = np.searchsorted(grams, wanted)
+            at[np.r_[grams, -1][at] != wanted] = len(grams)
+            rows.append((chunk, number, values[:, at].tobytes()))
+        return pd.DataFrame(rows, columns=["chunk", "range", "found"])
+
+    return run
+
+
+def _scores(ranges: int, unseen: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def run(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        found, stems = Sequences(texts["text"].tolist()), Stems(texts["text"].tolist())
+        codes = np.concatenate([*found.codes, stems.codes])
+        order = np.argsort(codes)
+        order = order[np.argsort(codes[order] % ranges, kind="stable")]
+        values = np.empty((4, len(codes)), np.float64)
+        answers = answers.sort_values("range")
+        values[:, order] = np.concatenate([np.frombuffer(x, "<i2").reshape(4, -1) for x in answers["found"]], axis=1)
+        ends = np.cumsum([len(c) for c in found.codes])
+        *levels, words = np.split(values, ends, axis=1)
+        sums = []
+        for own in (False, True):
+            logs = None
+            for length, (p, rest, _, single) in enumerate(levels):
+                known = (p < 0) & ~(own & (single == 1))
+                shorter = log(unseen) if length == 0 else follow[found.history[length]] + logs[found.suffix[length]]
+                logs = np.where(known, p / LOG_STEPS, shorter)
+                follow = np.where(own & (single == 1), 0, rest / LOG_STEPS)
+            sums.append(np.bincount(found.text, logs[found.place], len(texts)))
+        frame = texts.drop(columns=["text", "chunk"])
+        size = np.maximum(1, found.sizes)
+        return frame.assign(
+            size=found.sizes, perplexity=np.exp(-sums[0] / size), unknown=np.exp(-sums[1] / size),
+            toxicity=np.bincount(stems.text, words[2][stems.place] / 100, len(texts)),
+        )
+
+    return run
+
+
+def score(texts: DataFrame, model: DataFrame, unseen: float, share: float, chunks: int) -> DataFrame:
+    """Add to the rows of ``texts`` their ``size``, ``perplexity``, ``toxicity``, and the perplexity as ``unknown`` texts."""
+    # An odd number spreads sequences that end alike.
+    ranges = 2 * ceil(chunks / 16) + 7
+    asked = texts.groupBy("chunk").applyInPandas(_requests(ranges), "chunk long, range int, grams binary")
+    dealt = model.withColumn("range", (F.col("gram") % ranges).cast("int"))
+    answers = asked.groupBy("range").cogroup(dealt.groupBy("range")).applyInPandas(_answers(share), "chunk long, range int, found binary")
+    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
+        _scores(ranges, unseen),
+        "key long, doc_id long, lang string, size long, perplexity double, unknown double, toxicity double",
     )
-    return table, model
-
-
-def _scores(found: DataFrame, model: dict[str, float]) -> DataFrame:
-    """Sums for every text of a chunk, from the rows of the index with their counts."""
-    unseen = np.log(model["word_cut"] * model["kinds"] / model["total"])
-    # However short, a word without counts is no likelier than one with a single count.
-    once = np.log((1 - model["word_cut"]) / model["total"])
-
-    def add(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        return pd.concat(parts).groupby(["chunk", "text"], as_index=False).sum()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, waiting = [], 0
-        for batch in batches:
-            texts = batch["kind"].to_numpy() == TEXTS
-            for chunk, keys in zip(batch["chunk"][texts], batch["found"][texts]):
-                keys = np.frombuffer(keys, "<i8")
-                yield pd.DataFrame({"chunk": chunk, "text": np.arange(len(keys)), "key": pd.array(keys, "Int64"), "log": 0.0, "words": 0, "toxicity": 0.0})
-            batch = batch[~texts]
-            if not len(batch):
-                continue
-            entries = np.frombuffer(b"".join(batch["found"]), _ENTRY)
-            row = np.repeat(np.arange(len(batch)), batch["found"].str.len() // 8)
-            role, times = entries["text"] % 4, entries["n"].astype(np.int64)
-            own = role == TRUSTED
-            value = {c: batch[c].to_numpy(np.float64)[row] for c in ("texts", "toxic", "rest", "n", "base", "size")}
-            word = batch["kind"].to_numpy()[row] == WORD
-            others = np.nan_to_num(value["texts"]) - own
-            with np.errstate(all="ignore"):
-                spelled = np.minimum(once, unseen - (value["size"] + 1) * np.log(ALPHABET))
-                alone = np.where(others > 0, np.log((others - model["word_cut"]) / model["total"]), spelled)
-                rest = np.where((others > 0) & (value["rest"] > 0), np.log(value["rest"]), 0)
-                more = np.maximum(value["n"] - own * times - model["pair_cut"], 0)
-                gain = np.nan_to_num(np.log1p(more / value["base"]))
-            toxic = np.nan_to_num(value["toxic"]) - (word & (role == TOXIC))
-            speaks = np.where(word, np.log((toxic + 1) / (np.where(word, others, 0) * model["toxic_share"] + 1)), 0)
-            log = times * np.where(word, alone + rest, gain)
-            parts.append(pd.DataFrame({"chunk": batch["chunk"].to_numpy()[row], "text": entries["text"] // 4, "log": log, "words": times * word, "toxicity": np.where(speaks > CLEAR, speaks, 0)}))
-            waiting += len(row)
-            if waiting > FLUSH:
-                parts = [add(parts)]
-                waiting = 0
-                if len(parts[0]) > FLUSH // 2:
-                    yield parts.pop().assign(key=None)
-        if parts:
-            yield add(parts).assign(key=None)
-
-    sums = found.mapInPandas(run, "chunk long, text long, key long, log double, words long, toxicity double")
-    return sums.groupBy("chunk", "text").agg(F.max("key").alias("key"), *[F.sum(c).alias(c) for c in ("log", "words", "toxicity")])
-
-
-def perplexities(texts: DataFrame, table: DataFrame, model: dict[str, float]) -> DataFrame:
-    """``key``, ``perplexity`` per word and ``toxicity`` of ``texts`` with ``key, text, role``; no text may be null."""
-    index = texts.select("key", "text", "role").mapInArrow(_index, "kind int, gram long, size int, chunk long, found binary")
-    found = index.join(table.hint("merge"), ["kind", "gram"], "left")
-    return _scores(found, model).select("key", F.exp(-F.col("log") / F.col("words")).alias("perplexity"), "toxicity")
 
 
 # Deviations beyond this multiple of the language's quantile are rejected.
 QUANTILE, MARGIN = 0.99, 1.5
+# With few trusted documents in a language, their spread says little: no fence is lower than this.
+LOWEST_FENCE = 0.3
 # This share of trusted documents is less toxic than what is rejected.
 CLEAN = 0.995
 
 
-def deviation(median: Column, size: Column) -> Column:
-    """How far a log perplexity is above the median, in units of what a text of ``size`` characters may have."""
-    return (F.log("perplexity") - F.log(median)) / (1 + 15 / F.sqrt(F.greatest(F.lit(1), size)))
+def deviation(median: Column) -> Column:
+    """How far a log perplexity is above the median, in units of what a text of its size may have."""
+    return (F.log("perplexity") - F.log(median)) / (1 + 15 / F.sqrt(F.greatest(F.lit(1), F.col("size"))))
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -241,39 +309,51 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     toxicity counts.  Repeated labels must all agree.  Columns of the
     added names are replaced.
     """
-    documents = documents.drop("perplexity", "toxicity", "deviation", "fence", "keep")
+    added = ["perplexity", "toxicity", "deviation", "fence", "keep"]
+    documents = documents.drop(*added)
     spark = documents.sparkSession
-    roles = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t"), F.min("toxic").alias("all_toxic"))
-    roles = roles.select("doc_id", F.when(F.expr("q = 1 AND coalesce(t, 0) = 0"), TRUSTED).when(F.col("all_toxic") == 1, TOXIC).otherwise(OTHER).alias("role"))
     key = F.xxhash64("doc_id", "text", "lang")
-    lang = F.coalesce("lang", F.lit(""))
-    # Labels grow with the corpus, so the join never counts on them to fit into a broadcast.
-    lean = documents.select("doc_id", "text", lang.alias("lang"), key.alias("key")).filter("text != ''")
-    lean = lean.hint("merge").join(roles.hint("merge"), "doc_id", "left").withColumn("role", F.coalesce("role", F.lit(OTHER)))
-    table, model = train(lean.filter(F.col("role") != OTHER).select("text", "role"))
+    size = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunks = ceil(size / CHUNK_CHARS) + 1
+
+    def chunk(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(chunks))
+
+    roles = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("quality").alias("q"), F.max("toxic").alias("t"), F.min("toxic").alias("all_toxic")
+    )
+    roles = roles.select("doc_id", F.expr(f"CASE WHEN q = 1 AND coalesce(t, 0) = 0 THEN {TRUSTED} WHEN all_toxic = 1 THEN {TOXIC} END").alias("role"))
+    roles = roles.filter("role IS NOT NULL")
+    # Texts without an id have chunks of their own, so that pandas keeps the ids of others as integers.
+    dealt = F.when(F.col("doc_id").isNull(), chunk(key) + chunks).otherwise(chunk(F.col("doc_id")))
+    texts = documents.filter("text != ''").select(key.alias("key"), "doc_id", "lang", "text", dealt.alias("chunk"))
+    counts = count_sequences(texts, roles.withColumn("chunk", chunk(F.col("doc_id"))))
+    model, unseen = train(counts)
+    trusted, toxic = roles.agg(F.count_if(F.col("role") == TRUSTED), F.count_if(F.col("role") == TOXIC)).first()
 
     path = scratch_path(spark, "perplexity")
-    perplexities(lean, table, model).groupBy("key").agg(F.first("perplexity").alias("perplexity"), F.first("toxicity").alias("toxicity")).write.parquet(path)
-    scores = spark.read.parquet(path)
-    seen = lean.filter(F.col("role") == TRUSTED).select("key", "lang", F.length("text").alias("size")).join(scores, "key").persist()
+    scored = score(texts, model, unseen, toxic / max(1, trusted), chunks).join(roles, "doc_id", "left")
+    own = F.when(F.col("role") == TRUSTED, F.col("unknown")).otherwise(F.col("perplexity"))
+    scored.withColumn("perplexity", own).drop("unknown", "doc_id").write.parquet(path)
+    scores = spark.read.parquet(path).withColumn("lang", F.coalesce("lang", F.lit("")))
+    seen = scores.filter(F.col("role") == TRUSTED)
     middle = {r[0]: r[1] for r in seen.groupBy("lang").agg(F.percentile_approx("perplexity", 0.5)).collect()}
 
-    def by_lang(values: dict[str, float], of: Column) -> Column:
+    def by_lang(values: dict[str, float]) -> Column:
         pairs = [F.lit(x) for pair in values.items() for x in pair]
-        return F.try_element_at(F.create_map(*pairs), of) if pairs else F.lit(None).cast("double")
+        return F.try_element_at(F.create_map(*pairs), F.col("lang")) if pairs else F.lit(None).cast("double")
 
-    spread = seen.select("lang", deviation(by_lang(middle, F.col("lang")), F.col("size")).alias("d"))
-    fences = {r[0]: MARGIN * r[1] for r in spread.groupBy("lang").agg(F.percentile_approx("d", QUANTILE)).collect()}
+    scores = scores.withColumn("deviation", deviation(by_lang(middle)))
+    seen = scores.filter(F.col("role") == TRUSTED)
+    fences = {r[0]: max(LOWEST_FENCE, MARGIN * r[1]) for r in seen.groupBy("lang").agg(F.percentile_approx("deviation", QUANTILE)).collect()}
     limit = F.lit(seen.agg(F.percentile_approx("toxicity", CLEAN)).first()[0])
-    seen.unpersist()
-    return (
-        documents.withColumn("_key", key)
-        .join(scores.withColumnRenamed("key", "_key"), "_key", "left")
-        .drop("_key")
-        .withColumn("deviation", deviation(by_lang(middle, lang), F.length("text")))
-        .withColumn("fence", by_lang(fences, lang))
-        .withColumn("keep", F.coalesce((F.col("deviation") <= F.col("fence")) & (F.col("toxicity") <= limit), F.col("toxicity") <= limit, F.lit(True)))
+    mild = F.col("toxicity") <= limit
+    scores = scores.withColumn("fence", by_lang(fences)).withColumn(
+        "keep", F.coalesce((F.col("deviation") <= F.col("fence")) & mild, mild, F.lit(True))
     )
+    judged = scores.select(F.col("key").alias("_key"), *added).dropDuplicates(["_key"])
+    kept = documents.withColumn("_key", key).join(judged, "_key", "left").drop("_key")
+    return kept.withColumn("keep", F.coalesce("keep", F.lit(True)))
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawnstorm.llm.packing import pack, unpack
+
 WIDTH = 20
 # Windows of the first level have this many words at least.
 SHORTEST = 8
@@ -97,17 +99,6 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _pack(values: np.ndarray, size: int) -> bytes:
-    """The lowest ``size`` bytes of each value, first all lowest ones, so that unused ones compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
-
-
-def _unpack(data: bytes, size: int) -> np.ndarray:
-    out = np.zeros((len(data) // size, 8), np.uint8)
-    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
-    return out.view("<u8").ravel()
-
-
 class Chunk:
     """Texts of one chunk in the sequence of their ids, and the places where a window may recur."""
 
@@ -146,10 +137,10 @@ class Chunk:
         cuts = [0, *(np.flatnonzero(np.diff(self.ranges)) + 1).tolist(), len(self.kinds)]
         for begin, end in pairwise(cuts):
             if end > begin:
-                row = {"chunk": self.number, "range": int(self.ranges[begin]), "hashes": _pack(self.kinds[begin:end], self.size)}
+                row = {"chunk": self.number, "range": int(self.ranges[begin]), "hashes": pack(self.kinds[begin:end], self.size)}
                 if self.size == EXACT:
                     used, number = np.unique(least[begin:end], return_inverse=True)
-                    row |= {"docs": _pack(number, 4), "ids": used.tobytes()}
+                    row |= {"docs": pack(number, 4), "ids": used.tobytes()}
                 yield row
 
     def hear(self, answers: pd.DataFrame, length: int, last: bool) -> np.ndarray:
@@ -190,11 +181,11 @@ def _answer(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["range"].iat[0] < 0:
             return rows[["chunk", "range", "places"]].set_axis(["chunk", "range", "bits"], axis=1)
-        hashes = [_unpack(h, EXACT if last else ROUGH) for h in rows["hashes"]]
+        hashes = [unpack(h, EXACT if last else ROUGH) for h in rows["hashes"]]
         _, kind, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         hit = times[kind] > 1
         if last:
-            ids = np.concatenate([np.frombuffer(i, np.int64)[_unpack(d, 4)] for d, i in zip(rows["docs"], rows["ids"])])
+            ids = np.concatenate([np.frombuffer(i, np.int64)[unpack(d, 4)] for d, i in zip(rows["docs"], rows["ids"])])
             least = np.full(len(times), np.iinfo(np.int64).max)
             np.minimum.at(least, kind, ids)
             hit = ids > least[kind]

@@ -6,9 +6,11 @@ All texts, addresses and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -332,3 +334,43 @@ def test_token_files_hold_all_documents_in_sequence(spark, tmp_path, monkeypatch
         ids = np.array([*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 1])
         assert (r.start, r.n_tokens, r.ids_crc32) == (at, len(ids), range_coder.checksum(ids))
         at += len(ids)
+
+
+def _plain_kneser_ney(texts, order):
+    """Probability of a character after a history, by the textbook recursion over dictionaries."""
+    counts = [None] * (order + 1)
+    counts[order] = Counter(
+        t[i - order : i] for t in (perplexity.BEFORE + perplexity.read(x) for x in texts) for i in range(order, len(t) + 1)
+    )
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    cuts = []
+    for k in range(1, order + 1):
+        n = [sum(c == i for c in counts[k].values()) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts.append([min(i - 0.05, max(0.05, i - (i + 1) * y * n[i] / n[i - 1])) if n[i] and n[i - 1] else i / 2 for i in (1, 2, 3)])
+
+    def probability(gram):
+        k = len(gram)
+        if not k:
+            return 1 / perplexity.ALPHABET
+        after = {g: c for g, c in counts[k].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return probability(gram[1:])
+        total, off = sum(after.values()), {g: cuts[k - 1][min(c, 3) - 1] for g, c in after.items()}
+        return max(0, after.get(gram, 0) - off.get(gram, 0)) / total + sum(off.values()) / total * probability(gram[1:])
+
+    return probability
+
+
+def test_perplexity_equals_a_plain_kneser_ney_model(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("aab c", k=rng.randrange(30, 90))) + "é" * (i % 3) for i in range(30)] + ["abc abc abc zz", "Ω"]
+    documents = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.perplexity for r in perplexity.judge_quality(documents, labels).collect()}
+    probability = _plain_kneser_ney(texts[:20], perplexity.ORDER)
+    for i in range(20, len(texts)):
+        text = perplexity.BEFORE + perplexity.read(texts[i])
+        logs = [math.log(probability(text[j - perplexity.ORDER : j])) for j in range(perplexity.ORDER, len(text) + 1)]
+        assert found[i] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=2e-3)
