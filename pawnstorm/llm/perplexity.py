@@ -8,7 +8,8 @@ document is rejected if it is less probable than a fence that is drawn for each
 language from its trusted documents.  Toxic texts can be fluent: they are found by
 word stems that are far commoner in texts labelled toxic than in trusted ones.
 
-Texts are dealt into chunks once.  From each chunk the model gets counts of
+Texts are dealt into chunks once, and counting and scoring are one query, which
+reads the same shuffled chunks throughout.  From each chunk the model gets counts of
 distinct sequences, never of places.  To score, a chunk asks for its distinct
 sequences and stems by range, the tables of counts answer, and the chunk sums up.  What is
 sent about a chunk hardly grows with its length, so it costs far less than the
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import chain
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from pawnstorm.llm.packing import pack, unpack
 from pawnstorm.session import scratch_path
 
 ORDER = 4
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 8_000_000
 # Characters have 12 bits.  Those from here on share the numbers that are left.
 SHARED = 2048
 ALPHABET = 4096
@@ -64,7 +65,7 @@ class Stems:
     def __init__(self, texts: list[str]):
         stems = [[w[:STEM] for w in t.lower().split()] for t in texts]
         place, names = pd.factorize(np.array([*chain.from_iterable(stems), ""], object))
-        hashes = pd.util.hash_array(names, categorize=False) & np.uint64((1 << 54) - 1)
+        hashes = pd.util.hash_array(names, categorize=False) & np.uint64(0xFFFFFFFF)
         self.codes = hashes.astype(np.int64) | 1 << 54
         text = np.repeat(np.arange(len(texts)), [len(x) for x in stems])
         pairs = np.unique(text * len(names) + place[:-1])
@@ -76,7 +77,7 @@ class Stems:
 
 
 class Sequences:
-    """Distinct sequences of one to four characters in some texts, and where the longest ones are.
+    """Distinct sequences of up to four characters in some texts, and where the longest ones are.
 
     ``codes`` has the number of each distinct sequence, by length: a one and 12
     bits for each character.  ``history`` and ``suffix`` point to the sequence
@@ -97,7 +98,8 @@ class Sequences:
         present[data] = True
         letters = np.flatnonzero(present)
         letter = (np.cumsum(present, dtype=np.int32) - 1)[data]
-        self.codes, self.history, self.suffix = [ALPHABET + letters], [None], [None]
+        first = np.zeros(len(letters), np.int64)
+        self.codes, self.history, self.suffix = [np.ones(1, np.int64), ALPHABET + letters], [None, first], [None, first]
         place = letter
         for _ in range(1, ORDER):
             shorter = place
@@ -145,73 +147,63 @@ def _shorten(gram: str, length: int) -> Column:
     return F.col(gram) % F.lit(size) + F.lit(size)
 
 
-def count_sequences(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Counts for the model: ``length, gram, n, texts, toxic``.
+def count_sequences(texts: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Counts for the model: sequences of each length from one character on, and word stems.
 
-    The longest sequences have the number of their places in trusted texts;
-    shorter ones have the number of different characters before them.  Word
-    stems have no ``n`` and the length 0.
+    The longest sequences have the number of their places in trusted texts as
+    ``n``; shorter ones have the number of different characters before them.
+    All have the number of ``texts``, and stems also that of ``toxic`` ones.
     """
-    longest = texts.groupBy("chunk").cogroup(labels.groupBy("chunk")).applyInPandas(_count, "gram long, n long, texts long, toxic long")
-    level = longest.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "toxic")])
-    path = scratch_path(texts.sparkSession, "perplexity-counts")
-    for length in range(ORDER, 0, -1):
-        level.withColumn("length", F.when(F.col("n") > 0, length).otherwise(0)).write.mode("append").parquet(path)
-        saved = texts.sparkSession.read.parquet(path).filter((F.col("length") == length) & (F.col("n") > 0))
-        level = saved.groupBy(_shorten("gram", length - 1).alias("gram")).agg(
-            F.count("*").alias("n"), F.sum("texts").alias("texts"), F.lit(0).cast("long").alias("toxic")
-        )
-    return texts.sparkSession.read.parquet(path)
+    found = texts.groupBy("chunk").cogroup(labels.groupBy("chunk")).applyInPandas(_count, "gram long, n long, texts long, toxic long")
+    found = found.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "toxic")])
+    levels = [found.filter("n > 0").select("gram", "n", "texts")]
+    for length in range(ORDER - 1, 0, -1):
+        shorter = levels[0].groupBy(_shorten("gram", length).alias("gram"))
+        levels.insert(0, shorter.agg(F.count("*").alias("n"), F.sum("texts").alias("texts")))
+    return levels, found.filter("n = 0").select("gram", "texts", "toxic")
+
+
+def discounts(counts: DataFrame) -> DataFrame:
+    """One row with what to take off counts of one, two, and three or more.
+
+    It follows from how many sequences have counts of one to four.
+    """
+    few = counts.agg(*[F.count_if(F.col("n") == i).cast("double").alias(f"n{i}") for i in (1, 2, 3, 4)])
+    share = F.expr("n1 / greatest(1, n1 + 2 * n2)")
 
+    def off(i: int) -> Column:
+        value = i - (i + 1) * share * F.col(f"n{i + 1}") / F.nullif(F.col(f"n{i}"), F.lit(0.0))
+        return F.when(F.col(f"n{i + 1}") > 0, F.greatest(F.lit(0.05), F.least(F.lit(i - 0.05), value)))
 
-def discounts(once: int, twice: int, thrice: int, four: int) -> list[float]:
-    """What to take off counts of one, two, and three or more, from how many sequences have counts of one to four."""
-    share = once / max(1, once + 2 * twice)
-    ratios = [(twice, once), (thrice, twice), (four, thrice)]
-    return [min(i - 0.05, max(0.05, i - (i + 1) * share * a / b)) if a and b else i / 2 for i, (a, b) in enumerate(ratios, 1)]
+    return few.select(F.array(*[F.coalesce(off(i), F.lit(i / 2)) for i in (1, 2, 3)]))
 
 
-def train(counts: DataFrame) -> tuple[DataFrame, float]:
+def train(levels: list[DataFrame]) -> DataFrame:
     """Interpolated modified Kneser-Ney probabilities of all counted sequences.
 
     Returns ``gram, p``, ``rest`` (the share a sequence leaves to characters
-    not seen after it), ``texts`` and ``toxic``, and the probability of a
-    character that no trusted text has.
+    not seen after it) and ``texts``.  The empty sequence, with the number one,
+    is as likely as any character.
     """
-    seen = counts.filter("n > 0")
-    some = [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
-    stats = {r["length"]: r for r in seen.groupBy("length").agg(*some, F.count("*").alias("kinds"), F.sum("n").alias("all")).collect()}
-    levels, rests, unseen = [], [], 1 / ALPHABET
-    for length in range(1, ORDER + 1):
-        r = stats.get(length)
-        off = discounts(*(r[f"n{i}"] for i in (1, 2, 3, 4))) if r else [0.5] * 3
-        cut = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-        own = seen.filter(F.col("length") == length).withColumn("cut", cut)
-        if length == 1:
-            if r:
-                unseen *= (off[0] * r["n1"] + off[1] * r["n2"] + off[2] * (r["kinds"] - r["n1"] - r["n2"])) / r["all"]
-            found = own.withColumn("p", (F.col("n") - F.col("cut")) / F.lit(r["all"] if r else 1) + F.lit(unseen))
-        else:
-            before = F.shiftright("gram", 12)
-            after = own.groupBy(before.alias("before")).agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("rest"))
-            rests.append(after.select(F.col("before").alias("gram"), "rest"))
-            shorter = levels[-1].select(F.col("gram").alias("suffix"), F.col("p").alias("shorter"))
-            found = own.withColumn("before", before).join(after, "before").withColumn("suffix", _shorten("gram", length - 1)).join(shorter, "suffix")
-            found = found.withColumn("p", (F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * F.col("shorter"))
-        levels.append(found.select("gram", "p"))
-    every, left = levels[0], rests[0]
-    for more in levels[1:]:
-        every = every.unionByName(more)
-    for more in rests[1:]:
-        left = left.unionByName(more)
+    known = levels[0].sparkSession.range(1, 2).select(F.col("id").alias("gram"), F.lit(1 / ALPHABET).alias("p"), F.lit(0).cast("long").alias("texts"))
+    model, rests, shorter = known, None, known
+    for length, level in enumerate(levels, 1):
+        cut = F.element_at(F.col("off"), F.least(F.lit(3), "n").cast("int"))
+        own = level.withColumn("off", discounts(level).scalar()).select("gram", "n", "texts", cut.alias("cut"), F.shiftright("gram", 12).alias("before"))
+        after = own.groupBy("before").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("rest"))
+        left = after.select(F.col("before").alias("gram"), "rest")
+        rests = left if rests is None else rests.unionByName(left)
+        lower = shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
+        found = own.join(after, "before").withColumn("suffix", _shorten("gram", length - 1)).join(lower, "suffix")
+        shorter = found.select("gram", ((F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * F.col("lower")).alias("p"), "texts")
+        model = model.unionByName(shorter)
     # The beginning of a text is only ever seen as a history.
-    model = counts.select("gram", "texts", "toxic").join(every, "gram", "left").join(left, "gram", "full")
-    return model.fillna(0, ["texts", "toxic"]), unseen
+    return model.join(rests, "gram", "full").fillna(0, ["texts"])
 
 
 def _requests(ranges: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(texts: pd.DataFrame) -> pd.DataFrame:
-        read = texts["text"].tolist()
+        read = texts.sort_values("key")["text"].tolist()
         codes = np.sort(np.concatenate([*Sequences(read).codes, Stems(read).codes]))
         rows = [(texts["chunk"].iat[0], i, pack(codes[codes % ranges == i], 7)) for i in range(ranges)]
         return pd.DataFrame(rows, columns=["chunk", "range", "grams"])
@@ -242,8 +234,10 @@ def _answers(share: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFram
     return run
 
 
-def _scores(ranges: int, unseen: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+def _scores(ranges: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def run(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        # Texts have the same sequence as when the chunk asked, as sequences across two texts count as well.
+        texts = texts.sort_values("key")
         found, stems = Sequences(texts["text"].tolist()), Stems(texts["text"].tolist())
         codes = np.concatenate([*found.codes, stems.codes])
         order = np.argsort(codes)
@@ -258,8 +252,7 @@ def _scores(ranges: int, unseen: float) -> Callable[[pd.DataFrame, pd.DataFrame]
             logs = None
             for length, (p, rest, _, single) in enumerate(levels):
                 known = (p < 0) & ~(own & (single == 1))
-                shorter = log(unseen) if length == 0 else follow[found.history[length]] + logs[found.suffix[length]]
-                logs = np.where(known, p / LOG_STEPS, shorter)
+                logs = p / LOG_STEPS if length == 0 else np.where(known, p / LOG_STEPS, follow[found.history[length]] + logs[found.suffix[length]])
                 follow = np.where(own & (single == 1), 0, rest / LOG_STEPS)
             sums.append(np.bincount(found.text, logs[found.place], len(texts)))
         frame = texts.drop(columns=["text", "chunk"])
@@ -272,7 +265,7 @@ def _scores(ranges: int, unseen: float) -> Callable[[pd.DataFrame, pd.DataFrame]
     return run
 
 
-def score(texts: DataFrame, model: DataFrame, unseen: float, share: float, chunks: int) -> DataFrame:
+def score(texts: DataFrame, model: DataFrame, share: float, chunks: int) -> DataFrame:
     """Add to the rows of ``texts`` their ``size``, ``perplexity``, ``toxicity``, and the perplexity as ``unknown`` texts."""
     # An odd number spreads sequences that end alike.
     ranges = 2 * ceil(chunks / 16) + 7
@@ -280,7 +273,7 @@ def score(texts: DataFrame, model: DataFrame, unseen: float, share: float, chunk
     dealt = model.withColumn("range", (F.col("gram") % ranges).cast("int"))
     answers = asked.groupBy("range").cogroup(dealt.groupBy("range")).applyInPandas(_answers(share), "chunk long, range int, found binary")
     return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
-        _scores(ranges, unseen),
+        _scores(ranges),
         "key long, doc_id long, lang string, size long, perplexity double, unknown double, toxicity double",
     )
 
@@ -327,12 +320,12 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     # Texts without an id have chunks of their own, so that pandas keeps the ids of others as integers.
     dealt = F.when(F.col("doc_id").isNull(), chunk(key) + chunks).otherwise(chunk(F.col("doc_id")))
     texts = documents.filter("text != ''").select(key.alias("key"), "doc_id", "lang", "text", dealt.alias("chunk"))
-    counts = count_sequences(texts, roles.withColumn("chunk", chunk(F.col("doc_id"))))
-    model, unseen = train(counts)
+    levels, stems = count_sequences(texts, roles.withColumn("chunk", chunk(F.col("doc_id"))))
+    model = train(levels).unionByName(stems, allowMissingColumns=True).fillna(0, ["toxic"])
     trusted, toxic = roles.agg(F.count_if(F.col("role") == TRUSTED), F.count_if(F.col("role") == TOXIC)).first()
 
     path = scratch_path(spark, "perplexity")
-    scored = score(texts, model, unseen, toxic / max(1, trusted), chunks).join(roles, "doc_id", "left")
+    scored = score(texts, model, toxic / max(1, trusted), chunks).join(roles, "doc_id", "left")
     own = F.when(F.col("role") == TRUSTED, F.col("unknown")).otherwise(F.col("perplexity"))
     scored.withColumn("perplexity", own).drop("unknown", "doc_id").write.parquet(path)
     scores = spark.read.parquet(path).withColumn("lang", F.coalesce("lang", F.lit("")))
