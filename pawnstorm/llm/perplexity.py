@@ -8,8 +8,7 @@ document is rejected if it is less probable than a fence that is drawn for each
 language from its trusted documents.  Toxic texts can be fluent: they are found by
 word stems that are far commoner in texts labelled toxic than in trusted ones.
 
-Texts are dealt into chunks once, and counting and scoring are one query, which
-reads the same shuffled chunks throughout.  From each chunk the model gets counts of
+Texts are dealt into chunks, once to count and once to score.  From each chunk the model gets counts of
 distinct sequences, never of places.  To score, a chunk asks for its distinct
 sequences and stems by range, the tables of counts answer, and the chunk sums up.  What is
 sent about a chunk hardly grows with its length, so it costs far less than the
@@ -155,7 +154,9 @@ def count_sequences(texts: DataFrame, labels: DataFrame) -> tuple[list[DataFrame
     All have the number of ``texts``, and stems also that of ``toxic`` ones.
     """
     found = texts.groupBy("chunk").cogroup(labels.groupBy("chunk")).applyInPandas(_count, "gram long, n long, texts long, toxic long")
-    found = found.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "toxic")])
+    path = scratch_path(texts.sparkSession, "perplexity-counts")
+    found.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "toxic")]).write.parquet(path)
+    found = texts.sparkSession.read.parquet(path)
     levels = [found.filter("n > 0").select("gram", "n", "texts")]
     for length in range(ORDER - 1, 0, -1):
         shorter = levels[0].groupBy(_shorten("gram", length).alias("gram"))
