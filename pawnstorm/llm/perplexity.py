@@ -3,7 +3,8 @@
 An interpolated modified Kneser-Ney model of four characters is counted over all
 trusted texts.  A document's perplexity says how surprising its characters are,
 so shouting, markup debris and gibberish stand out.  A word that repeats the word
-before it is read as one rare sign, so endless repetition is surprising too.  A
+before it is read as one sign that the model never learns, so endless repetition is
+surprising too.  A
 document is rejected if it is less probable than a fence that is drawn for each
 language from its trusted documents.  Toxic texts can be fluent: they are found by
 word stems that are far commoner in texts labelled toxic than in trusted ones.
@@ -137,7 +138,10 @@ def _count(texts: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
     sequences = pd.DataFrame({"gram": found.codes[-1], "n": times, "texts": trusted, "toxic": 0})
     trusted, toxic = (stems.count_texts(role == r) for r in (TRUSTED, TOXIC))
     words = pd.DataFrame({"gram": stems.codes, "n": 0, "texts": trusted, "toxic": toxic})
-    return pd.concat([sequences[times > 0], words[trusted + toxic > 0]])
+    # Repeats are never learnt, so each of them is a surprise, however long some trusted text goes on.
+    signs = found.codes[-1][:, None] >> 12 * np.arange(ORDER) & ALPHABET - 1
+    learnt = (times > 0) & (signs != ord(REPEAT)).all(axis=1)
+    return pd.concat([sequences[learnt], words[trusted + toxic > 0]])
 
 
 def _shorten(gram: str, length: int) -> Column:

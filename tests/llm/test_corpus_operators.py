@@ -341,13 +341,14 @@ def _plain_kneser_ney(texts, order):
     counts = [None] * (order + 1)
     counts[order] = Counter(
         t[i - order : i] for t in (perplexity.BEFORE + perplexity.read(x) for x in texts) for i in range(order, len(t) + 1)
+        if perplexity.REPEAT not in t[i - order : i]
     )
     for k in range(order - 1, 0, -1):
         counts[k] = Counter(g[1:] for g in counts[k + 1])
     cuts = []
     for k in range(1, order + 1):
         n = [sum(c == i for c in counts[k].values()) for i in (1, 2, 3, 4)]
-        y = n[0] / (n[0] + 2 * n[1])
+        y = n[0] / max(1, n[0] + 2 * n[1])
         cuts.append([min(i - 0.05, max(0.05, i - (i + 1) * y * n[i] / n[i - 1])) if n[i] and n[i - 1] else i / 2 for i in (1, 2, 3)])
 
     def probability(gram):
