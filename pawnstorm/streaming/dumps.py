@@ -198,12 +198,17 @@ _HOURS = _schema(batch=_TEXT, window_start=_TIME, games=_LONG, with_eval=_LONG)
 
 
 def games_per_hour_stream(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, lateness_hours: int = 24
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str | None = None,
+    lateness_hours: int = 24,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count games per hour of their start, with an allowance for late ones.
 
     A game counts unless it starts more than ``lateness_hours`` before the
-    latest start in earlier dumps; a game in several rows counts once, by its
+    latest start in earlier dumps, in however many files and batches a dump
+    arrives; a game in several rows counts once, by its
     first copy that is not late.  An hour is appended to the result once no
     later dump can add to it.  Games of hours that are still open wait in the
     state; the returned table has their counts so far as well.
@@ -227,23 +232,26 @@ def games_per_hour_stream(
         rows = batch.select(
             "Site", "dump_month", start_time().alias("start"), F.coalesce(F.col("Moves").contains("%eval"), F.lit(False)).alias("with_eval")
         ).filter("start IS NOT NULL")
-        latest = rows.groupBy("dump_month").agg(F.max(F.unix_micros("start")).alias("at")).orderBy("dump_month").collect()
-        reached = int(state.get("reached", -(2**62)))
-        limits = []
-        for month, at in latest:
-            limits += [F.lit(month), F.lit(reached - allowance)]
-            reached = max(reached, at)
+        # The latest start of each dump so far: a dump is judged by those before it, not by its own files.
+        reached = {month: int(at) for month, at in state.items() if month != "batch"}
+        for month, at in rows.groupBy("dump_month").agg(F.max(F.unix_micros("start"))).collect():
+            reached[month] = max(at, reached.get(month, at))
+
+        def limit(month: str) -> int:
+            return max((at for earlier, at in reached.items() if earlier < month), default=-(2**62)) - allowance
+
+        limits = [F.lit(x) for month in sorted(reached) for x in (month, limit(month))]
         on_time = rows
         if limits:
             on_time = rows.filter(F.unix_micros("start") >= F.try_element_at(F.create_map(*limits), F.col("dump_month")))
         first = on_time.groupBy("Site").agg(F.min_by(F.struct("start", "with_eval"), "dump_month").alias("g"))
         new = first.select("Site", "g.start", "g.with_eval").join(waiting.read().select("Site"), "Site", "left_anti")
         pool = waiting.read().select("Site", "start", "with_eval").unionByName(new)
-        closed = (F.floor(F.unix_seconds("start") / 3600) + 1) * 3_600_000_000 <= reached - allowance
+        closed = (F.floor(F.unix_seconds("start") / 3600) + 1) * 3_600_000_000 <= F.lit(limit(max(reached, default="")))
         hours.replace(per_hour(pool.filter(closed)).withColumn("batch", F.lit(label)), [label])
-        waiting.replace(pool.filter(~closed).withColumn("hour", F.lit("open")), ["open"], {"batch": label, "reached": str(reached)})
+        waiting.replace(pool.filter(~closed).withColumn("hour", F.lit("open")), ["open"], {"batch": label} | {m: str(at) for m, at in reached.items()})
 
-    _consume(dump_stream(spark, landing_dir), base, apply)
+    _consume(dump_stream(spark, landing_dir, files_per_batch), base, apply)
     return hours.read().drop("batch").unionByName(per_hour(waiting.read()))
 
 
