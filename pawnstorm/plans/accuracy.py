@@ -26,7 +26,7 @@ from pawnstorm.operators.plies import PLY_METRIC_COLUMNS, eval_plies
 from pawnstorm.plans import sql_fragments as _sql
 from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import read_games
-from pawnstorm.sources.reports import export_plies, read_report, write_report
+from pawnstorm.sources.reports import deliver_report, export_plies, read_report, write_report
 
 MIN_THINK_SECONDS = 0
 MAX_THINK_SECONDS = 60
@@ -218,9 +218,16 @@ def ply_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plies.select(*PLY_METRIC_COLUMNS, "game_stage", dump_year("dump_month").alias("year"))
 
 
-def accuracy_by_think_time(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:
-    """Mean move accuracy by dump year, level and thinking time."""
-    return accuracy_by_time(read_games(spark, tables_dir, years=years), "year")
+def accuracy_by_think_time(
+    spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None, output: str | None = None
+) -> DataFrame:
+    """Mean move accuracy by dump year, level and thinking time.
+
+    Written as one CSV file per year below ``output`` (a fresh folder by default) and read back.
+    """
+    report = accuracy_by_time(read_games(spark, tables_dir, years=years), "year")
+    keys = ["year", "elo_band", "time_bin"]
+    return deliver_report(report, output or scratch_path(spark, "accuracy-by-time"), keys, one_file_per="year")
 
 
 def accuracy_by_think_time_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,9 +251,16 @@ def accuracy_by_fine_bands(
     return written.select(*keys, "avg_accuracy", "n_moves").orderBy(*keys)
 
 
-def accuracy_by_phase(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:
-    """Mean move accuracy by dump year, level, thinking time and game stage."""
-    return accuracy_by_stage(read_games(spark, tables_dir, years=years))
+def accuracy_by_phase(
+    spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None, output: str | None = None
+) -> DataFrame:
+    """Mean move accuracy by dump year, level, thinking time and game stage.
+
+    Written as sorted CSV files to ``output`` (a fresh folder by default) and read back.
+    """
+    report = accuracy_by_stage(read_games(spark, tables_dir, years=years))
+    keys = ["year", "elo_band", "time_bin", "game_stage"]
+    return deliver_report(report, output or scratch_path(spark, "accuracy-by-stage"), keys)
 
 
 def accuracy_by_phase_distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:

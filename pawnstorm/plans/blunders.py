@@ -23,7 +23,9 @@ from pawnstorm.functions.timecontrol import is_timed, speed
 from pawnstorm.operators.dedupe import latest_copy, latest_facts
 from pawnstorm.operators.names import match_names
 from pawnstorm.plans import sql_fragments as _sql
+from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import read_games, read_table
+from pawnstorm.sources.reports import deliver_report
 
 REPORT_KEYS = ["Date", "PlayerElo", "TimeControlLevel"]
 
@@ -105,9 +107,15 @@ def closed_for_fair_play(players: DataFrame) -> DataFrame:
 # Job functions --------------------------------------------------------------
 
 
-def blunder_rates_by_year(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:
-    """Blunders per game by dump year, weaker player's level and speed."""
-    return blunder_rates(read_games(spark, tables_dir, years=years))
+def blunder_rates_by_year(
+    spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None, output: str | None = None
+) -> DataFrame:
+    """Blunders per game by dump year, weaker player's level and speed.
+
+    Written as one CSV file to ``output`` (a fresh folder by default) and read back.
+    """
+    report = blunder_rates(read_games(spark, tables_dir, years=years))
+    return deliver_report(report, output or scratch_path(spark, "blunder-rates"), REPORT_KEYS, single_file=True)
 
 
 def blunder_rates_timed_only(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:

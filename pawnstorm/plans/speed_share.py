@@ -22,7 +22,9 @@ from pawnstorm.functions.ratings import rating_level
 from pawnstorm.functions.timecontrol import speed
 from pawnstorm.operators.dedupe import latest_games
 from pawnstorm.plans import sql_fragments as _sql
+from pawnstorm.session import scratch_path
 from pawnstorm.sources.dumps import read_games
+from pawnstorm.sources.reports import deliver_report
 
 
 def speed_share(games: DataFrame, by: Iterable[str] = ("year",)) -> DataFrame:
@@ -47,9 +49,16 @@ def speed_share(games: DataFrame, by: Iterable[str] = ("year",)) -> DataFrame:
     )
 
 
-def speed_share_by_rating(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None) -> DataFrame:
-    """Share of each speed among each rating level's seats, per dump year."""
-    return speed_share(read_games(spark, tables_dir, years=years), by=("year",))
+def speed_share_by_rating(
+    spark: SparkSession, tables_dir: str, years: Iterable[int] | None = None, output: str | None = None
+) -> DataFrame:
+    """Share of each speed among each rating level's seats, per dump year.
+
+    Written as one CSV file per year below ``output`` (a fresh folder by default) and read back.
+    """
+    report = speed_share(read_games(spark, tables_dir, years=years), by=("year",))
+    keys = ["year", "RatingLevel", "TimeCategory"]
+    return deliver_report(report, output or scratch_path(spark, "speed-share"), keys, one_file_per="year")
 
 
 # Reference SQL (portable dialect) ------------------------------------------

@@ -30,6 +30,19 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+def deliver_report(report: DataFrame, path: str, keys: list[str], one_file_per: str | None = None, single_file: bool = False) -> DataFrame:
+    """Write a report sorted by ``keys`` and return what was written, in the same sequence.
+
+    The report is one file, one for each value of a column, or several whose
+    names follow the sequence of their rows.
+    """
+    if one_file_per:
+        write_report(report.repartition(one_file_per).sortWithinPartitions(*keys), path, partition_by=[one_file_per])
+    else:
+        write_report(report.orderBy(*keys), path, single_file)
+    return read_report(report.sparkSession, path, report.schema).select(*report.columns).orderBy(*keys)
+
+
 def export_plies(plies: DataFrame, path: str, fmt: str = "parquet", n_files: int | None = None) -> None:
     """Overwrite ``path`` with the ply table in ``n_files`` parts (Parquet or CSV).
 

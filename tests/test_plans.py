@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pawnstorm.plans import accuracy, blunders, dumps_quality, games, moves, players, speed_share
+from pawnstorm.sources.dumps import read_games
 
 
 def _plan(df) -> str:
@@ -12,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_speed_share_does_not_read_movetext(spark, sf001):
-    plan = _plan(speed_share.speed_share_by_rating(spark, sf001))
+    plan = _plan(speed_share.speed_share(read_games(spark, sf001), ["year"]))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("Moves" not in line for line in scan)
 
@@ -26,7 +27,7 @@ def test_ply_table_shuffles_games_once(spark, sf001):
 
 
 def test_blunder_report_shuffles_small_rows(spark, sf001):
-    plan = _plan(blunders.blunder_rates_by_year(spark, sf001))
+    plan = _plan(blunders.blunder_rates(read_games(spark, sf001)))
     first_exchange = plan.split("Exchange hashpartitioning(Site")[1].split("\n")[0]
     assert "Moves" not in first_exchange
 
@@ -45,10 +46,17 @@ def test_facts_replace_movetext_before_the_shuffle(spark, sf001, job):
     assert names and not any(n.startswith("Moves#") for n in names)
 
 
+@pytest.mark.parametrize(
+    "report", [blunders.blunder_rates, speed_share.speed_share, accuracy.accuracy_by_time, accuracy.accuracy_by_stage], ids=lambda f: f.__name__
+)
+def test_written_reports_have_no_python_udfs(spark, sf001, report):
+    plan = _plan(report(read_games(spark, sf001)))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
 @pytest.mark.parametrize(
     "job",
-    [blunders.blunder_rates_by_year, speed_share.speed_share_by_rating, accuracy.accuracy_by_think_time,
-     accuracy.accuracy_by_phase, games.castling_rates, moves.player_game_accuracy, players.longest_win_streaks],
+    [games.castling_rates, moves.player_game_accuracy, players.longest_win_streaks],
     ids=lambda f: f.__name__,
 )
 def test_no_python_udfs(spark, sf001, job):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pawnstorm.plans import accuracy, analyses, blunders, dumps_quality
+from pawnstorm.plans import accuracy, analyses, blunders, dumps_quality, speed_share
 from pawnstorm.sources.dumps import GAME_COLUMNS, read_games, read_monthly_files, read_table
 from pawnstorm.sources.reports import export_plies
 from tests.conftest import assert_same
@@ -51,6 +52,32 @@ def test_reports_are_sorted(spark, odd, job, keys):
     assert len(rows) > 1 and rows == sorted(rows)
 
 
+@pytest.mark.parametrize(
+    "job,keys,folders",
+    [
+        (blunders.blunder_rates_by_year, ["Date", "PlayerElo", "TimeControlLevel"], 1),
+        (speed_share.speed_share_by_rating, ["RatingLevel", "TimeCategory"], 2),
+        (accuracy.accuracy_by_think_time, ["elo_band", "time_bin"], 2),
+        (accuracy.accuracy_by_phase, ["year", "elo_band", "time_bin", "game_stage"], None),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_yearly_reports_are_written_sorted(spark, odd, tmp_path, job, keys, folders):
+    report = job(spark, odd, years=[2021, 2022], output=str(tmp_path / "out"))
+    files = sorted((tmp_path / "out").rglob("*.csv"))
+    assert folders is None or len(files) == folders
+    kinds, rows = dict(report.dtypes), 0
+    last = []
+    for file in files:
+        own = pd.read_csv(file)
+        found = [tuple(int(r[k]) if kinds[k] in ("int", "bigint") else str(r[k]) for k in keys) for _, r in own.iterrows()]
+        assert found == sorted(found)
+        assert folders or not last or not found or last[-1] <= found[0]
+        last = found or last
+        rows += len(found)
+    assert rows == report.count() > 1
+
+
 def test_monthly_files_by_path_and_wildcard(spark, odd, tmp_path):
     months = ["2019-01", "2019-02", "2020-01"]
     games = read_games(spark, odd, months=months)
