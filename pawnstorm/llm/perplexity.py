@@ -150,6 +150,18 @@ def _shorten(gram: str, length: int) -> Column:
     return F.col(gram) % F.lit(size) + F.lit(size)
 
 
+class Saved:
+    """Tables of small steps below the checkpoint folder, so that each step is a short query of its own."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, scratch_path(spark, name)
+
+    def add(self, number: int, rows: DataFrame) -> DataFrame:
+        path = f"{self.path}/step={number}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
 def count_sequences(texts: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Counts for the model: sequences of each length from one character on, and word stems.
 
@@ -158,13 +170,13 @@ def count_sequences(texts: DataFrame, labels: DataFrame) -> tuple[list[DataFrame
     All have the number of ``texts``, and stems also that of ``toxic`` ones.
     """
     found = texts.groupBy("chunk").cogroup(labels.groupBy("chunk")).applyInPandas(_count, "gram long, n long, texts long, toxic long")
-    path = scratch_path(texts.sparkSession, "perplexity-counts")
-    found.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "toxic")]).write.parquet(path)
-    found = texts.sparkSession.read.parquet(path)
+    found = found.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "texts", "toxic")])
+    saved = Saved(texts.sparkSession, "perplexity-counts")
+    found = saved.add(ORDER, found)
     levels = [found.filter("n > 0").select("gram", "n", "texts")]
     for length in range(ORDER - 1, 0, -1):
         shorter = levels[0].groupBy(_shorten("gram", length).alias("gram"))
-        levels.insert(0, shorter.agg(F.count("*").alias("n"), F.sum("texts").alias("texts")))
+        levels.insert(0, saved.add(length, shorter.agg(F.count("*").alias("n"), F.sum("texts").alias("texts"))))
     return levels, found.filter("n = 0").select("gram", "texts", "toxic")
 
 
@@ -190,20 +202,25 @@ def train(levels: list[DataFrame]) -> DataFrame:
     not seen after it) and ``texts``.  The empty sequence, with the number one,
     is as likely as any character.
     """
-    known = levels[0].sparkSession.range(1, 2).select(F.col("id").alias("gram"), F.lit(1 / ALPHABET).alias("p"), F.lit(0).cast("long").alias("texts"))
-    model, rests, shorter = known, None, known
+    spark = levels[0].sparkSession
+    saved = Saved(spark, "perplexity-model")
+    shorter = spark.range(1, 2).select(F.col("id").alias("gram"), F.lit(1 / ALPHABET).alias("p"), F.lit(0).cast("long").alias("texts"))
+    parts = [shorter]
     for length, level in enumerate(levels, 1):
-        cut = F.element_at(F.col("off"), F.least(F.lit(3), "n").cast("int"))
-        own = level.withColumn("off", discounts(level).scalar()).select("gram", "n", "texts", cut.alias("cut"), F.shiftright("gram", 12).alias("before"))
-        after = own.groupBy("before").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("rest"))
-        left = after.select(F.col("before").alias("gram"), "rest")
-        rests = left if rests is None else rests.unionByName(left)
+        off = discounts(level).first()[0]
+        cut = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
+        own = level.select("gram", "n", "texts", cut.alias("cut"), F.shiftright("gram", 12).alias("before"))
+        after = saved.add(10 + length, own.groupBy("before").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("rest")))
         lower = shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
         found = own.join(after, "before").withColumn("suffix", _shorten("gram", length - 1)).join(lower, "suffix")
-        shorter = found.select("gram", ((F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * F.col("lower")).alias("p"), "texts")
-        model = model.unionByName(shorter)
-    # The beginning of a text is only ever seen as a history.
-    return model.join(rests, "gram", "full").fillna(0, ["texts"])
+        p = (F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * F.col("lower")
+        shorter = saved.add(length, found.select("gram", p.alias("p"), "texts"))
+        parts += [shorter, after.select(F.col("before").alias("gram"), "rest")]
+    model = parts[0]
+    for part in parts[1:]:
+        model = model.unionByName(part, allowMissingColumns=True)
+    # The beginning of a text is only ever seen as a history, and has no probability.
+    return saved.add(0, model.groupBy("gram").agg(*[F.max(c).alias(c) for c in ("p", "texts", "rest")]).fillna(0, ["texts"]))
 
 
 def _requests(ranges: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
