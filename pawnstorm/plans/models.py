@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.functions.dates import start_time
+from pawnstorm.functions.dates import in_utc, start_time
 from pawnstorm.functions.scoring import white_points
 from pawnstorm.functions.timecontrol import base_seconds, increment_seconds, speed
 from pawnstorm.operators.dedupe import latest_games
@@ -86,7 +86,7 @@ def _features(games: DataFrame) -> DataFrame:
         F.col("BlackTitle").isNotNull().cast("double").alias("b_titled"),
         F.log1p(F.coalesce(base_seconds("TimeControl"), F.lit(0)).cast("double")).alias("log_base"),
         F.log1p(F.coalesce(increment_seconds("TimeControl"), F.lit(0)).cast("double")).alias("log_inc"),
-        (F.hour(start_time()).cast("double") / 24.0).alias("hour"),
+        (F.hour(in_utc(start_time())).cast("double") / 24.0).alias("hour"),
         speed("TimeControl").alias("speed"),
         event_kind().alias("kind"),
     )
