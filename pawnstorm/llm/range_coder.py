@@ -1,167 +1,188 @@
-"""Adaptive range coder for blocks of token ids, many blocks side by side.
+"""Adaptive range coder for blocks of token ids.
 
-Ids are predicted from what followed the last two ids (order 2), the last id
-(order 1) and from the id before it (order 0), each as last seen in the block.
-One symbol says which prediction came true; its frequencies mix counts of the
-whole block with counts for the present context, which is the pattern of
-predictions that agree with each other and the symbol before.  Ids that no one
-predicted are kept as they are, two bytes each, behind the code.
+Every id is coded with a mix of three predictions that learn as the block goes
+on: the id that last followed the same two ids (order 2), the one that last
+followed the same id (order 1), and how often each id has occurred (order 0).
+How far each is trusted depends on how often it was right lately, counted apart
+for guesses that agree or differ and for what was right one id earlier.
 
 A block starts with fresh tables and has its own checksum, so each can be read
-alone.  All blocks of a call advance together, one id per step, as arrays.
+alone.  It is cut into lanes of ``STEPS`` ids that advance together as arrays
+and learn from each other, each with a range and code words of its own.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 
-BLOCK = 2048
-_TOP, _BOTTOM, _MASK = np.uint64(1 << 24), np.uint64(1 << 16), np.uint64(0xFFFFFFFF)
-_EIGHT, _BYTE = np.uint64(8), np.uint64(24)
-_SLOTS = 2048
-_ROUNDS = 4
+STEPS = 256
+BLOCK = 4096 * STEPS
+_IDS = 1 << 16
+_PAIRS = 1 << 18
+# Weight of one occurrence, where an id never seen has weight 1.
+_SEEN = 16
+# Steps after which the weights of ids are summed up again.
+_REFRESH = 4
+# Code words have 16 bits: the top one is final once both ends of a range share it.
+_WORD, _TOP = np.uint64(16), np.uint64(48)
+_SETTLED, _NARROW = np.uint64(1 << 48), np.uint64(1 << 40)
+# An id's share of a range never falls below 2**-36, and a range that is cut loses less than three words.
+_MOST_WORDS = 6
 
 
 class _Model:
-    """Predictions and symbol counts of every block at one position."""
-
-    def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.pairs = np.zeros((blocks, _SLOTS), np.int32)
-        self.singles = np.zeros((blocks, _SLOTS), np.int32)
-        self.last = np.zeros(blocks, np.int64)
-        self.before = np.zeros(blocks, np.int64)
-        self.symbol = np.full(blocks, 3)
-        self.overall = np.ones((blocks, 4), np.int64)
-        self.context = np.ones((blocks, 16, 4), np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The three predictions of the first ``n`` blocks, and cumulated frequencies of the four symbols."""
-        rows, last, before = self.rows[:n], self.last[:n], self.before[:n]
-        self.at_two = (last * 40503 + before * 30011) % _SLOTS
-        self.at_one = last % _SLOTS
-        guesses = np.stack([self.pairs[rows, self.at_two], self.singles[rows, self.at_one], before])
-        self.now = self.symbol[:n] * 4 + (guesses[0] == guesses[1]) * 2 + (guesses[1] == guesses[2])
-        mixed = self.overall[:n] + 4 * self.context[rows, self.now]
-        cumulated = np.zeros((n, 5), np.uint64)
-        np.cumsum(mixed, axis=1, out=cumulated[:, 1:], dtype=np.uint64)
-        return guesses, cumulated
-
-    def learn(self, n: int, ids: np.ndarray, symbols: np.ndarray) -> None:
-        rows = self.rows[:n]
-        self.pairs[rows, self.at_two] = ids
-        self.singles[rows, self.at_one] = ids
-        self.overall[rows, symbols] += 1
-        self.context[rows, self.now, symbols] += 1
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
-        self.symbol[:n] = symbols
-
-
-def _unsettled(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks whose top byte is final, or whose range is too narrow and has to be cut."""
-    same = (low ^ ((low + width) & _MASK)) < _TOP
-    same &= (low + width) <= _MASK
-    return same, ~same & (width < _BOTTOM)
-
-
-def encode_blocks(blocks: list[np.ndarray]) -> list[tuple[bytes, bytes]]:
-    """Code and unpredicted ids of each block of ids below 65,536; longest blocks first."""
-    count = len(blocks)
-    sizes = np.array([len(b) for b in blocks])
-    ids = np.zeros((count, max(1, sizes.max(initial=0))), np.int64)
-    for i, block in enumerate(blocks):
-        ids[i, : len(block)] = block
-    out = np.zeros((count, 3 * ids.shape[1] + 8), np.uint8)
-    plain = np.zeros(ids.shape, bool)
-    used = np.zeros(count, np.int64)
-    low, width = np.zeros(count, np.uint64), np.full(count, _MASK)
-    model = _Model(count)
-
-    def put(n: int, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        part = width[:n] // total
-        a, w = low[:n] + part * start, part * size
-        for _ in range(_ROUNDS):
-            same, narrow = _unsettled(a, w)
-            w = np.where(narrow, (~a + np.uint64(1)) & (_BOTTOM - np.uint64(1)), w)
-            move = same | narrow
-            if not move.any():
-                break
-            moved = move.nonzero()[0]
-            out[moved, used[moved]] = (a[move] >> _BYTE).astype(np.uint8)
-            used[moved] += 1
-            a = np.where(move, (a << _EIGHT) & _MASK, a)
-            w = np.where(move, (w << _EIGHT) & _MASK, w)
-        low[:n], width[:n] = a, w
-
-    for step in range(sizes.max(initial=0)):
-        n = int(np.searchsorted(-sizes, -step, "left"))
-        now = ids[:n, step]
-        guesses, cumulated = model.predict(n)
-        hit = guesses == now
-        symbols = np.where(hit.any(axis=0), hit.argmax(axis=0), 3)
-        who = model.rows[:n]
-        start = cumulated[who, symbols]
-        put(n, start, cumulated[who, symbols + 1] - start, cumulated[:, 4])
-        plain[:n, step] = symbols == 3
-        model.learn(n, now, symbols)
-    for _ in range(4):
-        out[model.rows, used] = (low >> _BYTE).astype(np.uint8)
-        used += 1
-        low = (low << _EIGHT) & _MASK
-    return [(out[i, : used[i]].tobytes(), ids[i, plain[i]].astype("<u2").tobytes()) for i in range(count)]
-
-
-def decode_blocks(codes: list[tuple[bytes, bytes]], sizes: np.ndarray) -> list[np.ndarray]:
-    """Inverse of :func:`encode_blocks`; ``sizes`` are the numbers of ids, longest first.
-
-    A damaged code gives wrong ids, which their checksum shows.
+    """What a block has taught so far, and where each of its lanes stands."""
+
+    def __init__(self, lanes: int):
+        self.after_one = np.zeros(_IDS, np.int64)
+        self.after_two = np.zeros(_PAIRS, np.int64)
+        self.last = np.zeros(lanes, np.int64)
+        self.before = np.zeros(lanes, np.int64)
+        self.outcome = np.full(lanes, 2)
+        self.outcomes = np.ones((6, 3), np.int64)
+        self.weights = np.ones(_IDS, np.int64)
+        self.sums = np.zeros(_IDS + 1, np.uint64)
+        self.waiting: list[np.ndarray] = []
+        self._sum_up()
+
+    def _sum_up(self) -> None:
+        if self.waiting:
+            self.weights += _SEEN * np.bincount(np.concatenate(self.waiting), minlength=_IDS)
+            self.waiting = []
+        np.cumsum(self.weights, out=self.sums[1:], dtype=np.uint64)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Guesses of order 2 and 1, and the trust in order 2, 1 and 0 by lane."""
+        self.pair = (self.last * 40503 + self.before * 30011) & (_PAIRS - 1)
+        two, one = self.after_two[self.pair], self.after_one[self.last]
+        self.context = self.outcome * 2 + (two == one)
+        trust = self.outcomes * 4000 // self.outcomes.sum(axis=1, keepdims=True) + 1
+        return two, one, trust.astype(np.uint64).T[:, self.context]
+
+    def interval(self, ids: np.ndarray, outcome: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each lane's id among ``trust.sum() * sums[-1]`` parts: order 2 first, order 0 last."""
+        total = self.sums[-1]
+        start, size = np.zeros(len(ids), np.uint64), trust[0] * total
+        one, rest = (outcome == 1).nonzero()[0], (outcome == 2).nonzero()[0]
+        start[one], size[one] = size[one], trust[1, one] * total
+        at, weight = self.sums[ids[rest]], trust[2, rest]
+        start[rest] = size[rest] + trust[1, rest] * total + at * weight
+        size[rest] = (self.sums[ids[rest] + 1] - at) * weight
+        return start, size
+
+    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+        self.after_two[self.pair] = ids
+        self.after_one[self.last] = ids
+        self.outcomes += np.bincount(self.context * 3 + outcome, minlength=18).reshape(6, 3)
+        self.before, self.last, self.outcome = self.last, ids, outcome
+        self.waiting.append(ids)
+        if len(self.waiting) == _REFRESH:
+            self._sum_up()
+
+
+class _Ranges:
+    """The range of each lane."""
+
+    def __init__(self, lanes: int):
+        self.low = np.zeros(lanes, np.uint64)
+        self.width = np.full(lanes, ~np.uint64(0))
+
+    def narrow(self, part: np.ndarray, start: np.ndarray, size: np.ndarray, shift: Callable[[np.ndarray], None]) -> None:
+        """Keep ``size`` parts from ``start`` on; ``shift`` is called with lanes whose top word is final."""
+        self.low += part * start
+        self.width = part * size
+        lanes = self._ready(self.low, self.width).nonzero()[0]
+        while len(lanes):
+            shift(lanes)
+            low, width = self.low[lanes], self.width[lanes]
+            # A narrow range across a border ends there, so that its top word is final too.
+            crosses = (low ^ (low + width)) >= _SETTLED
+            width = np.where(crosses, (~low + np.uint64(1)) & (_NARROW - np.uint64(1)), width) << _WORD
+            low = low << _WORD
+            self.low[lanes], self.width[lanes] = low, width
+            lanes = lanes[self._ready(low, width)]
+
+    @staticmethod
+    def _ready(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+        return ((low ^ (low + width)) < _SETTLED) | (width < _NARROW)
+
+
+def _lanes(size: int) -> int:
+    return -(-size // STEPS)
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code of up to ``BLOCK`` ids below 65,536: the lanes' numbers of words, then their words."""
+    lanes = _lanes(len(ids))
+    # The last lane is filled up with zeros, which cost next to nothing.
+    steps = np.zeros(lanes * STEPS, np.int64)
+    steps[: len(ids)] = ids
+    steps = np.ascontiguousarray(steps.reshape(lanes, STEPS).T)
+    words = np.zeros((lanes, _MOST_WORDS * STEPS + 2), np.uint16)
+    used = np.zeros(lanes, np.int64)
+    model, ranges = _Model(lanes), _Ranges(lanes)
+
+    def write(moved: np.ndarray) -> None:
+        words[moved, used[moved]] = ranges.low[moved] >> _TOP
+        used[moved] += 1
+
+    for now in steps if lanes else ():
+        two, one, trust = model.predict()
+        outcome = np.where(two == now, 0, np.where(one == now, 1, 2))
+        start, size = model.interval(now, outcome, trust)
+        ranges.narrow(ranges.width // (trust.sum(axis=0) * model.sums[-1]), start, size, write)
+        model.learn(now, outcome)
+    # Two more words name a point inside the range, whatever follows them.
+    end = (ranges.low >> np.uint64(32)) + np.uint64(1)
+    rows = np.arange(lanes)
+    words[rows, used] = end >> _WORD
+    words[rows, used + 1] = end & np.uint64(0xFFFF)
+    used += 2
+    return used.astype("<u2").tobytes() + words[np.arange(words.shape[1]) < used[:, None]].astype("<u2").tobytes()
+
+
+def decode_block(code: bytes, size: int) -> np.ndarray:
+    """Inverse of :func:`encode_block` for a block of ``size`` ids.
+
+    A damaged code gives wrong ids, which their checksum shows, or raises ``ValueError``.
     """
-    count = len(codes)
-    data = np.zeros((count, max((len(c) for c, _ in codes), default=0) + 8), np.uint8)
-    others = np.zeros((count, max((len(p) // 2 for _, p in codes), default=0) + 1), np.int64)
-    for i, (code, plain) in enumerate(codes):
-        data[i, : len(code)] = np.frombuffer(code, np.uint8)
-        others[i, : len(plain) // 2] = np.frombuffer(plain, "<u2")
-    next_other = np.zeros(count, np.int64)
-    used = np.full(count, 4)
-    value = data[:, :4].astype(np.uint64) @ np.array([1 << 24, 1 << 16, 1 << 8, 1], np.uint64)
-    low, width = np.zeros(count, np.uint64), np.full(count, _MASK)
-    ids = np.zeros((count, max(1, sizes.max(initial=0))), np.uint16)
-    model = _Model(count)
-
-    def take(n: int, part: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        a, w, v = low[:n] + part * start, part * size, value[:n]
-        for _ in range(_ROUNDS):
-            same, narrow = _unsettled(a, w)
-            w = np.where(narrow, (~a + np.uint64(1)) & (_BOTTOM - np.uint64(1)), w)
-            move = same | narrow
-            if not move.any():
-                break
-            moved = move.nonzero()[0]
-            v[move] = ((v[move] << _EIGHT) & _MASK) | data[moved, np.minimum(used[moved], data.shape[1] - 1)]
-            used[moved] += 1
-            a = np.where(move, (a << _EIGHT) & _MASK, a)
-            w = np.where(move, (w << _EIGHT) & _MASK, w)
-        low[:n], width[:n] = a, w
-
-    for step in range(sizes.max(initial=0)):
-        n = int(np.searchsorted(-sizes, -step, "left"))
-        guesses, cumulated = model.predict(n)
-        who = model.rows[:n]
-        part = width[:n] // cumulated[:, 4]
-        point = (value[:n] - low[:n]) // part
-        symbols = (point[:, None] >= cumulated[:, 1:4]).sum(axis=1)
-        start = cumulated[who, symbols]
-        take(n, part, start, cumulated[who, symbols + 1] - start)
-        plain = symbols == 3
-        now = np.where(plain, others[who, np.minimum(next_other[:n], others.shape[1] - 1)], guesses[np.minimum(symbols, 2), who])
-        next_other[:n] += plain
-        ids[:n, step] = now
-        model.learn(n, now, symbols)
-    return [ids[i, :size] for i, size in enumerate(sizes)]
+    lanes = _lanes(size)
+    data = np.frombuffer(code, "<u2")
+    lengths = data[:lanes].astype(np.int64)
+    if len(data) != lanes + lengths.sum() or lengths.max(initial=0) > _MOST_WORDS * STEPS + 2:
+        raise ValueError("the code of a block is damaged")
+    words = np.zeros((lanes, int(lengths.max(initial=0)) + 4), np.uint64)
+    words[np.arange(words.shape[1]) < lengths[:, None]] = data[lanes:]
+    used = np.full(lanes, 4)
+    value = np.zeros(lanes, np.uint64)
+    for i in range(4):
+        value = (value << _WORD) | words[:, i]
+    steps = np.zeros((STEPS, lanes), np.int64)
+    model, ranges = _Model(lanes), _Ranges(lanes)
+
+    def read(moved: np.ndarray) -> None:
+        value[moved] = (value[moved] << _WORD) | words[moved, np.minimum(used[moved], words.shape[1] - 1)]
+        used[moved] += 1
+
+    for step in range(STEPS if lanes else 0):
+        two, one, trust = model.predict()
+        total = model.sums[-1]
+        first, other = trust[0] * total, trust[1] * total
+        whole = trust.sum(axis=0) * total
+        part = ranges.width // whole
+        point = np.minimum((value - ranges.low) // part, whole - np.uint64(1))
+        outcome = (point >= first).astype(np.int64) + (point >= first + other)
+        now = np.where(outcome == 0, two, one)
+        rest = (outcome == 2).nonzero()[0]
+        among = (point[rest] - first[rest] - other[rest]) // trust[2, rest]
+        now[rest] = np.searchsorted(model.sums, among, "right") - 1
+        ranges.narrow(part, *model.interval(now, outcome, trust), read)
+        steps[step] = now
+        model.learn(now, outcome)
+    return steps.T.reshape(-1)[:size].astype(np.uint16)
 
 
 def checksum(ids: np.ndarray) -> int:

@@ -7,9 +7,8 @@ its length in bytes and its checksum.  Segments are rows of a Parquet table, so
 any storage that Spark reaches will do.
 
 The file format of a segment's payload, all numbers little-endian: ``TOKB``,
-the number of blocks, then for each block four unsigned 32-bit integers (number
-of ids, bytes of code, bytes of unpredicted ids, CRC-32 of all ids), then the
-blocks one after the other, each with its code and its unpredicted ids.
+the number of blocks, then for each block three unsigned 32-bit integers (number
+of ids, bytes of code, CRC-32 of the ids), then the codes one after the other.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pawnstorm.llm.range_coder import BLOCK, checksum, decode_blocks, encode_blocks
+from pawnstorm.llm.range_coder import BLOCK, checksum, decode_block, encode_block
 from pawnstorm.session import scratch_path
 
 MAGIC = b"TOKB"
@@ -65,9 +64,9 @@ def _word_ids(tokenizer: str) -> _WordIds:
 def pack_segment(ids: np.ndarray) -> bytes:
     """File format of a run of ids."""
     blocks = [ids[i : i + BLOCK] for i in range(0, len(ids), BLOCK)]
-    codes = encode_blocks(blocks)
-    index = np.array([(len(b), len(c), len(p), checksum(b)) for b, (c, p) in zip(blocks, codes)], "<u4")
-    return MAGIC + np.array(len(blocks), "<u4").tobytes() + index.tobytes() + b"".join(c + p for c, p in codes)
+    codes = [encode_block(b) for b in blocks]
+    index = np.array([(len(b), len(c), checksum(b)) for b, c in zip(blocks, codes)], "<u4")
+    return MAGIC + np.array(len(blocks), "<u4").tobytes() + index.tobytes() + b"".join(codes)
 
 
 def unpack_segment(payload: bytes) -> np.ndarray:
@@ -75,14 +74,14 @@ def unpack_segment(payload: bytes) -> np.ndarray:
     if payload[:4] != MAGIC:
         raise ValueError("not a token-id segment")
     count = int(np.frombuffer(payload, "<u4", 1, 4)[0])
-    index = np.frombuffer(payload, "<u4", 4 * count, 8).reshape(-1, 4).astype(np.int64)
-    ends = (8 + 16 * count + np.cumsum(index[:, 1] + index[:, 2])).tolist()
-    sizes = index[:, 1:3].tolist()
-    codes = [(payload[e - p - c : e - p], payload[e - p : e]) for e, (c, p) in zip(ends, sizes)]
-    blocks = decode_blocks(codes, index[:, 0])
-    for number, (block, wanted) in enumerate(zip(blocks, index[:, 3])):
+    index = np.frombuffer(payload, "<u4", 3 * count, 8).reshape(-1, 3).tolist()
+    at, blocks = 8 + 12 * count, []
+    for number, (size, length, wanted) in enumerate(index):
+        block = decode_block(payload[at : at + length], size)
         if checksum(block) != wanted:
             raise ValueError(f"block {number} is damaged")
+        blocks.append(block)
+        at += length
     return np.concatenate(blocks) if blocks else np.empty(0, np.uint16)
 
 

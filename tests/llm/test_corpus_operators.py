@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -311,14 +312,25 @@ def test_languages_and_spans_of_held_out_texts(spark):
 
 def test_range_coder_round_trip_and_damage():
     rng = np.random.default_rng(1)
-    ids = np.concatenate([rng.zipf(1.3, 5000) % 65536, np.zeros(3000), np.tile([5, 6, 7], 700)]).astype(np.uint16)
+    ids = np.concatenate([rng.zipf(1.3, 50_000) % 65536, np.zeros(3000), np.tile([5, 6, 7], 700)]).astype(np.uint16)
     payload = token_files.pack_segment(ids)
-    assert (token_files.unpack_segment(payload) == ids).all() and len(payload) < 2 * len(ids)
-    assert len(range_coder.encode_blocks([np.zeros(2048, np.uint16)])[0][0]) < 100
-    damaged = bytearray(payload)
-    damaged[-1] ^= 1
-    with pytest.raises(ValueError):
-        token_files.unpack_segment(bytes(damaged))
+    assert (token_files.unpack_segment(payload) == ids).all()
+    assert len(payload) < len(zlib.compress(ids.tobytes()))
+    assert len(range_coder.encode_block(np.zeros(2048, np.uint16))) < 100
+    for at in (-9, len(payload) // 2):
+        damaged = bytearray(payload)
+        damaged[at] ^= 64
+        with pytest.raises(ValueError):
+            token_files.unpack_segment(bytes(damaged))
+
+
+def test_range_coder_takes_blocks_of_any_size(monkeypatch):
+    rng = np.random.default_rng(2)
+    noise = rng.integers(0, 65536, 3 * range_coder.STEPS + 7).astype(np.uint16)
+    for size in (0, 1, 2, range_coder.STEPS, range_coder.STEPS + 1, len(noise)):
+        assert (range_coder.decode_block(range_coder.encode_block(noise[:size]), size) == noise[:size]).all()
+    monkeypatch.setattr(token_files, "BLOCK", 500)
+    assert (token_files.unpack_segment(token_files.pack_segment(noise)) == noise).all()
 
 
 def test_token_files_hold_all_documents_in_sequence(spark, tmp_path, monkeypatch):
