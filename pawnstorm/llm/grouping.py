@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A group with more than this share of all rows is joined by broadcast: there are at most 200.
 HEAVY_SHARE = 1 / 200
 LEAST_HEAVY = 1000
+# Bits that mark ids: 8 MB.
+MARKS = 1 << 26
 
 
 def join_groups(rows: DataFrame, found: DataFrame, key: list[str], total: int) -> DataFrame:
@@ -27,6 +29,26 @@ def join_groups(rows: DataFrame, found: DataFrame, key: list[str], total: int) -
     return rows.join(heavy, key).unionByName(light)
 
 
+def without_most_strangers(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Drop most rows whose ``column`` is not among ``ids``, before anything is shuffled.
+
+    A join by id still has to follow: ids are marked by hash in a bitmap of
+    ``MARKS`` bits, so a few strangers stay.  The bitmap is broadcast; its size
+    (8 MB at most) does not depend on the data.  With very many ids more
+    strangers stay, which costs time but never a row that is wanted.
+    """
+    spot = "pmod(xxhash64({}), {}L)"
+    spots = ids.select(F.expr(spot.format(ids.columns[0], MARKS)).alias("_spot"))
+    # Numbers move to their bucket, not half-filled bitmaps of every task.
+    dealt = spots.withColumn("_bucket", F.bitmap_bucket_number("_spot")).repartition("_bucket")
+    marks = dealt.groupBy("_bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("_spot")).alias("_marks"))
+    own = rows.withColumn("_spot", F.expr(spot.format(column, MARKS)))
+    place = F.bitmap_bit_position("_spot")
+    byte = F.conv(F.hex(F.substring("_marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    return own.join(F.broadcast(marks), (F.bitmap_bucket_number("_spot") == F.col("_bucket")) & marked, "left_semi").drop("_spot")
+
+
 def meet(df: DataFrame, group: str, member: str, weight: Column, capacity: int, total: int) -> DataFrame:
     """Repeat rows so that any two rows of a group meet in one bounded unit of work.
 

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawnstorm.llm.components import connected_components
-from pawnstorm.llm.grouping import by_unit, groups, join_groups, meet
+from pawnstorm.llm.grouping import by_unit, groups, join_groups, meet, without_most_strangers
 from pawnstorm.llm.shingles import shingle_hashes
 from pawnstorm.session import RoundTables
 
@@ -171,7 +171,8 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = 80) ->
     members = copies.filter("doc_id = first").join(cells, F.col("doc_id") == F.col("id"))
     members = saved.save(members.select("doc_id", "n_shingles", F.col("component_id").alias("cell")).distinct(), pinned=True)
     units = meet(members, "cell", "doc_id", F.col("n_shingles"), CELL_SHINGLES, total).withColumnRenamed("doc_id", "id")
-    texts = documents.select("doc_id", "text").join(units, F.col("doc_id") == F.col("id"))
+    candidates = without_most_strangers(documents.select("doc_id", "text"), "doc_id", members.select("doc_id"))
+    texts = candidates.join(units, F.col("doc_id") == F.col("id"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for unit in groups(batches):

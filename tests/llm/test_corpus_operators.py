@@ -83,6 +83,17 @@ def test_heavy_groups_join_like_light_ones(spark, monkeypatch):
     assert parts == {i: 2 for i in range(5, 40)} | {51: 50}
 
 
+def test_few_strangers_stay_and_no_wanted_row_goes(spark, monkeypatch):
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    rows = rows.unionByName(spark.createDataFrame([(None, "y")], "doc_id long, text string"))
+    ids = rows.filter("doc_id % 10 = 0").select("doc_id")
+    wanted = set(range(0, 5000, 10))
+    kept = {r.doc_id for r in grouping.without_most_strangers(rows, "doc_id", ids).collect()}
+    assert wanted <= kept and len(kept) < 520
+    monkeypatch.setattr(grouping, "MARKS", 64)
+    assert wanted <= {r.doc_id for r in grouping.without_most_strangers(rows, "doc_id", ids).collect()}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(5, 5), (None, 3)]
     found = connected_components(spark, spark.createDataFrame(edges, "a long, b long")).collect()
