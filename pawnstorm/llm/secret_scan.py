@@ -5,17 +5,18 @@ Three kinds are reported wherever they stand: values assigned to a name like
 
 Many credentials come in parts that mean little alone: an identifier, a secret
 of random characters, and the address of the service.  Such weak parts are
-reported only when a complementary part stands in the same scope.  A scope is
-a stretch of text of fixed length, and a part belongs to every scope that its
-interval touches, widened by half a scope on each side; two parts link when
-they share a scope.  Linking by scope numbers is linear in the number of parts
-and never forms pairs.
+reported only when a complementary part stands in their scope: the part's own
+interval and ``SCOPE`` characters on each side.  The parts of a text are joined
+by a sweep over their sorted intervals in both directions, which remembers only
+the nearest complement and never forms pairs.
 
 Everything is a column expression over one row, so the scan needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ KEY_PART = (
     f"|{_MIXED}[A-Za-z0-9+/]{{40}}(?![={_KEY}])|({_MIXED}[{_KEY}]{{24,}}+={{0,2}})"
 )
 ENDPOINT_PART = r"(?:https?|s3|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9._~:/@%-]+"
+# Characters between a part and its complement.
 SCOPE = 400
 
 KINDS = ["assign", "access", "hex", "part_secret", "part_endpoint"]
@@ -73,23 +75,37 @@ def spans(text: str, pattern: str, kind: int, value: int = 0, least: int = 0) ->
     return F.when(F.size(found) > 0, walked).otherwise(nothing)
 
 
-def _scopes(parts: Column) -> Column:
-    """Numbers of the scopes that each part belongs to, without repeats."""
-    return F.array_distinct(F.flatten(F.transform(parts, _scopes_of)))
+def _sweep(items: Column, edge: Callable[[Column, Column], Column], gap: Callable[[Column, Column], Column]) -> Column:
+    """Weak parts among ``items`` whose ``gap`` to the complements passed so far is within the scope.
+
+    ``edge`` carries on the position at which the nearest complement ends, from
+    the one before (null at first) and the next complement.
+    """
 
+    def step(done: Column, x: Column) -> Column:
+        span = F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))
+        near = x["weak"] & (gap(x, done["edge"]) <= SCOPE)
+        return F.struct(
+            F.when(x["weak"], done["edge"]).otherwise(edge(done["edge"], x)).alias("edge"),
+            F.when(near, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
+        )
 
-def _scopes_of(part: Column) -> Column:
-    first = F.floor(F.greatest(F.lit(0), part["start"] - SCOPE // 2) / SCOPE)
-    return F.sequence(first, F.floor((part["end"] + SCOPE // 2) / SCOPE))
+    start = F.struct(F.lit(None).cast("int").alias("edge"), F.array().cast(_SPANS).alias("spans"))
+    return F.aggregate(items, start, step, lambda done: done["spans"])
 
 
 def _beside(parts: str, complements: Column) -> Column:
-    """Parts that share a scope with one of ``complements``."""
-    common = F.array_intersect(_scopes(F.col(parts)), _scopes(complements))
-    return F.when(
-        (F.size(parts) > 0) & (F.size(complements) > 0),
-        F.filter(parts, lambda part: F.arrays_overlap(_scopes_of(part), common)),
-    ).otherwise(F.array().cast(_SPANS))
+    """Parts with one of ``complements`` in their scope."""
+
+    def marked(spans_found: Column, weak: bool) -> Column:
+        return F.transform(spans_found, lambda s: F.struct(s["start"], s["end"], s["kind"], F.lit(weak).alias("weak")))
+
+    items = F.array_sort(F.concat(marked(F.col(parts), True), marked(complements, False)))
+    before = _sweep(items, lambda edge, x: F.greatest(edge, x["end"]), lambda x, edge: x["start"] - edge)
+    behind = _sweep(F.reverse(items), lambda edge, x: F.least(edge, x["start"]), lambda x, edge: edge - x["end"])
+    return F.when((F.size(parts) > 0) & (F.size(complements) > 0), F.array_union(before, behind)).otherwise(
+        F.array().cast(_SPANS)
+    )
 
 
 def scan_secrets(documents: DataFrame) -> DataFrame:

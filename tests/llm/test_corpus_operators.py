@@ -244,6 +244,35 @@ def test_secret_parts_of_any_length_and_addresses_beside_secrets(spark):
     assert clean[8:10] == ["[secret] [secret]"] * 2 and clean[10:12] == texts[10:12] and keys[2] not in clean[12]
 
 
+def test_parts_link_by_their_distance_alone(spark):
+    # All credentials are made up for the test.
+    access, part = "AKIA" + "A1B2C3D4E5F6", "aB3" * 13 + "x"
+    cases = [(at, gap, swap) for at in range(0, 900, 149) for gap in (1, 399, 400, 401, 600) for swap in (False, True)]
+    texts = []
+    for at, gap, swap in cases:
+        first, second = (part, access) if swap else (access, part)
+        texts.append("." * at + first + " " * gap + second)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {s.kind for s in r.secret_spans} for r in secret_scan.scan_secrets(frame).collect()}
+    assert [3 in found[i] for i in range(len(cases))] == [gap <= secret_scan.SCOPE for _, gap, _ in cases]
+
+
+def test_base_spans_match_a_plain_search(spark):
+    # All credentials are made up for the test.
+    rng = random.Random(8)
+    bits = ["password", "API_KEY", "apikey", "Secret", "token", '"', "'", " ", ": ", "=", "AKIA", "A1B2C3D4E5F6", "é", "0123abcd" * 3, "deadbeef", "short", "\n", "x.y/z+w="]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(300)]
+    patterns = [
+        (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
+        (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+        (r"[0-9a-f]+", lambda m: len(m[0]) >= 32),
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in secret_scan.scan_secrets(frame).collect():
+        wanted = [(m.start(), kind, m.end()) for kind, (p, holds) in enumerate(patterns) for m in re.finditer(p, r.text) if holds(m)]
+        assert [tuple(s) for s in r.base_spans] == sorted(wanted)
+
+
 def test_quality_model_rejects_junk(spark):
     rng = random.Random(2)
     parts = ["ba", "do", "ri", "mel", "tan", "so"]
