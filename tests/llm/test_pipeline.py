@@ -5,6 +5,8 @@ All texts and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +63,17 @@ def test_stages_take_an_empty_table(spark, docs):
     empty = docs.filter(F.lit(False))
     for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mask_secrets, corpus_pipeline.mix, corpus_pipeline.tokenize):
         assert stage(spark, empty, "").count() == 0
+
+
+def test_improbable_texts_go_and_trusted_ones_stay(spark, docs, tmp_path):
+    rng = random.Random(4)
+    common = "the river was wide and slow in summer when boats came down from old towns with wood and grain".split()
+    rows = [(i, " ".join(rng.choices(common, k=80)), "en") for i in range(100, 160)]
+    rows += [(i, "".join(rng.choices("#$%xqzj0189", k=400)), "en") for i in range(200, 206)] + [(7, None, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("keep", F.lit(0))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100, 150)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_poor_texts(spark, texts, str(tmp_path))
+    assert kept.columns == texts.columns
+    ids = {r.doc_id for r in kept.collect()}
+    assert not ids & set(range(200, 206)) and len(ids & set(range(100, 160))) >= 57
