@@ -9,10 +9,11 @@ How it works:
 
 1. Documents with equal shingle sets collapse into one representative.
 2. Representatives that share a band of minimum hashes fall into one cell.
-   Sets of up to 100 shingles use their first hashes instead, of which any
-   pair over the threshold shares one.  A pair of larger sets exactly at the
-   threshold is missed by all bands with a probability of about one in a
-   million; more similar pairs far less often.
+   Sets of up to 100 shingles use their rarest shingles instead, of which any
+   pair over the threshold shares one.  Lines that many texts repeat would
+   otherwise chain unrelated documents into cells that grow with the corpus.
+   A pair of larger sets exactly at the threshold is missed by all bands with
+   a probability of about one in a million; more similar pairs far less often.
 3. Inside a cell, shingles are hashed into groups and each document becomes
    the point of its group counts.  The points are packed into an R-tree.  The
    overlap of two documents, or of two boxes of documents, is at most the sum
@@ -51,21 +52,36 @@ _starts = np.random.default_rng(20).integers(0, 2**64, BANDS * ROWS, np.uint64)
 _band_salt = np.random.default_rng(21).integers(0, 2**64, (BANDS, ROWS), np.uint64) | np.uint64(1)
 
 
-def cell_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two similar sets share at least one.
+def band_keys(hashes: np.ndarray) -> np.ndarray:
+    """Keys of which two similar sets of more than ``SHORT`` members share at least one.
 
     A minimum hash is the first member at or after a random point of the hash
     circle: two sets agree on it with the probability of their similarity,
     and a sorted set answers it with a binary search.
     """
-    keys = []
-    size = len(hashes)
-    if size * percent <= SHORT * 100:
-        keys.append(hashes[: size - (size * percent + 99) // 100 + 1])
-    if size > SHORT:
-        minima = hashes[np.searchsorted(hashes, _starts) % size].reshape(BANDS, ROWS)
-        keys.append((minima * _band_salt).sum(axis=1, dtype=np.uint64))
-    return np.concatenate(keys).view(np.int64)
+    if len(hashes) <= SHORT:
+        return np.empty(0, np.int64)
+    minima = hashes[np.searchsorted(hashes, _starts) % len(hashes)].reshape(BANDS, ROWS)
+    return (minima * _band_salt).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
+def rare_keys(sets: DataFrame, percent: int, total: int) -> DataFrame:
+    """The rarest shingles of each set, of which two similar sets share at least one.
+
+    ``sets`` has ``doc_id, digest, n_shingles, shingles``; returns ``doc_id, key``.
+    Shingles of a single set come first in the order but match nothing, so they
+    are counted and not returned.
+    """
+    members = sets.select("doc_id", "digest", "n_shingles", F.explode("shingles").alias("key"))
+    counts = members.groupBy("key").agg(F.count("*").alias("frequency")).filter("frequency > 1")
+    shared = join_groups(members, counts.withColumn("group_rows", F.col("frequency")), ["key"], total)
+    ordered = shared.groupBy("doc_id", "digest", "n_shingles").agg(
+        F.sort_array(F.collect_list(F.struct("frequency", "key"))).alias("found")
+    )
+    # All but this many members may be missing from a similar set.
+    needed = F.ceil(F.col("n_shingles") * percent / 100)
+    room = (F.size("found") - needed + 1).cast("int")
+    return ordered.filter(room > 0).select("doc_id", F.explode(F.slice("found", F.lit(1), room)["key"]).alias("key"))
 
 
 class CountTree:
@@ -88,8 +104,11 @@ class CountTree:
         self.upper = np.maximum.reduceat(self.points, self.cuts, axis=0)
         self.smallest = np.minimum.reduceat(self.sizes, self.cuts)
 
-    def close(self, leaf: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of positions (one in ``leaf``, one in it or after it) that pass the bound."""
+    def close(self, leaf: int, root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of positions (one in ``leaf``, one in it or after it) that pass the bound.
+
+        Leaves whose members all have the same ``root`` by now are passed over.
+        """
         bound = np.minimum(self.upper[leaf], self.upper[leaf:]).sum(axis=1)
         needed = self.share * (self.smallest[leaf] + self.smallest[leaf:])
         start = self.cuts[leaf]
@@ -97,6 +116,8 @@ class CountTree:
         for other in (bound >= needed - 1e-6).nonzero()[0] + leaf:
             begin = self.cuts[other]
             its = slice(begin, begin + LEAF)
+            if (root[own] == root[start]).all() and (root[its] == root[start]).all():
+                continue
             overlap = np.minimum(self.points[own, None], self.points[None, its]).sum(axis=2)
             enough = overlap >= self.share * (self.sizes[own, None] + self.sizes[None, its]) - 1e-6
             left, right = enough.nonzero()
@@ -111,7 +132,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], tiles: np.ndarray, cross: bo
     root = np.arange(len(sets))
     edges = []
     for leaf in range(len(tree.cuts)):
-        for left, right in tree.close(leaf):
+        for left, right in tree.close(leaf, root):
             todo = (left < right) & (root[left] != root[right])
             if cross:
                 todo &= tiles[left] != tiles[right]
@@ -145,13 +166,14 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = 80) ->
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "digest": [f"{int(s.sum(dtype=np.uint64)):x}.{int(np.bitwise_xor.reduce(s * (s >> np.uint64(7)))):x}" if len(s) else None for s in sets],
-                    "keys": [cell_keys(s, percent) if len(s) else np.empty(0, np.int64) for s in sets],
+                    "bands": [band_keys(s) for s in sets],
+                    "shingles": [s.view(np.int64) if len(s) * percent <= SHORT * 100 else None for s in sets],
                 }
             )
 
     sketches = saved.save(
         documents.select("doc_id", "text").mapInPandas(
-            sketch, "doc_id long, n_shingles long, digest string, keys array<long>"
+            sketch, "doc_id long, n_shingles long, digest string, bands array<long>, shingles array<long>"
         ),
         pinned=True,
     )
@@ -160,9 +182,14 @@ def near_copies(spark: SparkSession, documents: DataFrame, percent: int = 80) ->
         F.min("doc_id").alias("first"), F.count("*").alias("group_rows")
     )
     total = sketches.count()
-    copies = join_groups(known, firsts, ["n_shingles", "digest"], total)
+    copies = saved.save(
+        join_groups(known.select("doc_id", "n_shingles", "digest"), firsts, ["n_shingles", "digest"], total), pinned=True
+    )
 
-    keys = copies.filter("doc_id = first").select("doc_id", F.explode("keys").alias("key"))
+    alone = copies.filter("doc_id = first").select("doc_id", "n_shingles", "digest").distinct()
+    distinct = saved.save(known.join(alone, ["doc_id", "n_shingles", "digest"]).dropDuplicates(["doc_id", "digest"]), pinned=True)
+    rare = saved.save(rare_keys(distinct, percent, total * SHORT), pinned=True)
+    keys = distinct.select("doc_id", F.explode("bands").alias("key")).unionByName(rare)
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub != last")
     shared = keys.join(hubs.select("key", "hub"), "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     cells = connected_components(spark, shared)

@@ -127,6 +127,17 @@ def test_near_copies_match_all_pairs(spark):
     assert jaccard_join.near_copies(spark, _empty(frame)).count() == 0
 
 
+def test_common_lines_do_not_chain_short_texts(spark, monkeypatch):
+    line = _text(70, 12)
+    rows = [(i, f"{_text(200 + i, 40)} {line}") for i in range(40)] + [(40, f"{_text(200, 40)} {line} end")]
+    compared = []
+    meet = jaccard_join.meet
+    monkeypatch.setattr(jaccard_join, "meet", lambda df, *rest: compared.append(df) or meet(df, *rest))
+    found = jaccard_join.near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(40)} | {40: 0}
+    assert {r.doc_id for r in compared[0].collect()} == {0, 40}
+
+
 def test_tiled_cells_find_the_same_groups(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 500)
     base = _text(9, 200).split()
