@@ -34,8 +34,21 @@ def hashing_plan(vectors: int, threshold: float, missed: float = 1e-3) -> tuple[
     return bits, math.ceil(math.log(missed) / math.log1p(-agree))
 
 
+def smallest_linked(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches by ``links``, a symmetric matrix."""
+    least = ids.copy()
+    waiting = links.any(axis=1)
+    for start in np.argsort(ids, kind="stable"):
+        front = np.array([start]) if waiting[start] else np.empty(0, np.int64)
+        while len(front):
+            waiting[front] = False
+            least[front] = ids[start]
+            front = (links[front].any(axis=0) & waiting).nonzero()[0]
+    return least
+
+
 def compare_bucket(table: int, unit: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Per vector of a bucket: how many other rows it links with first here, and the least of them."""
+    """Per vector of a bucket: how many other rows it links with first here, and the least id that these links reach."""
     vectors = np.stack(unit["embedding"].to_numpy()).astype(np.float64)
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     codes = np.stack(unit["codes"].to_numpy())
@@ -48,7 +61,7 @@ def compare_bucket(table: int, unit: pd.DataFrame, threshold: float) -> pd.DataF
         tiles = unit["tile"].to_numpy()
         new &= tiles[:, None] != tiles[None, :]
     counts = new @ weights
-    least = np.where(new, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
+    least = smallest_linked(new, ids)
     some = counts > 0
     return pd.DataFrame({"id": ids[some], "links": counts[some], "least": least[some]})
 

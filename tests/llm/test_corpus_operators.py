@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,16 @@ def test_tiled_cells_find_the_same_groups(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_links_between_inner_vectors_of_a_bucket_stay():
+    angles = np.radians([0, 30, 10, 20])
+    unit = pd.DataFrame({"id": [1, 2, 5, 6], "copies": 1, "cross": False, "tile": 0})
+    unit["embedding"] = list(np.stack([np.cos(angles), np.sin(angles)], axis=1))
+    unit["codes"] = [np.zeros(1, np.int64)] * 4
+    found = vector_dedup.compare_bucket(0, unit, 0.98)
+    assert found["links"].tolist() == [1, 1, 2, 2]
+    assert found["least"].tolist() == [1, 1, 1, 1]
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(60, 16)).astype(np.float32)
