@@ -19,27 +19,33 @@ def checked_games(games: DataFrame, players: DataFrame, dump_months: DataFrame)
     All rows count, repeats included.  Both accounts are looked up by exact
     name, and all checks are made in one pass over the joined rows.
     """
-    rows = games
+    clocks = dump_months.select(F.col("month").alias("dump_month"), F.col("has_clock_comments").alias("_clocks"))
+    has_moves = F.col("Moves").isNotNull()
+    commented = has_moves & F.col("TimeControl").contains("+") & F.col("_clocks")
+    last_token = F.element_at(F.split(F.regexp_replace("Moves", r"^\s+|\s+$", ""), r"\s+"), -1)
+    # Movetext is judged before the accounts are joined, so that counting need not shuffle it.
+    rows = games.join(F.broadcast(clocks), "dump_month", "left").withColumns(
+        {
+            "_token": F.when(has_moves, last_token != F.col("Result")),
+            "_clockless": F.when(commented, ~F.col("Moves").contains("%clk")),
+            "_start": start_time(),
+        }
+    )
     for side in ("White", "Black"):
         account = F.struct(F.col("created_at").alias("created"), F.col("closed_at").alias("closed"))
         rows = match_names(rows, side, players.select("username", account.alias(f"_{side}")))
-    clocks = dump_months.select(F.col("month").alias("dump_month"), F.col("has_clock_comments").alias("_clocks"))
-    rows = rows.join(F.broadcast(clocks), "dump_month", "left").withColumn("_start", start_time())
     accounts = [F.col("_White"), F.col("_Black")]
 
     def either(test: Callable[[Column], Column]) -> Column:
         return F.coalesce(test(accounts[0]), F.lit(False)) | F.coalesce(test(accounts[1]), F.lit(False))
 
-    has_moves = F.col("Moves").isNotNull()
-    commented = has_moves & F.col("TimeControl").contains("+") & F.col("_clocks")
-    last_token = F.element_at(F.split(F.regexp_replace("Moves", r"^\s+|\s+$", ""), r"\s+"), -1)
     checks = {
-        "result_token": F.when(has_moves, last_token != F.col("Result")),
+        "result_token": F.col("_token"),
         "unknown_player": accounts[0].isNull() | accounts[1].isNull(),
         "before_creation": either(lambda a: F.col("_start") < a["created"]),
         "after_closure": either(lambda a: F.col("_start") > a["closed"]),
         "early_dump": F.col("dump_month") < game_month(),
-        "missing_clocks": F.when(commented, ~F.col("Moves").contains("%clk")),
+        "missing_clocks": F.col("_clockless"),
     }
     pairs = [x for name, failed in checks.items() for x in (F.lit(name), failed)]
     return rows.select(*games.columns, F.create_map(*pairs).alias("checks"))
