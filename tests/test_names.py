@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pawnstorm.operators.names import match_names
+from pawnstorm.plans.analyses import attach_player_ids
 
 
 def test_copies_of_accounts_are_not_broadcast(spark, capsys):
@@ -12,3 +13,12 @@ def test_copies_of_accounts_are_not_broadcast(spark, capsys):
     assert {(r.Site, r.white_id) for r in joined.collect()} == {("s1", 0), ("s2", 0), ("s3", None), ("s4", None)}
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_player_ids_are_attached_without_a_broadcast(spark, capsys):
+    games = spark.createDataFrame([("s1", "2020-01", "ann", "bob")], "Site string, dump_month string, White string, Black string")
+    players = spark.range(1).selectExpr("'bob' AS username", "id AS player_id")
+    found = attach_player_ids(games, players)
+    assert [tuple(r) for r in found.collect()] == [("s1", "ann", "bob", None, 0)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
