@@ -5,7 +5,8 @@ aggregation by vertex.  A round's vertex table is written to the shared
 checkpoint folder and read back (:class:`pawnstorm.session.RoundTables`),
 which cuts the lineage: plans stay small and a lost executor recomputes at
 most the current round.  Only scalars (a count of changed labels, norms of
-rank differences) come back to the driver.
+rank differences) come back to the driver: tables of vertices are joined by
+merging, because broadcasting them would send them there in every round.
 
 The edge list is distinct pairs, aggregated before the loop, so a very active
 account contributes one edge per opponent rather than one per game; joins on a
@@ -83,14 +84,10 @@ def pagerank(
 
     x0 = rounds.save(base.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(max_cycles):
-        x1 = _pagerank_step(x0, trans, damping, n)
-        x2 = _pagerank_step(x1, trans, damping, n)
-        joined = (
-            x0.select("vertex", "has_out", F.col("rank").alias("r0"))
-            .join(x1.select("vertex", F.col("rank").alias("r1")), "vertex")
-            .join(x2.select("vertex", F.col("rank").alias("r2")), "vertex")
-            .withColumn("d1", F.col("r1") - F.col("r0"))
-            .withColumn("d2", F.col("r2") - F.lit(2.0) * F.col("r1") + F.col("r0"))
+        x1 = rounds.save(_pagerank_step(x0, trans, damping, n, keep="r0"))
+        x2 = _pagerank_step(x1, trans, damping, n, keep="r1")
+        joined = x2.withColumn("d1", F.col("r1") - F.col("r0")).withColumn(
+            "d2", F.col("rank") - F.lit(2.0) * F.col("r1") + F.col("r0")
         )
         stats_tbl = rounds.save(joined)
         stats = stats_tbl.agg(
@@ -111,21 +108,21 @@ def pagerank(
     raise RuntimeError(f"ranks have not converged after {max_cycles} cycles")
 
 
-def _pagerank_step(ranks: DataFrame, trans: DataFrame, damping: float, n: int) -> DataFrame:
+def _pagerank_step(ranks: DataFrame, trans: DataFrame, damping: float, n: int, keep: str | None = None) -> DataFrame:
     """One power-iteration step (lazy): teleport, follow weighted edges, spread dangling rank.
 
     The rank held by vertices without out-edges is a scalar subquery, so it
     is computed once per step and attached to every vertex without a join.
+    The rank before the step stays in the column ``keep``, if one is named.
     """
     dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).scalar()
     inflow = (
-        trans.join(ranks.select(F.col("vertex").alias("src"), F.col("rank").alias("_r")), "src")
+        trans.join(ranks.select(F.col("vertex").alias("src"), F.col("rank").alias("_r")).hint("merge"), "src")
         .groupBy(F.col("dst").alias("vertex"))
         .agg(F.sum(F.col("_r") * F.col("p")).alias("_in"))
     )
     spread = F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))
-    return (
-        ranks.select("vertex", "has_out")
-        .join(inflow, "vertex", "left")
-        .select("vertex", "has_out", (F.lit((1.0 - damping) / n) + spread).alias("rank"))
+    before = [c for c in ranks.columns if c != "rank"] + ([F.col("rank").alias(keep)] if keep else [])
+    return ranks.join(inflow.hint("merge"), "vertex", "left").select(
+        *before, (F.lit((1.0 - damping) / n) + spread).alias("rank")
     )

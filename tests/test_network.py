@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pawnstorm.operators import graph
 from pawnstorm.plans import network
 from pawnstorm.sources.dumps import GAMES_SCHEMA
 
@@ -121,3 +122,10 @@ def test_bradley_terry_maximises_likelihood(games):
         grad += 1 - 2 * p[i] / (p[i] + 1)
         assert abs(grad) < 1e-8
     assert got.loc["fay", "games"] == 0
+
+
+def test_no_update_broadcasts_its_vertices(spark, capsys):
+    ranks = spark.range(1).selectExpr("'a' AS vertex", "true AS has_out", "0.5D AS rank")
+    trans = spark.range(1).selectExpr("'a' AS src", "'b' AS dst", "1D AS p")
+    graph._pagerank_step(ranks, trans, 0.85, 2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
