@@ -10,7 +10,9 @@ which makes the maximiser unique and needs no normalisation.  The update
 with ``W_i`` the wins of ``i`` (virtual win included) increases the
 likelihood at every round (Hunter, 2004, "MM algorithms for generalized
 Bradley-Terry models").  Games are first reduced to one row per pair of
-players, so a round costs one pass over distinct pairs.
+players, so a round costs one pass over distinct pairs.  Tables of players are
+joined by merging, because broadcasting them would send them to the driver in
+every round.
 """
 
 from __future__ import annotations
@@ -60,12 +62,10 @@ def bradley_terry(results: DataFrame, tol: float = 1e-11, max_cycles: int = 1000
     )
     x0 = rounds.save(everyone.withColumn("p", F.lit(1.0)))
     for _ in range(max_cycles):
-        x1 = _mm_step(pairs, x0)
-        x2 = _mm_step(pairs, x1)
+        x1 = rounds.save(_mm_step(pairs, x0, keep="p0"))
+        x2 = _mm_step(pairs, x1, keep="p1")
         logs = rounds.save(
-            x0.select("player", "wins", "games", F.log("p").alias("l0"))
-            .join(x1.select("player", F.col("p").alias("p1"), F.log("p").alias("l1")), "player")
-            .join(x2.select("player", F.log("p").alias("l2")), "player")
+            x2.select("player", "wins", "games", "p1", F.log("p0").alias("l0"), F.log("p1").alias("l1"), F.log("p").alias("l2"))
             .withColumn("r", F.col("l1") - F.col("l0"))
             .withColumn("v", F.col("l2") - F.lit(2.0) * F.col("l1") + F.col("l0"))
         )
@@ -84,23 +84,21 @@ def bradley_terry(results: DataFrame, tol: float = 1e-11, max_cycles: int = 1000
     raise RuntimeError(f"strengths have not converged after {max_cycles} cycles")
 
 
-def _mm_step(pairs: DataFrame, strengths: DataFrame) -> DataFrame:
-    """One minorization-maximization update of every strength (lazy)."""
+def _mm_step(pairs: DataFrame, strengths: DataFrame, keep: str | None = None) -> DataFrame:
+    """One minorization-maximization update of every strength (lazy).
+
+    The strength before it stays in the column ``keep``, if one is named.
+    """
     pa = strengths.select(F.col("player").alias("a"), F.col("p").alias("pa"))
     pb = strengths.select(F.col("player").alias("b"), F.col("p").alias("pb"))
-    terms = pairs.join(pa, "a").join(pb, "b").select("a", "b", (F.col("n") / (F.col("pa") + F.col("pb"))).alias("t"))
+    terms = pairs.join(pa.hint("merge"), "a").join(pb.hint("merge"), "b").select("a", "b", (F.col("n") / (F.col("pa") + F.col("pb"))).alias("t"))
     denom = (
         terms.select(F.col("a").alias("player"), "t")
         .unionByName(terms.select(F.col("b").alias("player"), "t"))
         .groupBy("player")
         .agg(F.sum("t").alias("t"))
     )
-    return (
-        strengths.join(denom, "player", "left")
-        .select(
-            "player",
-            "wins",
-            "games",
-            (F.col("wins") / (F.coalesce("t", F.lit(0.0)) + F.lit(2.0) / (F.col("p") + F.lit(1.0)))).alias("p"),
-        )
+    before = [c for c in strengths.columns if c != "p"] + ([F.col("p").alias(keep)] if keep else [])
+    return strengths.join(denom.hint("merge"), "player", "left").select(
+        *before, (F.col("wins") / (F.coalesce("t", F.lit(0.0)) + F.lit(2.0) / (F.col("p") + F.lit(1.0)))).alias("p")
     )

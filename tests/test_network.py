@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pawnstorm.operators import graph
+from pawnstorm.operators import graph, strengths
 from pawnstorm.plans import network
 from pawnstorm.sources.dumps import GAMES_SCHEMA
 
@@ -129,3 +129,10 @@ def test_no_update_broadcasts_its_vertices(spark, capsys):
     trans = spark.range(1).selectExpr("'a' AS src", "'b' AS dst", "1D AS p")
     graph._pagerank_step(ranks, trans, 0.85, 2).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_no_update_broadcasts_its_players(spark, capsys):
+    players = spark.range(1).selectExpr("'a' AS player", "1D AS wins", "1L AS games", "1D AS p")
+    pairs = spark.range(1).selectExpr("'a' AS a", "'b' AS b", "1L AS n")
+    strengths._mm_step(pairs, players).explain()
+    assert "Broadcast" not in capsys.readouterr().out
