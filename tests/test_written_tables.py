@@ -128,3 +128,9 @@ def test_games_of_unknown_players_are_set_aside(spark, odd, tmp_path):
     aside = spark.read.parquet(f"{tmp_path}/out/unknown_players")
     assert aside.filter((F.col("White") == name) | (F.col("Black") == name)).count() > 0
     assert aside.count() == found.filter("white_id IS NULL OR black_id IS NULL").count() < found.count()
+
+
+def test_account_ids_are_attached_without_a_broadcast(spark, odd, capsys):
+    """Every task would hold all copies of the accounts."""
+    analyses.attach_player_ids(read_games(spark, odd), read_table(spark, odd, "players")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
