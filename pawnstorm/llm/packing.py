@@ -1,4 +1,4 @@
-"""Numbers as bytes that compress well in a shuffle."""
+"""Arrays of numbers: as bytes that compress well in a shuffle, and without repeats."""
 
 from __future__ import annotations
 
@@ -15,3 +15,9 @@ def unpack(data: bytes, size: int) -> np.ndarray:
     out = np.zeros((len(data) // size, 8), np.uint8)
     out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
     return out.view("<u8").ravel()
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct integers in ascending order, by sorting; ``np.unique`` hashes them, which takes far longer if most differ."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values

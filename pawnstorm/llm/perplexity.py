@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.llm.packing import pack, unpack
+from pawnstorm.llm.packing import distinct, pack, unpack
 from pawnstorm.session import scratch_path
 
 ORDER = 4
@@ -63,12 +63,13 @@ class Stems:
     """Distinct word stems of some texts as numbers beyond those of sequences, and the texts that have each."""
 
     def __init__(self, texts: list[str]):
-        stems = [[w[:STEM] for w in t.lower().split()] for t in texts]
+        # Words of a text are made distinct first, as most of the work is done for each of them.
+        stems = [dict.fromkeys([w[:STEM] for w in dict.fromkeys(t.lower().split())]) for t in texts]
         place, names = pd.factorize(np.array([*chain.from_iterable(stems), ""], object))
         hashes = pd.util.hash_array(names, categorize=False) & np.uint64(0xFFFFFFFF)
         self.codes = hashes.astype(np.int64) | 1 << 54
         text = np.repeat(np.arange(len(texts)), [len(x) for x in stems])
-        pairs = np.unique(text * len(names) + place[:-1])
+        pairs = distinct(text * len(names) + place[:-1])
         self.text, self.place = pairs // len(names), pairs % len(names)
 
     def count_texts(self, texts: np.ndarray) -> np.ndarray:
@@ -97,25 +98,28 @@ class Sequences:
         present = np.zeros(ALPHABET, bool)
         present[data] = True
         letters = np.flatnonzero(present)
-        letter = (np.cumsum(present, dtype=np.int32) - 1)[data]
+        letter = (np.cumsum(present, dtype=np.int32) - 1).take(data)
         first = np.zeros(len(letters), np.int64)
         self.codes, self.history, self.suffix = [np.ones(1, np.int64), ALPHABET + letters], [None, first], [None, first]
         place = letter
-        for _ in range(1, ORDER):
+        for length in range(1, ORDER):
             shorter = place
             # A sequence is the one before its last character, and that character.
-            joined = np.r_[np.int64(0), shorter[:-1].astype(np.int64)] * len(letters) + letter
+            joined = letter.astype(np.int64)
+            joined[1:] += shorter[:-1].astype(np.int64) * len(letters)
             if len(self.codes[-1]) * len(letters) <= _TABLE:
                 present = np.zeros(len(self.codes[-1]) * len(letters), bool)
                 present[joined] = True
-                kinds, place = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[joined]
+                kinds, place = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(joined)
             else:
                 kinds, place = np.unique(joined, return_inverse=True)
-            suffix = np.zeros(len(kinds), np.int64)
-            suffix[place] = shorter
             self.history.append(kinds // len(letters))
-            self.suffix.append(suffix)
-            self.codes.append(self.codes[-1][self.history[-1]] * ALPHABET + letters[kinds % len(letters)])
+            codes = self.codes[-1][self.history[-1]] * ALPHABET + letters[kinds % len(letters)]
+            # Every suffix has a number of its own but that of the very first place, which is in no text.
+            size = ALPHABET**length
+            suffix = np.searchsorted(self.codes[-1], codes % size + size)
+            self.suffix.append(np.minimum(suffix, len(self.codes[-1]) - 1))
+            self.codes.append(codes)
         self.place = place[self.inside]
         self.text = np.repeat(np.arange(len(texts)), self.sizes)
 
@@ -123,7 +127,7 @@ class Sequences:
         """How often the longest sequences occur in the chosen ``texts``, and in how many of them."""
         chosen = texts[self.text]
         place, kinds = self.place[chosen], len(self.codes[-1])
-        pairs = np.unique(self.text[chosen] * kinds + place)
+        pairs = distinct(self.text[chosen] * kinds + place)
         return np.bincount(place, minlength=kinds), np.bincount(pairs % kinds, minlength=kinds)
 
 

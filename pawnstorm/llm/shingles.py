@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from pawnstorm.llm.packing import distinct
+
 WIDTH = 5
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
@@ -47,4 +49,4 @@ def shingle_hashes(text: str | None, width: int = WIDTH) -> np.ndarray:
     for i in range(size):
         out = (out + hashes[i : i + count]) * _FACTOR
         out ^= out >> _SHIFT
-    return np.unique(out)
+    return distinct(out)
