@@ -8,13 +8,16 @@ for guesses that agree or differ and for what was right one id earlier.
 
 A block starts with fresh tables and has its own checksum, so each can be read
 alone.  It is cut into lanes of ``STEPS`` ids that advance together as arrays
-and learn from each other, each with a range and code words of its own.
+and learn from each other.  Each lane is one number (the range variant of
+asymmetric numeral systems), which grows with each id, the less the larger the
+id's share of the range is.  When it gets too large, its lower 32 bits move to a
+stream of words that all lanes share.  Numbers are built from the last id to the
+first, so that they can be taken apart from the first to the last.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
 
 import numpy as np
 
@@ -24,90 +27,76 @@ _IDS = 1 << 16
 _PAIRS = 1 << 18
 # Weight of one occurrence, where an id never seen has weight 1.
 _SEEN = 16
-# Steps after which the weights of ids are summed up again.
-_REFRESH = 4
-# Code words have 16 bits: the top one is final once both ends of a range share it.
-_WORD, _TOP = np.uint64(16), np.uint64(48)
-_SETTLED, _NARROW = np.uint64(1 << 48), np.uint64(1 << 40)
-# An id's share of a range never falls below 2**-36, and a range that is cut loses less than three words.
-_MOST_WORDS = 6
+# Counts become shares after 1, 2, 4, 8 and 16 steps, and then each time after so many.
+_REFRESH = 32
+# Bits of the shares of outcomes (which prediction is right), of ids by order 0, and of both.
+_TRUST, _COMMON = 11, 20
+_RANGE = np.uint64(_TRUST + _COMMON)
+# A lane's number stays between this and 2**63.
+_LEAST = np.uint64(1 << (_TRUST + _COMMON))
+_WORD = np.uint64(32)
+
+
+def _shares(weights: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of each weight's share of ``2**bits``, by rows; every share is at least 1."""
+    count = weights.shape[-1]
+    ends = np.cumsum(weights, axis=-1)
+    ends = ends * ((1 << bits) - count) // ends[..., -1:] + np.arange(1, count + 1)
+    sizes = np.diff(ends, axis=-1, prepend=0)
+    return ends - sizes, sizes
 
 
 class _Model:
-    """What a block has taught so far, and where each of its lanes stands."""
+    """What a block has taught so far, and where its lanes stand."""
 
-    def __init__(self, lanes: int):
+    def __init__(self, lanes: int, decodes: bool):
         self.after_one = np.zeros(_IDS, np.int64)
         self.after_two = np.zeros(_PAIRS, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        self.outcome = np.full(lanes, 2)
-        self.outcomes = np.ones((6, 3), np.int64)
+        self.last = self.before = np.zeros(lanes, np.int64)
+        # Six contexts by four outcomes: order 2 is right, else order 1, else neither; the fourth never occurs.
+        self.case = np.full(lanes, 2)
+        self.cases = np.tile([1, 1, 1, 0], 6)
         self.weights = np.ones(_IDS, np.int64)
-        self.sums = np.zeros(_IDS + 1, np.uint64)
-        self.waiting: list[np.ndarray] = []
-        self._sum_up()
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.steps = 0
+        self.decodes = decodes
+        self._share_out()
 
-    def _sum_up(self) -> None:
+    def _share_out(self) -> None:
         if self.waiting:
-            self.weights += _SEEN * np.bincount(np.concatenate(self.waiting), minlength=_IDS)
+            ids, cases = map(np.concatenate, zip(*self.waiting))
+            self.weights += _SEEN * np.bincount(ids, minlength=_IDS)
+            self.cases += np.bincount(cases, minlength=24)
             self.waiting = []
-        np.cumsum(self.weights, out=self.sums[1:], dtype=np.uint64)
+        start, trust = _shares(self.cases.reshape(6, 4), _TRUST)
+        self.case_start, self.trust = (start.ravel() << _COMMON).astype(np.uint64), trust.ravel().astype(np.uint64)
+        start, size = _shares(self.weights, _COMMON)
+        # The last entry is for guesses, which take the whole share of their outcome.
+        self.start = np.append(start, 0).astype(np.uint64)
+        self.size = np.append(size, 1 << _COMMON).astype(np.uint64)
+        if self.decodes:
+            self.case_at = np.repeat(np.arange(24), trust.ravel())
+            self.id_at = np.repeat(np.arange(_IDS, dtype=np.uint16), size)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Guesses of order 2 and 1, and the trust in order 2, 1 and 0 by lane."""
+        """Guesses of order 2 and 1, and the first case of each lane's context."""
         self.pair = (self.last * 40503 + self.before * 30011) & (_PAIRS - 1)
         two, one = self.after_two[self.pair], self.after_one[self.last]
-        self.context = self.outcome * 2 + (two == one)
-        trust = self.outcomes * 4000 // self.outcomes.sum(axis=1, keepdims=True) + 1
-        return two, one, trust.astype(np.uint64).T[:, self.context]
-
-    def interval(self, ids: np.ndarray, outcome: np.ndarray, trust: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of each lane's id among ``trust.sum() * sums[-1]`` parts: order 2 first, order 0 last."""
-        total = self.sums[-1]
-        start, size = np.zeros(len(ids), np.uint64), trust[0] * total
-        one, rest = (outcome == 1).nonzero()[0], (outcome == 2).nonzero()[0]
-        start[one], size[one] = size[one], trust[1, one] * total
-        at, weight = self.sums[ids[rest]], trust[2, rest]
-        start[rest] = size[rest] + trust[1, rest] * total + at * weight
-        size[rest] = (self.sums[ids[rest] + 1] - at) * weight
-        return start, size
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+        return two, one, (self.case & 3) * 8 + (two == one) * 4
+
+    def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
         self.after_two[self.pair] = ids
         self.after_one[self.last] = ids
-        self.outcomes += np.bincount(self.context * 3 + outcome, minlength=18).reshape(6, 3)
-        self.before, self.last, self.outcome = self.last, ids, outcome
-        self.waiting.append(ids)
-        if len(self.waiting) == _REFRESH:
-            self._sum_up()
-
-
-class _Ranges:
-    """The range of each lane."""
-
-    def __init__(self, lanes: int):
-        self.low = np.zeros(lanes, np.uint64)
-        self.width = np.full(lanes, ~np.uint64(0))
-
-    def narrow(self, part: np.ndarray, start: np.ndarray, size: np.ndarray, shift: Callable[[np.ndarray], None]) -> None:
-        """Keep ``size`` parts from ``start`` on; ``shift`` is called with lanes whose top word is final."""
-        self.low += part * start
-        self.width = part * size
-        lanes = self._ready(self.low, self.width).nonzero()[0]
-        while len(lanes):
-            shift(lanes)
-            low, width = self.low[lanes], self.width[lanes]
-            # A narrow range across a border ends there, so that its top word is final too.
-            crosses = (low ^ (low + width)) >= _SETTLED
-            width = np.where(crosses, (~low + np.uint64(1)) & (_NARROW - np.uint64(1)), width) << _WORD
-            low = low << _WORD
-            self.low[lanes], self.width[lanes] = low, width
-            lanes = lanes[self._ready(low, width)]
-
-    @staticmethod
-    def _ready(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-        return ((low ^ (low + width)) < _SETTLED) | (width < _NARROW)
+        self.before, self.last, self.case = self.last, ids, case
+        self.waiting.append((ids, case))
+        self.steps += 1
+        if self.steps % _REFRESH == 0 or self.steps & (self.steps - 1) == 0:
+            self._share_out()
+
+    def interval(self, ids: np.ndarray, case: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of each lane's id in the range."""
+        entry, trust = np.where(case & 3 == 2, ids, _IDS), self.trust[case]
+        return self.case_start[case] + self.start[entry] * trust, self.size[entry] * trust
 
 
 def _lanes(size: int) -> int:
@@ -115,73 +104,60 @@ def _lanes(size: int) -> int:
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """Code of up to ``BLOCK`` ids below 65,536: the lanes' numbers of words, then their words."""
+    """Code of up to ``BLOCK`` ids below 65,536: the lanes' numbers, then the words they share."""
     lanes = _lanes(len(ids))
     # The last lane is filled up with zeros, which cost next to nothing.
     steps = np.zeros(lanes * STEPS, np.int64)
     steps[: len(ids)] = ids
     steps = np.ascontiguousarray(steps.reshape(lanes, STEPS).T)
-    words = np.zeros((lanes, _MOST_WORDS * STEPS + 2), np.uint16)
-    used = np.zeros(lanes, np.int64)
-    model, ranges = _Model(lanes), _Ranges(lanes)
-
-    def write(moved: np.ndarray) -> None:
-        words[moved, used[moved]] = ranges.low[moved] >> _TOP
-        used[moved] += 1
-
+    model, intervals = _Model(lanes, False), []
     for now in steps if lanes else ():
-        two, one, trust = model.predict()
-        outcome = np.where(two == now, 0, np.where(one == now, 1, 2))
-        start, size = model.interval(now, outcome, trust)
-        ranges.narrow(ranges.width // (trust.sum(axis=0) * model.sums[-1]), start, size, write)
-        model.learn(now, outcome)
-    # Two more words name a point inside the range, whatever follows them.
-    end = (ranges.low >> np.uint64(32)) + np.uint64(1)
-    rows = np.arange(lanes)
-    words[rows, used] = end >> _WORD
-    words[rows, used + 1] = end & np.uint64(0xFFFF)
-    used += 2
-    return used.astype("<u2").tobytes() + words[np.arange(words.shape[1]) < used[:, None]].astype("<u2").tobytes()
+        two, one, case = model.predict()
+        case += np.where(two == now, 0, 2 - (one == now))
+        intervals.append(model.interval(now, case))
+        model.learn(now, case)
+    number, words = np.full(lanes, _LEAST), []
+    for start, size in reversed(intervals):
+        full = (number >> _WORD >= size).nonzero()[0]
+        words.append(number[full].astype("<u4"))
+        number[full] >>= _WORD
+        whole = number // size
+        number += whole * (_LEAST - size) + start
+    return number.astype("<u8").tobytes() + b"".join(w.tobytes() for w in reversed(words))
 
 
 def decode_block(code: bytes, size: int) -> np.ndarray:
     """Inverse of :func:`encode_block` for a block of ``size`` ids.
 
-    A damaged code gives wrong ids, which their checksum shows, or raises ``ValueError``.
+    A damaged code raises ``ValueError`` or gives wrong ids, which their checksum shows.
     """
     lanes = _lanes(size)
-    data = np.frombuffer(code, "<u2")
-    lengths = data[:lanes].astype(np.int64)
-    if len(data) != lanes + lengths.sum() or lengths.max(initial=0) > _MOST_WORDS * STEPS + 2:
+    if len(code) < 8 * lanes or len(code) % 4:
         raise ValueError("the code of a block is damaged")
-    words = np.zeros((lanes, int(lengths.max(initial=0)) + 4), np.uint64)
-    words[np.arange(words.shape[1]) < lengths[:, None]] = data[lanes:]
-    used = np.full(lanes, 4)
-    value = np.zeros(lanes, np.uint64)
-    for i in range(4):
-        value = (value << _WORD) | words[:, i]
+    number = np.frombuffer(code, "<u8", lanes).astype(np.uint64)
+    words, used = np.frombuffer(code, "<u4", offset=8 * lanes), 0
     steps = np.zeros((STEPS, lanes), np.int64)
-    model, ranges = _Model(lanes), _Ranges(lanes)
-
-    def read(moved: np.ndarray) -> None:
-        value[moved] = (value[moved] << _WORD) | words[moved, np.minimum(used[moved], words.shape[1] - 1)]
-        used[moved] += 1
-
+    model = _Model(lanes, True)
     for step in range(STEPS if lanes else 0):
-        two, one, trust = model.predict()
-        total = model.sums[-1]
-        first, other = trust[0] * total, trust[1] * total
-        whole = trust.sum(axis=0) * total
-        part = ranges.width // whole
-        point = np.minimum((value - ranges.low) // part, whole - np.uint64(1))
-        outcome = (point >= first).astype(np.int64) + (point >= first + other)
-        now = np.where(outcome == 0, two, one)
-        rest = (outcome == 2).nonzero()[0]
-        among = (point[rest] - first[rest] - other[rest]) // trust[2, rest]
-        now[rest] = np.searchsorted(model.sums, among, "right") - 1
-        ranges.narrow(part, *model.interval(now, outcome, trust), read)
+        two, one, case = model.predict()
+        point = number & (_LEAST - np.uint64(1))
+        case = model.case_at[(case << _TRUST - 2) + (point >> np.uint64(_COMMON)).astype(np.int64)]
+        right = case & 3
+        if right.max() == 3:
+            raise ValueError("the code of a block is damaged")
+        among = (point - model.case_start[case]) // model.trust[case]
+        now = np.where(right == 0, two, np.where(right == 1, one, model.id_at[among.astype(np.int64)]))
+        start, share = model.interval(now, case)
+        number = (number >> _RANGE) * share + point - start
+        low = (number < _LEAST).nonzero()[0]
+        if used + len(low) > len(words):
+            raise ValueError("the code of a block is damaged")
+        number[low] = number[low] << _WORD | words[used : used + len(low)]
+        used += len(low)
         steps[step] = now
-        model.learn(now, outcome)
+        model.learn(now, case)
+    if used < len(words) or (number != _LEAST).any():
+        raise ValueError("the code of a block is damaged")
     return steps.T.reshape(-1)[:size].astype(np.uint16)
 
 

@@ -6,7 +6,7 @@ each has) and a run of independently coded blocks, each with its number of ids,
 its length in bytes and its checksum.  Segments are rows of a Parquet table, so
 any storage that Spark reaches will do.
 
-The file format of a segment's payload, all numbers little-endian: ``TOKB``,
+The file format of a segment's payload, all numbers little-endian: ``TOKC``,
 the number of blocks, then for each block three unsigned 32-bit integers (number
 of ids, bytes of code, CRC-32 of the ids), then the codes one after the other.
 """
@@ -14,11 +14,15 @@ of ids, bytes of code, CRC-32 of the ids), then the codes one after the other.
 from __future__ import annotations
 
 import os
+import string
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,18 +31,21 @@ from tokenizers import Tokenizer
 from pawnstorm.llm.range_coder import BLOCK, checksum, decode_block, encode_block
 from pawnstorm.session import scratch_path
 
-MAGIC = b"TOKB"
+MAGIC = b"TOKC"
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-# Ids that a task codes at a time.
+# A segment ends with the texts that bring it to so many ids; about so many bytes of text are tokenised at a time.
 SEGMENT_IDS = 4_000_000
+TEXT_BYTES = 16_000_000
+# A letter and the ASCII symbol behind it.
+LETTER_SYMBOL = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~])"
 
 
-class _WordIds(dict):
-    """Ids of words seen by this worker.
+class _PieceIds(dict):
+    """Ids of pieces of text seen by this worker, as bytes.
 
     The tokenizer never joins text across white space, so a text's ids are
-    those of its words in a row.  Emptied when it reaches its limit.
+    those of its pieces in a row.  Emptied when it reaches its limit.
     """
 
     limit = 1_000_000
@@ -47,18 +54,62 @@ class _WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
+        normalizer, cuts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # If ids depend neither on case nor on a space between a letter and a symbol, more pieces are alike.
+        self.folds = (
+            normalizer is not None
+            and cuts is not None
+            and normalizer.normalize_str("A") == "a"
+            and all(len(cuts.pre_tokenize_str(f"a{s}")) == 2 for s in string.punctuation)
+        )
+        self.ends_word = np.zeros(1 << 16, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Tokenise new pieces, those of letters together, which takes half the time."""
+        words = [p for p in pieces if p.isalpha()]
+        for i in range(0, len(words), 100):
+            some = words[i : i + 100]
+            ids = self._encode(" ".join(some))
+            ends = self.ends_word[ids].nonzero()[0] + 1
+            # Each piece has one word at least, so with as many words as pieces each has one.
+            if len(ends) == len(some):
+                data, at = ids.tobytes(), [0, *(2 * ends).tolist()]
+                self.update(zip(some, [data[a:b] for a, b in zip(at, at[1:])]))
+        for piece in pieces:
+            if piece not in self:
+                self[piece] = self._encode(piece).tobytes()
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, with ``END_ID`` after each, and how many each text has."""
+        texts = texts.fill_null("")
+        if self.folds:
+            texts = pc.replace_substring_regex(texts, LETTER_SYMBOL, r"\1 \2")
+            # Some combining marks merge with small letters only, so texts with marks keep their case.
+            marked = pc.match_substring_regex(texts, "[\u0300-\u036f]")
+            texts = pc.if_else(marked, texts, pc.ascii_lower(texts))
+        lists = pc.ascii_split_whitespace(texts)
+        pieces = lists.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self) + len(distinct) > self.limit:
             self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "surrogatepass"), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, np.uint16).tobytes()
-        return value
+        values = [*map(self.get, distinct)]
+        new = [i for i, v in enumerate(values) if v is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            values[i] = self[distinct[i]]
+        sizes = np.array([len(v) // 2 for v in values], np.int64)[pieces.indices.to_numpy()]
+        ids = np.frombuffer(pa.array(values, pa.large_binary()).take(pieces.indices).buffers()[2] or b"", np.uint16)
+        ends = np.r_[0, np.cumsum(sizes)][lists.offsets.to_numpy()]
+        return np.insert(ids[: ends[-1]], ends[1:], END_ID), np.diff(ends) + 1
 
 
 @lru_cache(1)
-def _word_ids(tokenizer: str) -> _WordIds:
-    return _WordIds(tokenizer)
+def _piece_ids(tokenizer: str) -> _PieceIds:
+    return _PieceIds(tokenizer)
 
 
 def pack_segment(ids: np.ndarray) -> bytes:
@@ -93,33 +144,34 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
     id follow each other in no set sequence.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _word_ids(tokenizer)
-        end = np.uint16(END_ID).tobytes()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _piece_ids(tokenizer)
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
-        pieces: list[bytes] = []
+        sizes: list[int] = []
+        waiting: list[np.ndarray] = []
 
-        def segment() -> pd.DataFrame:
-            sizes = [len(p) // 2 for p in pieces]
-            payload = pack_segment(np.frombuffer(b"".join(pieces), np.uint16))
-            return pd.DataFrame({"part": [part], "segment": [number], "doc_ids": [doc_ids], "sizes": [sizes], "payload": [payload]})
+        def segment() -> pa.RecordBatch:
+            row = [part], [number], [doc_ids], [sizes], [pack_segment(np.concatenate(waiting))]
+            types = pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()
+            return pa.record_batch([*map(pa.array, row, types)], ["part", "segment", "doc_ids", "sizes", "payload"])
 
-        waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                words = text.encode("utf-8", "surrogatepass").split() if text else []
-                doc_ids.append(None if doc_id is pd.NA else doc_id)
-                pieces.append(b"".join([*map(known.__getitem__, words), end]))
-                waiting += len(pieces[-1]) // 2
-                if waiting >= SEGMENT_IDS:
+            count = len(batch) * TEXT_BYTES // max(batch.nbytes, 1) + 1
+            for start in range(0, len(batch), count):
+                some = batch.slice(start, count)
+                ids, counts = known.of_texts(some["text"])
+                doc_ids += some["doc_id"].to_pylist()
+                sizes += counts.tolist()
+                waiting.append(ids)
+                if sum(map(len, waiting)) >= SEGMENT_IDS:
                     yield segment()
-                    doc_ids, pieces, waiting, number = [], [], 0, number + 1
-        if pieces:
+                    doc_ids, sizes, waiting, number = [], [], [], number + 1
+        if waiting:
             yield segment()
 
     in_order = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    segments = in_order.mapInPandas(run, "part int, segment int, doc_ids array<long>, sizes array<int>, payload binary")
+    segments = in_order.mapInArrow(run, "part int, segment int, doc_ids array<long>, sizes array<int>, payload binary")
     segments.write.parquet(path)
 
 
@@ -135,7 +187,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, number, doc_ids, sizes, payload in batch.itertuples(index=False, name=None):
-                ids = unpack_segment(payload)
+                ids = unpack_segment(payload).astype("<u4")
                 ends = np.cumsum(sizes)
                 yield pd.DataFrame(
                     {
@@ -144,7 +196,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         "doc_id": pd.array([None if i is None or i != i else int(i) for i in doc_ids], "Int64"),
                         "within": ends - sizes,
                         "n_tokens": sizes,
-                        "ids_crc32": [checksum(ids[e - n : e]) for e, n in zip(ends.tolist(), sizes.tolist())],
+                        "ids_crc32": [zlib.crc32(ids[e - n : e]) for e, n in zip(ends.tolist(), sizes.tolist())],
                     }
                 )
 

@@ -6,6 +6,7 @@ All texts, addresses and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import random
@@ -15,6 +16,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -397,6 +399,7 @@ def test_range_coder_takes_blocks_of_any_size(monkeypatch):
 
 def test_token_files_hold_all_documents_in_sequence(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 1000)
+    monkeypatch.setattr(token_files, "TEXT_BYTES", 1)
     documents = _documents(spark)
     token_files.write_token_files(documents, token_files.read_tokenizer(), str(tmp_path / "ids"))
     found = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
@@ -410,6 +413,26 @@ def test_token_files_hold_all_documents_in_sequence(spark, tmp_path, monkeypatch
         at += len(ids)
 
 
+def test_pieces_are_tokenised_once_and_give_the_ids_of_whole_texts():
+    known = token_files._PieceIds(token_files.read_tokenizer())
+    known.of_texts(pa.array(["Word word, WORD!!", "word!! ,"]))
+    assert set(known) == {"word", ",", "!!"}
+    # Made up: letters that change when lowered or merged with marks, odd white space, and strings of special tokens.
+    texts = [
+        "",
+        None,
+        " It's we'll 'RE, 2017a, x\u00b2; </w> <|endoftext|>x ",
+        "\u0130, H\u0331! T\u0308 E\u0301. \u00c9's",
+        "\u212b \u03a3\u0391\u03a3, \u4e2d\u6587,\u5b57 a\u00a0b \u3000 \x85",
+        "\u00dcber-stra\u00dfe,\u00bbx\u00ab \x01 a\x01b",
+    ]
+    cased = json.dumps(json.loads(token_files.read_tokenizer()) | {"normalizer": None})
+    for known in (known, token_files._PieceIds(cased)):
+        ids, counts = known.of_texts(pa.array(texts, pa.string()))
+        wanted = [[*known.tokenizer.encode(t or "", add_special_tokens=False).ids, token_files.END_ID] for t in texts]
+        assert [i.tolist() for i in np.split(ids, np.cumsum(counts)[:-1])] == wanted
+
+
 def _plain_kneser_ney(texts, order):
     """Probability of a character after a history, by the textbook recursion over dictionaries."""
     counts = [None] * (order + 1)
