@@ -22,8 +22,9 @@ trusted texts are judged by that score.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -47,8 +48,8 @@ TRUSTED, TOXIC = 1, 2
 STEM = 8
 # Stems speak for toxicity if their log rate in toxic texts is so much higher.
 CLEAR = 1.5
-# Numbers of sequences up to this are looked up in a table, others are sorted.
-_TABLE = 1 << 24
+# A chunk's texts are read in blocks of about so many characters.
+BLOCK_CHARS = 1 << 18
 # Logarithms are sent as multiples of 1/LOG_STEPS.
 LOG_STEPS = 1500
 
@@ -63,72 +64,96 @@ class Stems:
     """Distinct word stems of some texts as numbers beyond those of sequences, and the texts that have each."""
 
     def __init__(self, texts: list[str]):
+        # A stem is kept once, however many texts have it.
+        names: dict[str, int] = defaultdict(count().__next__)
         # Words of a text are made distinct first, as most of the work is done for each of them.
-        stems = [dict.fromkeys([w[:STEM] for w in dict.fromkeys(t.lower().split())]) for t in texts]
-        place, names = pd.factorize(np.array([*chain.from_iterable(stems), ""], object))
-        hashes = pd.util.hash_array(names, categorize=False) & np.uint64(0xFFFFFFFF)
+        stems = (dict.fromkeys([w[:STEM] for w in dict.fromkeys(t.lower().split())]) for t in texts)
+        places = [np.fromiter(map(names.__getitem__, x), np.int64, len(x)) for x in stems]
+        hashes = pd.util.hash_array(np.array([*names, ""], object), categorize=False) & np.uint64(0xFFFFFFFF)
         self.codes = hashes.astype(np.int64) | 1 << 54
-        text = np.repeat(np.arange(len(texts)), [len(x) for x in stems])
-        pairs = distinct(text * len(names) + place[:-1])
-        self.text, self.place = pairs // len(names), pairs % len(names)
+        text = np.repeat(np.arange(len(texts)), [len(x) for x in places])
+        pairs = distinct(text * len(self.codes) + np.concatenate([*places, np.zeros(0, np.int64)]))
+        self.text, self.place = pairs // len(self.codes), pairs % len(self.codes)
 
     def count_texts(self, texts: np.ndarray) -> np.ndarray:
         """In how many of the chosen ``texts`` each stem occurs."""
         return np.bincount(self.place[texts[self.text]], minlength=len(self.codes))
 
 
+def _longest(texts: list[str]) -> np.ndarray:
+    """Number of the sequence of four characters that ends at each character of some texts."""
+    data = np.frombuffer("".join([BEFORE + t for t in texts]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    data = np.where(data < SHARED, data, SHARED + data % (ALPHABET - SHARED))
+    last = len(data) - len(BEFORE)
+    codes = np.ones(last, np.int64)
+    for i in range(ORDER):
+        codes = codes * ALPHABET + data[i : last + i]
+    # Sequences that end in the lines before the next text belong to no text.
+    sizes = [n for t in texts for n in (len(t), len(BEFORE))]
+    return codes[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)[:last]]
+
+
 class Sequences:
     """Distinct sequences of up to four characters in some texts, and where the longest ones are.
 
     ``codes`` has the number of each distinct sequence, by length: a one and 12
     bits for each character.  ``history`` and ``suffix`` point to the sequence
-    without its last and its first character.
+    without its last and its first character, and ``place`` to the longest
+    sequence that ends at each character.  Texts are read in blocks, so that
+    little but ``place`` grows with their length.
     """
 
     def __init__(self, texts: list[str]):
-        parts = [BEFORE + read(t) for t in texts]
-        self.sizes = np.array([len(p) - len(BEFORE) for p in parts], np.int64)
-        data = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), "<u4")
-        # In texts, a sequence never reaches back beyond the lines that were put before it.
-        self.inside = np.ones(len(data), bool)
-        begins = np.cumsum(self.sizes + len(BEFORE)) - self.sizes - len(BEFORE)
-        for i in range(len(BEFORE)):
-            self.inside[begins + i] = False
-        data = np.where(data < SHARED, data, SHARED + data % (ALPHABET - SHARED)).astype(np.int32)
-        present = np.zeros(ALPHABET, bool)
-        present[data] = True
-        letters = np.flatnonzero(present)
-        letter = (np.cumsum(present, dtype=np.int32) - 1).take(data)
-        first = np.zeros(len(letters), np.int64)
-        self.codes, self.history, self.suffix = [np.ones(1, np.int64), ALPHABET + letters], [None, first], [None, first]
-        place = letter
-        for length in range(1, ORDER):
-            shorter = place
-            # A sequence is the one before its last character, and that character.
-            joined = letter.astype(np.int64)
-            joined[1:] += shorter[:-1].astype(np.int64) * len(letters)
-            if len(self.codes[-1]) * len(letters) <= _TABLE:
-                present = np.zeros(len(self.codes[-1]) * len(letters), bool)
-                present[joined] = True
-                kinds, place = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(joined)
-            else:
-                kinds, place = np.unique(joined, return_inverse=True)
-            self.history.append(kinds // len(letters))
-            codes = self.codes[-1][self.history[-1]] * ALPHABET + letters[kinds % len(letters)]
-            # Every suffix has a number of its own but that of the very first place, which is in no text.
+        ends = np.cumsum([len(t) for t in texts])
+        cuts = np.flatnonzero(np.diff(ends // BLOCK_CHARS)) + 1
+        self.bounds = [*zip([0, *cuts], [*cuts, len(texts)])]
+        self.sizes = np.zeros(len(texts), np.int64)
+        # Reading never makes a text longer.
+        self.place = np.zeros(ends[-1], np.int32)
+        found, done = [], 0
+        for start, end in self.bounds:
+            block = [read(t) for t in texts[start:end]]
+            self.sizes[start:end] = [len(t) for t in block]
+            kinds, place = np.unique(_longest(block), return_inverse=True)
+            self.place[done : done + len(place)] = place
+            found.append(kinds)
+            done += len(place)
+        self.place = self.place[:done]
+        codes = distinct(np.concatenate(found))
+        for kinds, (_, place) in zip(found, self.blocks()):
+            place[:] = np.searchsorted(codes, kinds).take(place)
+        self.codes, self.history, self.suffix = [codes], [], []
+        for length in range(ORDER - 1, -1, -1):
             size = ALPHABET**length
-            suffix = np.searchsorted(self.codes[-1], codes % size + size)
-            self.suffix.append(np.minimum(suffix, len(self.codes[-1]) - 1))
-            self.codes.append(codes)
-        self.place = place[self.inside]
-        self.text = np.repeat(np.arange(len(texts)), self.sizes)
+            history, suffix = codes // ALPHABET, codes % size + size
+            codes = distinct(np.concatenate([history, suffix]))
+            self.codes.insert(0, codes)
+            self.history.insert(0, np.searchsorted(codes, history))
+            self.suffix.insert(0, np.searchsorted(codes, suffix))
+        self.history.insert(0, None)
+        self.suffix.insert(0, None)
+
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each block of texts, the text of each character and its part of ``place``."""
+        done = 0
+        for start, end in self.bounds:
+            text = np.repeat(np.arange(start, end), self.sizes[start:end])
+            yield text, self.place[done : done + len(text)]
+            done += len(text)
+
+    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
+        """Sum over each text's characters of the ``values`` of the sequences that end there."""
+        return sum(np.bincount(text, values[place], len(self.sizes)) for text, place in self.blocks())
 
     def count_texts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often the longest sequences occur in the chosen ``texts``, and in how many of them."""
-        chosen = texts[self.text]
-        place, kinds = self.place[chosen], len(self.codes[-1])
-        pairs = distinct(self.text[chosen] * kinds + place)
-        return np.bincount(place, minlength=kinds), np.bincount(pairs % kinds, minlength=kinds)
+        kinds = len(self.codes[-1])
+        times, having = np.zeros((2, kinds), np.int64)
+        for text, place in self.blocks():
+            chosen = texts[text]
+            times += np.bincount(place[chosen], minlength=kinds)
+            having += np.bincount(distinct(text[chosen] * kinds + place[chosen]) % kinds, minlength=kinds)
+        return times, having
 
 
 def _count(texts: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
@@ -229,7 +254,7 @@ def train(levels: list[DataFrame]) -> DataFrame:
 
 def _requests(ranges: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(texts: pd.DataFrame) -> pd.DataFrame:
-        read = texts.sort_values("key")["text"].tolist()
+        read = texts["text"].tolist()
         codes = np.sort(np.concatenate([*Sequences(read).codes, Stems(read).codes]))
         rows = [(texts["chunk"].iat[0], i, pack(codes[codes % ranges == i], 7)) for i in range(ranges)]
         return pd.DataFrame(rows, columns=["chunk", "range", "grams"])
@@ -262,7 +287,7 @@ def _answers(share: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFram
 
 def _scores(ranges: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def run(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        # Texts have the same sequence as when the chunk asked, as sequences across two texts count as well.
+        # Sums of fractions depend on their sequence, which a rerun has to repeat.
         texts = texts.sort_values("key")
         found, stems = Sequences(texts["text"].tolist()), Stems(texts["text"].tolist())
         codes = np.concatenate([*found.codes, stems.codes])
@@ -280,7 +305,7 @@ def _scores(ranges: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
                 known = (p < 0) & ~(own & (single == 1))
                 logs = p / LOG_STEPS if length == 0 else np.where(known, p / LOG_STEPS, follow[found.history[length]] + logs[found.suffix[length]])
                 follow = np.where(own & (single == 1), 0, rest / LOG_STEPS)
-            sums.append(np.bincount(found.text, logs[found.place], len(texts)))
+            sums.append(found.sum_by_text(logs))
         frame = texts.drop(columns=["text", "chunk"])
         size = np.maximum(1, found.sizes)
         return frame.assign(
